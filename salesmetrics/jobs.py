@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmetrics.operators import customers as cust
+from salesmetrics.operators import quality
 from salesmetrics.operators import revenue as rev
 from salesmetrics.operators.lines import current_lines
 from salesmetrics.sources.tables import read_table
@@ -205,3 +206,49 @@ def purchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue share of the top 1, 5, 10, 20 and 50 percent of buyers."""
     return cust.customer_concentration(_current(spark, data_dir))
+
+
+# Data quality -----------------------------------------------------------------
+
+def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoice line keys held by more than one delivered row."""
+    return quality.primary_key_violations(_table(spark, data_dir, "invoice_lines"))
+
+
+def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current lines naming an unknown customer or product."""
+    return quality.foreign_key_violations(_current(spark, data_dir),
+                                          _table(spark, data_dir, "customers"),
+                                          _table(spark, data_dir, "products"))
+
+
+def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of repeated, corrected, orphan, null, mismatched, returned and late rows."""
+    return quality.data_quality_report(_table(spark, data_dir, "invoice_lines"),
+                                       _table(spark, data_dir, "customers"),
+                                       _table(spark, data_dir, "products"))
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late lines, late revenue and longest delay per order month."""
+    return quality.late_arrival_report(_current(spark, data_dir))
+
+
+def parse_upload_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows of the uploads whose every value parses."""
+    return quality.parse_upload_rows(_table(spark, data_dir, "raw_invoice_rows"))
+
+
+def quarantine_upload_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploaded rows a load must reject, with the first reason."""
+    return quality.quarantine_upload_rows(_table(spark, data_dir, "customers"),
+                                          _table(spark, data_dir, "products"),
+                                          _table(spark, data_dir, "invoice_lines"),
+                                          _table(spark, data_dir, "raw_invoice_rows"))
+
+
+def column_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, over-long and unparseable values per table, column and rule."""
+    return quality.column_violations(_table(spark, data_dir, "raw_invoice_rows"),
+                                     _table(spark, data_dir, "customers"),
+                                     _table(spark, data_dir, "products"))

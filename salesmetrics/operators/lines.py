@@ -21,16 +21,19 @@ VERSION_KEY = LINE_KEY + ["ingested_at"]
 def current_lines(lines: DataFrame) -> DataFrame:
     """One row per (invoice_id, line_no): the version with the latest ingested_at.
 
-    Planned as a ``row_number() = 1`` window, which Spark turns into a
-    partial per-key limit before the shuffle on the line key and a final
-    one after it; the line key is not skewed (a key has a handful of
-    versions), so the shuffle is balanced.  Columns the caller does not
-    select are pruned through the window down to the Parquet scan.
+    Planned as one shuffle on the line key: a window maximum of
+    ``ingested_at`` per key keeps the latest versions, and the hash
+    aggregation that drops their exact copies reuses that partitioning.  No
+    map-side sort is needed (a ``row_number() = 1`` filter would sort every
+    scan partition to pre-limit keys that hardly ever repeat), and the line
+    key is not skewed, so the shuffle stays balanced.  Columns the caller
+    does not select are pruned through the window down to the Parquet scan.
     """
-    latest_first = Window.partitionBy(*LINE_KEY).orderBy(F.col("ingested_at").desc())
-    return (lines.withColumn("_version", F.row_number().over(latest_first))
-            .where(F.col("_version") == 1)
-            .drop("_version"))
+    per_key = Window.partitionBy(*LINE_KEY)
+    return (lines.withColumn("_latest", F.max("ingested_at").over(per_key))
+            .where(F.col("ingested_at") == F.col("_latest"))
+            .drop("_latest")
+            .dropDuplicates(VERSION_KEY))
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
