@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmetrics.operators import approx, baskets
 from salesmetrics.operators import customers as cust
+from salesmetrics.operators import dimensions as dims
 from salesmetrics.operators import quality
 from salesmetrics.operators import revenue as rev
 from salesmetrics.operators.lines import current_lines
@@ -252,3 +254,46 @@ def column_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.column_violations(_table(spark, data_dir, "raw_invoice_rows"),
                                      _table(spark, data_dir, "customers"),
                                      _table(spark, data_dir, "products"))
+
+
+# Baskets, approximations and dimension checks ---------------------------------
+
+def product_pairs(spark: SparkSession, data_dir: str, min_invoices: int = 3) -> DataFrame:
+    """Products bought together, with support and confidence."""
+    return baskets.product_pairs(_current(spark, data_dir), min_invoices)
+
+
+def copurchase_components(spark: SparkSession, data_dir: str, min_invoices: int = 3) -> DataFrame:
+    """Clusters of products connected by frequent co-purchase."""
+    return baskets.copurchase_components(_current(spark, data_dir), min_invoices)
+
+
+def approx_distinct_buyers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct buyers per month."""
+    return approx.approx_distinct_buyers_by_month(_table(spark, data_dir, "invoice_lines"))
+
+
+def approx_monetary_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles of buyer revenue."""
+    return approx.approx_monetary_quartiles(_current(spark, data_dir))
+
+
+def approx_top_products(spark: SparkSession, data_dir: str, threshold: float = 0.002) -> DataFrame:
+    """Products holding a large share of all lines."""
+    return approx.approx_top_products(_table(spark, data_dir, "invoice_lines"), threshold)
+
+
+def approx_median_line_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of line revenue per category."""
+    return approx.approx_median_line_revenue(_current(spark, data_dir),
+                                             _table(spark, data_dir, "products"))
+
+
+def duplicate_customer_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers sharing a name apart from case, spacing and Unicode form."""
+    return dims.duplicate_customer_names(_table(spark, data_dir, "customers"))
+
+
+def country_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country values differing only by case or surrounding spaces."""
+    return dims.country_variants(_table(spark, data_dir, "customers"))
