@@ -16,6 +16,8 @@ from salesmetrics.operators import dimensions as dims
 from salesmetrics.operators import quality
 from salesmetrics.operators import revenue as rev
 from salesmetrics.operators.lines import current_lines
+from salesmetrics.plans import report
+from salesmetrics.session import new_output_dir
 from salesmetrics.sources.tables import read_table
 
 
@@ -297,3 +299,33 @@ def duplicate_customer_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def country_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country values differing only by case or surrounding spaces."""
     return dims.country_variants(_table(spark, data_dir, "customers"))
+
+
+# Dashboard report ---------------------------------------------------------------
+
+def dashboard_payload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's nested one-row report."""
+    return report.dashboard_payload(_current(spark, data_dir), _table(spark, data_dir, "products"),
+                                    _table(spark, data_dir, "customers"))
+
+
+def export_dashboard_json(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the dashboard report as one JSON document and return it flattened.
+
+    ``path`` defaults to a folder under the shared folder; the newest
+    version under it is the current document.
+    """
+    path = path or new_output_dir(spark, "dashboard-json")
+    payload = report.dashboard_payload(_current(spark, data_dir), _table(spark, data_dir, "products"),
+                                       _table(spark, data_dir, "customers"))
+    report.write_dashboard_json(payload, path)
+    return report.flatten_payload(report.read_dashboard_json(spark, path))
+
+
+def chart_data_reports(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Data behind the five standard charts, each written as its own dataset and read back."""
+    path = path or new_output_dir(spark, "charts")
+    charts = report.chart_data(_current(spark, data_dir), _table(spark, data_dir, "products"),
+                               _table(spark, data_dir, "customers"))
+    written = report.write_chart_data(charts, path)["charts"]
+    return spark.read.parquet(written).select("chart", "position", "label", "value")
