@@ -8,7 +8,10 @@ and can be reused on any source (catalog tables, CSV, JDBC).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmetrics.operators import approx, baskets
 from salesmetrics.operators import customers as cust
@@ -16,7 +19,10 @@ from salesmetrics.operators import dimensions as dims
 from salesmetrics.operators import quality
 from salesmetrics.operators import revenue as rev
 from salesmetrics.operators.lines import current_lines
-from salesmetrics.plans import report
+from salesmetrics.plans import loading, report
+from salesmetrics.schema import CUSTOMERS
+from salesmetrics.sources import catalog, files, jdbc
+from salesmetrics.sources import sql as sqlrun
 from salesmetrics.session import new_output_dir
 from salesmetrics.sources.tables import read_table
 
@@ -329,3 +335,107 @@ def chart_data_reports(spark: SparkSession, data_dir: str, path: str | None = No
                                _table(spark, data_dir, "customers"))
     written = report.write_chart_data(charts, path)["charts"]
     return spark.read.parquet(written).select("chart", "position", "label", "value")
+
+
+# Sources, sinks and loading ---------------------------------------------------------
+
+def _fresh_name(prefix: str) -> str:
+    return f"{prefix}_{uuid.uuid4().hex[:10]}"
+
+
+def create_retail_schema(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Create the analytics database and its three empty tables; list their columns."""
+    return catalog.create_retail_schema(spark, database or _fresh_name("retail"),
+                                        _table(spark, data_dir, "customers"),
+                                        _table(spark, data_dir, "products"),
+                                        _table(spark, data_dir, "invoice_lines"))
+
+
+def load_retail_tables(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Validated all-or-nothing load of customers, products and uploads into the catalog tables.
+
+    Without ``database`` a new database is created for the load.
+    """
+    customers, products = _table(spark, data_dir, "customers"), _table(spark, data_dir, "products")
+    if database is None:
+        database = _fresh_name("retail")
+        catalog.create_retail_schema(spark, database, customers, products,
+                                     _table(spark, data_dir, "invoice_lines"))
+    return loading.load_retail_tables(spark, database, customers, products,
+                                      _table(spark, data_dir, "raw_invoice_rows"))
+
+
+def ingest_upload_files(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Load upload files one group of files at a time, quarantining bad rows; restart-safe."""
+    return loading.ingest_upload_files(spark, _table(spark, data_dir, "raw_invoice_rows"),
+                                       _table(spark, data_dir, "customers"),
+                                       _table(spark, data_dir, "products"),
+                                       _table(spark, data_dir, "invoice_lines"),
+                                       state_dir or new_output_dir(spark, "ingest"))
+
+
+def customers_csv_round_trip(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write customers as a header CSV folder and read it back with the declared schema."""
+    path = path or new_output_dir(spark, "customers-csv")
+    files.write_csv(_table(spark, data_dir, "customers").select(*CUSTOMERS.fieldNames()), path)
+    return files.read_csv(spark, path, CUSTOMERS)
+
+
+def customers_jdbc_round_trip(spark: SparkSession, data_dir: str, url: str | None = None,
+                              properties: dict | None = None) -> DataFrame:
+    """Append customers to an empty database table and read the whole table back.
+
+    Without ``url`` a local session uses an in-memory Derby database, which
+    only executors inside the same JVM can reach; on a cluster pass the URL
+    of a database every worker can reach.
+    """
+    if url is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("pass the JDBC url of a database reachable from every worker")
+        url = f"jdbc:derby:memory:{_fresh_name('salesmetrics')};create=true"
+        properties = {"driver": "org.apache.derby.jdbc.EmbeddedDriver", **(properties or {})}
+    table = _fresh_name("CUSTOMERS").upper()
+    customers = _table(spark, data_dir, "customers").select(*CUSTOMERS.fieldNames())
+    jdbc.write_jdbc(customers, url, table, properties, mode="append")
+    back = jdbc.read_jdbc(spark, url, table, properties, partition_column="customer_id")
+    return back.select([F.col(c.upper()).alias(c) if c.upper() in back.columns else F.col(c)
+                        for c in CUSTOMERS.fieldNames()])
+
+
+def write_clustered_lines(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Write current lines as a year-partitioned, customer/product-clustered table and read it back."""
+    return catalog.write_clustered(_current(spark, data_dir), table or _fresh_name("invoice_lines_clustered"))
+
+
+def publish_rfm_segments(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Publish every buyer's RFM segment as a snapshot partition of a table, and read it back."""
+    table = table or _fresh_name("rfm_segment_snapshots")
+    snap = cust.rfm_snapshot(_current(spark, data_dir))
+    published = catalog.publish_snapshot(snap, table, "snapshot_date")
+    return published.join(snap.select("snapshot_date").distinct(), "snapshot_date", "left_semi").select(
+        "snapshot_date", "customer_id", "recency_days", "frequency", "monetary", "r_score", "f_score",
+        "m_score", "customer_segment")
+
+
+ADHOC_DEFAULT_SQL = """
+SELECT c.country, p.category, count(DISTINCT t.invoice_id) AS orders, sum(t.revenue) AS revenue
+FROM transactions t
+JOIN customers c ON t.customer_id = c.customer_id
+JOIN products p ON t.product_id = p.product_id
+GROUP BY c.country, p.category
+"""
+
+
+def run_sql_adhoc(spark: SparkSession, data_dir: str, sql: str = ADHOC_DEFAULT_SQL,
+                  args: dict | None = None) -> DataFrame:
+    """Run a caller's Spark SQL statement over customers, products and current transactions.
+
+    ``transactions`` holds the current invoice lines with the transaction
+    columns; ``args`` binds named parameters (``:name``) safely.
+    """
+    views = {
+        "customers": _table(spark, data_dir, "customers"),
+        "products": _table(spark, data_dir, "products"),
+        "transactions": _current(spark, data_dir).select(*catalog.TRANSACTION_COLUMNS),
+    }
+    return sqlrun.run_sql(spark, sql, views, args)

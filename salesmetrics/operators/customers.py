@@ -75,6 +75,14 @@ def rfm_segments(lines: DataFrame, single_task_rows: int = SINGLE_TASK_ROWS) ->
             .withColumn("customer_segment", segment_of(F.col("rfm_total"))))
 
 
+def rfm_snapshot(lines: DataFrame, single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+    """Every buyer's RFM scores and segment, dated by the snapshot (latest order date + 1)."""
+    snapshot = lines.agg(F.date_add(F.max("order_date"), 1).alias("snapshot_date"))
+    return (rfm_segments(lines, single_task_rows).crossJoin(F.broadcast(snapshot))
+            .select("snapshot_date", "customer_id", "recency_days", "frequency", "monetary",
+                    "r_score", "f_score", "m_score", "customer_segment"))
+
+
 def segment_rank(c) -> "F.Column":
     """Display position of a segment label: Champion, Loyal, At Risk, Churn Risk."""
     return F.array_position(F.array(*[F.lit(s) for s in SEGMENTS]), c)
