@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmetrics.operators import approx, baskets
+from salesmetrics.operators import approx, baskets, changes
 from salesmetrics.operators import customers as cust
 from salesmetrics.operators import dimensions as dims
 from salesmetrics.operators import quality
@@ -439,3 +439,24 @@ def run_sql_adhoc(spark: SparkSession, data_dir: str, sql: str = ADHOC_DEFAULT_S
         "transactions": _current(spark, data_dir).select(*catalog.TRANSACTION_COLUMNS),
     }
     return sqlrun.run_sql(spark, sql, views, args)
+
+
+# Change feeds --------------------------------------------------------------------
+
+def apply_customer_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer table after merging the change feed."""
+    return changes.apply_customer_updates(_table(spark, data_dir, "customers"),
+                                          _table(spark, data_dir, "customer_updates"))
+
+
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every customer with its validity interval."""
+    return changes.customer_history(_table(spark, data_dir, "customers"),
+                                    _table(spark, data_dir, "customer_updates"))
+
+
+def merge_line_corrections(spark: SparkSession, data_dir: str, table_dir: str | None = None,
+                           batches_per_commit: int = 2000) -> DataFrame:
+    """Upsert the delivered line batches, in delivery order, into a line table; return the table."""
+    return changes.apply_line_batches(spark, _table(spark, data_dir, "invoice_lines"),
+                                      table_dir or new_output_dir(spark, "line-table"), batches_per_commit)

@@ -16,11 +16,12 @@ exactly once however often the job stops.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from salesmetrics.functions.parsing import RAW_TYPES, is_missing, parse_value
 from salesmetrics.operators.quality import distinct_uploads, upload_reject_reason
+from salesmetrics.operators.tiling import global_rank
 from salesmetrics.schema import RAW_VALUE_COLUMNS, TABLE_SPECS
 
 LOAD_ORDER = ["customers", "products", "transactions"]
@@ -115,9 +116,8 @@ def ingest_upload_files(spark: SparkSession, raw: DataFrame, customers: DataFram
     finished = _finished_files(spark, done_dir)
     pending = files.join(finished, "source_file", "left_anti")
     # Fixed once per run: the done list grows inside the loop below.
-    numbered = pending.withColumn(
-        "_group", F.floor((F.dense_rank().over(Window.orderBy("source_file")) - 1) / files_per_commit)
-    ).checkpoint()
+    ranked, _ = global_rank(pending, [("source_file", True)], "_pos")
+    numbered = ranked.withColumn("_group", F.floor(F.col("_pos") / files_per_commit)).checkpoint()
     groups = sorted(r[0] for r in numbered.select("_group").distinct().collect())
     if max_commits is not None:
         groups = groups[:max_commits]
