@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from salesmetrics.operators import approx, baskets, changes
 from salesmetrics.operators import customers as cust
 from salesmetrics.operators import dimensions as dims
+from salesmetrics.operators import generate as gen
 from salesmetrics.operators import quality
 from salesmetrics.operators import revenue as rev
 from salesmetrics.operators.lines import current_lines
@@ -460,3 +461,40 @@ def merge_line_corrections(spark: SparkSession, data_dir: str, table_dir: str |
     """Upsert the delivered line batches, in delivery order, into a line table; return the table."""
     return changes.apply_line_batches(spark, _table(spark, data_dir, "invoice_lines"),
                                       table_dir or new_output_dir(spark, "line-table"), batches_per_commit)
+
+
+# Synthetic tables -------------------------------------------------------------------
+
+def generate_customers(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """A synthetic stand-in for every customer id of the customers table."""
+    return gen.generate_customers(_table(spark, data_dir, "customers"), seed)
+
+
+def generate_products(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """A synthetic stand-in for every product id of the products table."""
+    return gen.generate_products(_table(spark, data_dir, "products"), seed)
+
+
+def pareto_weights(spark: SparkSession, data_dir: str, alpha: float = 1.5, seed: int = 42) -> DataFrame:
+    """Heavy-tailed purchase weight and share of every customer."""
+    return gen.pareto_weights(_table(spark, data_dir, "customers"), alpha, seed)
+
+
+def weighted_sample(spark: SparkSession, data_dir: str, n: int = 15000, seed: int = 42) -> DataFrame:
+    """Customers drawn with replacement in proportion to their Pareto weight."""
+    weights = gen.pareto_weights(_table(spark, data_dir, "customers"), seed=seed)
+    return gen.weighted_sample(weights.select("customer_id", "weight"), n, seed)
+
+
+def generate_transactions(spark: SparkSession, data_dir: str, n: int = 15000, seed: int = 42) -> DataFrame:
+    """Synthetic transactions over the given customers and products."""
+    return gen.generate_transactions(_table(spark, data_dir, "customers"),
+                                     _table(spark, data_dir, "products"), n, seed)
+
+
+def generate_retail_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                           n_t: int = 15000, seed: int = 42) -> DataFrame:
+    """Synthetic customers, products and transactions written as header CSV folders."""
+    return gen.generate_retail_tables(spark, _table(spark, data_dir, "customers"),
+                                      _table(spark, data_dir, "products"),
+                                      out_dir or new_output_dir(spark, "generated"), n_t, seed)

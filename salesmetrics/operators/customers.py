@@ -98,14 +98,18 @@ def segment_distribution(segments: DataFrame) -> DataFrame:
 
 
 def churn_candidates(lines: DataFrame, customers: DataFrame, min_orders: int = 3,
-                     inactive_days: int = 90) -> DataFrame:
-    """Known repeat customers idle for more than ``inactive_days`` before the latest order date."""
+                     inactive_days: int = 90, how: str = "inner") -> DataFrame:
+    """Repeat customers idle for more than ``inactive_days`` before the latest order date.
+
+    With ``how="inner"`` only customers of the table are kept; with
+    ``how="left"`` unknown buyers stay, with a null name.
+    """
     stats = _with_snapshot(customer_stats(lines), 0)
     idle = F.datediff("snapshot_date", "last_order_date").cast("int")
     return (stats.where(F.col("customer_id").isNotNull())
             .withColumn("days_since_last_order", idle)
             .where((F.col("total_orders") >= min_orders) & (F.col("days_since_last_order") > inactive_days))
-            .join(customers.select("customer_id", "customer_name"), "customer_id")
+            .join(customers.select("customer_id", "customer_name"), "customer_id", how)
             .select("customer_id", "customer_name", "last_order_date", "total_orders",
                     "lifetime_value", "days_since_last_order"))
 
