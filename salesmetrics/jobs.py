@@ -17,6 +17,7 @@ from salesmetrics.operators import approx, baskets, changes
 from salesmetrics.operators import customers as cust
 from salesmetrics.operators import dimensions as dims
 from salesmetrics.operators import generate as gen
+from salesmetrics.operators import models
 from salesmetrics.operators import quality
 from salesmetrics.operators import revenue as rev
 from salesmetrics.operators.lines import current_lines
@@ -498,3 +499,32 @@ def generate_retail_tables(spark: SparkSession, data_dir: str, out_dir: str | No
     return gen.generate_retail_tables(spark, _table(spark, data_dir, "customers"),
                                       _table(spark, data_dir, "products"),
                                       out_dir or new_output_dir(spark, "generated"), n_t, seed)
+
+
+# Models --------------------------------------------------------------------------------
+
+def rfm_kmeans_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """k-means clusters of buyers on standardised RFM values."""
+    return models.rfm_kmeans_clusters(_current(spark, data_dir), k)
+
+
+def churn_propensity(spark: SparkSession, data_dir: str, cutoff: str = "2025-06-30") -> DataFrame:
+    """Scores of buyers (odd ids) for not buying again after the cutoff."""
+    return models.churn_propensity(_current(spark, data_dir), _table(spark, data_dir, "customers"), cutoff)
+
+
+def lifetime_value_forecast(spark: SparkSession, data_dir: str, horizon_months: int = 12) -> DataFrame:
+    """Forecast revenue of every buyer over the next twelve months."""
+    return models.lifetime_value_forecast(_current(spark, data_dir), _table(spark, data_dir, "customers"),
+                                          horizon_months)
+
+
+def category_demand_forecast(spark: SparkSession, data_dir: str, horizon_months: int = 6) -> DataFrame:
+    """Forecast monthly units per category after the data ends."""
+    return models.category_demand_forecast(_current(spark, data_dir), _table(spark, data_dir, "products"),
+                                           horizon_months)
+
+
+def product_recommendations(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Products each buyer has not bought, ranked by co-purchase confidence."""
+    return models.product_recommendations(_current(spark, data_dir), k)
