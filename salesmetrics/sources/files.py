@@ -24,6 +24,12 @@ CSV_OPTIONS = {
 }
 
 
+# Reading compares every unquoted field with nullValue; a value no text
+# field holds keeps a quoted "" as the empty string, while an unquoted empty
+# field still reads as null.
+NEVER_NULL = "\u0001"
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a table as a CSV folder with a header row (one file per partition)."""
     df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
@@ -34,4 +40,5 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return (spark.read.schema(schema).options(**CSV_OPTIONS)
             .option("multiLine", "true").option("mode", "FAILFAST")
             .option("enforceSchema", "false").option("emptyValue", "")
+            .option("nullValue", NEVER_NULL)
             .csv(path))
