@@ -59,3 +59,34 @@ def parse_value(c: str | Column, type_name: str) -> Column:
 def is_type_error(c: str | Column, type_name: str) -> Column:
     """Present but not parseable."""
     return ~is_missing(c) & parse_value(c, type_name).isNull()
+
+
+def _parse_trimmed(t: Column, type_name: str) -> Column:
+    if type_name in ("bigint", "int"):
+        return F.when(t.rlike(INTEGER_PATTERN), t.try_cast(type_name))
+    if type_name.startswith("decimal"):
+        return F.when(t.rlike(MONEY_PATTERN), t.try_cast(type_name))
+    return F.when(t.rlike(DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
+
+
+def with_parsed(df, types: dict[str, str] = RAW_TYPES):
+    """Adds ``_s_<col>`` (trimmed text) and ``_t_<col>`` (typed value) for every column in ``types``.
+
+    Trimming runs once per field in its own projection; the checks below
+    read those columns instead of re-running the regular expressions.
+    """
+    trimmed_df = df.select("*", *[trimmed(c).alias(f"_s_{c}") for c in types])
+    return trimmed_df.select("*", *[_parse_trimmed(F.col(f"_s_{c}"), t).alias(f"_t_{c}")
+                                    for c, t in types.items()])
+
+
+def missing_of(c: str) -> Column:
+    """Missing, for a frame from ``with_parsed``."""
+    s = F.col(f"_s_{c}")
+    return s.isNull() | (s == "")
+
+
+def type_error_of(c: str) -> Column:
+    """Present but not parseable, for a frame from ``with_parsed``."""
+    return ~missing_of(c) & F.col(f"_t_{c}").isNull()
+

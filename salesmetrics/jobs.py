@@ -37,6 +37,14 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
+REPORT_COLUMNS = ["invoice_id", "customer_id", "product_id", "quantity", "order_date", "revenue"]
+
+
+def _current_shared(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current lines with the report columns, materialised once for jobs that read them many times."""
+    return _current(spark, data_dir).select(*REPORT_COLUMNS).checkpoint()
+
+
 # Revenue reports ------------------------------------------------------------
 
 def top_products(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
@@ -313,7 +321,7 @@ def country_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's nested one-row report."""
-    return report.dashboard_payload(_current(spark, data_dir), _table(spark, data_dir, "products"),
+    return report.dashboard_payload(_current_shared(spark, data_dir), _table(spark, data_dir, "products"),
                                     _table(spark, data_dir, "customers"))
 
 
@@ -324,7 +332,7 @@ def export_dashboard_json(spark: SparkSession, data_dir: str, path: str | None =
     version under it is the current document.
     """
     path = path or new_output_dir(spark, "dashboard-json")
-    payload = report.dashboard_payload(_current(spark, data_dir), _table(spark, data_dir, "products"),
+    payload = report.dashboard_payload(_current_shared(spark, data_dir), _table(spark, data_dir, "products"),
                                        _table(spark, data_dir, "customers"))
     report.write_dashboard_json(payload, path)
     return report.flatten_payload(report.read_dashboard_json(spark, path))
@@ -333,7 +341,7 @@ def export_dashboard_json(spark: SparkSession, data_dir: str, path: str | None =
 def chart_data_reports(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Data behind the five standard charts, each written as its own dataset and read back."""
     path = path or new_output_dir(spark, "charts")
-    charts = report.chart_data(_current(spark, data_dir), _table(spark, data_dir, "products"),
+    charts = report.chart_data(_current_shared(spark, data_dir), _table(spark, data_dir, "products"),
                                _table(spark, data_dir, "customers"))
     written = report.write_chart_data(charts, path)["charts"]
     return spark.read.parquet(written).select("chart", "position", "label", "value")

@@ -22,8 +22,12 @@ def baskets(lines: DataFrame) -> DataFrame:
 
 
 def pair_counts(lines: DataFrame, min_invoices: int = MIN_INVOICES) -> tuple[DataFrame, DataFrame]:
-    """Pairs product_a < product_b in at least ``min_invoices`` baskets, and per-product basket counts."""
-    items = baskets(lines)
+    """Pairs product_a < product_b in at least ``min_invoices`` baskets, and per-product basket counts.
+
+    The baskets are read three times (counts, pruning, pairs), so they are
+    checkpointed once rather than recomputed from the fact table.
+    """
+    items = baskets(lines).checkpoint()
     per_product = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("baskets"))
     frequent = items.join(per_product.where(F.col("baskets") >= min_invoices).select("product_id"),
                           "product_id", "left_semi")
@@ -38,7 +42,7 @@ def pair_counts(lines: DataFrame, min_invoices: int = MIN_INVOICES) -> tuple[Dat
 def product_pairs(lines: DataFrame, min_invoices: int = MIN_INVOICES) -> DataFrame:
     """Frequent pairs with support (share of all invoices) and confidence (share of a's baskets)."""
     pairs, per_product = pair_counts(lines, min_invoices)
-    total = lines.agg(F.count_distinct("invoice_id").alias("_total"))
+    total = lines.select("invoice_id").agg(F.count_distinct("invoice_id").alias("_total"))
     return (pairs.join(per_product.withColumnRenamed("product_id", "product_a"), "product_a")
             .crossJoin(F.broadcast(total))
             .select("product_a", "product_b", "invoices",

@@ -28,7 +28,13 @@ def customer_stats(lines: DataFrame) -> DataFrame:
 
 
 def _with_snapshot(stats: DataFrame, days_after: int) -> DataFrame:
-    """Attach snapshot = latest order date over all groups + days_after (one broadcast row)."""
+    """Attach snapshot = latest order date over all groups + days_after (one broadcast row).
+
+    The per-customer aggregate is read twice (for the snapshot and for the
+    rows), with different columns, so Spark could not share one shuffle:
+    it is checkpointed once instead of recomputing the fact pipeline.
+    """
+    stats = stats.checkpoint()
     snapshot = stats.agg(F.date_add(F.max("last_order_date"), days_after).alias("snapshot_date"))
     return stats.crossJoin(F.broadcast(snapshot))
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmetrics.functions.columns import epoch_seconds, month_label, utc_midnight_seconds
-from salesmetrics.functions.parsing import RAW_TYPES, is_missing, is_type_error, parse_value
+from salesmetrics.functions.parsing import missing_of, type_error_of, with_parsed
 from salesmetrics.operators.lines import VERSION_KEY, current_lines, distinct_lines
 from salesmetrics.schema import LINE_KEY, RAW_VALUE_COLUMNS
 
@@ -108,15 +108,13 @@ def parse_upload_rows(raw: DataFrame) -> DataFrame:
 
     customer_id may be missing (a guest checkout) and becomes null.
     """
-    rows = distinct_uploads(raw)
-    typed = rows.select("source_file", "line_number",
-                        *[parse_value(c, t).alias(c) for c, t in RAW_TYPES.items()],
-                        is_missing("customer_id").alias("_no_customer"))
+    rows = with_parsed(distinct_uploads(raw))
     ok = F.lit(True)
     for c in RAW_VALUE_COLUMNS:
-        ok = ok & (F.col(c).isNotNull() | F.col("_no_customer")) if c == "customer_id" \
-            else ok & F.col(c).isNotNull()
-    return typed.where(ok).drop("_no_customer")
+        ok = ok & (F.col(f"_t_{c}").isNotNull() | missing_of(c)) if c == "customer_id" \
+            else ok & F.col(f"_t_{c}").isNotNull()
+    return rows.where(ok).select("source_file", "line_number",
+                                 *[F.col(f"_t_{c}").alias(c) for c in RAW_VALUE_COLUMNS])
 
 
 def upload_reject_reason(customers: DataFrame, products: DataFrame,
@@ -126,10 +124,9 @@ def upload_reject_reason(customers: DataFrame, products: DataFrame,
     Checks in order: for each value column '<column>:missing' (customer_id
     may be missing) or '<column>:type'; then 'unknown_customer',
     'unknown_product' and 'invoice_exists' (the invoice is already in the
-    fact table).
+    fact table).  Typed values stay available as ``_t_<column>``.
     """
-    rows = distinct_uploads(raw)
-    typed = rows.select("*", *[parse_value(c, t).alias(f"_t_{c}") for c, t in RAW_TYPES.items()])
+    typed = with_parsed(distinct_uploads(raw))
     cust = customers.select(F.col("customer_id").alias("_t_customer_id")).distinct() \
         .withColumn("_known_customer", F.lit(True))
     prod = products.select(F.col("product_id").alias("_t_product_id")).distinct() \
@@ -140,15 +137,16 @@ def upload_reject_reason(customers: DataFrame, products: DataFrame,
               .join(invoices, "_t_invoice_id", "left"))
     reason = None
     for c in RAW_VALUE_COLUMNS:
-        checks = [] if c == "customer_id" else [(is_missing(c), f"{c}:missing")]
-        checks.append((is_type_error(c, RAW_TYPES[c]), f"{c}:type"))
+        checks = [] if c == "customer_id" else [(missing_of(c), f"{c}:missing")]
+        checks.append((type_error_of(c), f"{c}:type"))
         for cond, label in checks:
             reason = F.when(cond, label) if reason is None else reason.when(cond, label)
     reason = (reason.when(F.col("_t_customer_id").isNotNull() & F.col("_known_customer").isNull(),
                           "unknown_customer")
               .when(F.col("_known_product").isNull(), "unknown_product")
               .when(F.col("_invoice_exists").isNotNull(), "invoice_exists"))
-    return joined.withColumn("reason", reason)
+    return joined.withColumn("reason", reason).drop(
+        "_known_customer", "_known_product", "_invoice_exists", *[f"_s_{c}" for c in RAW_VALUE_COLUMNS])
 
 
 def quarantine_upload_rows(customers: DataFrame, products: DataFrame, invoice_lines: DataFrame,
@@ -182,9 +180,9 @@ def column_violations(raw: DataFrame, customers: DataFrame, products: DataFrame)
     prod_labels, labels, counts = labels, [], []
 
     for column in RAW_VALUE_COLUMNS:
-        add("raw_invoice_rows", column, "missing", is_missing(column))
-        add("raw_invoice_rows", column, "type", is_type_error(column, RAW_TYPES[column]))
-    uploads = distinct_uploads(raw).agg(*[c.alias(f"_c{i}") for i, c in enumerate(counts)])
+        add("raw_invoice_rows", column, "missing", missing_of(column))
+        add("raw_invoice_rows", column, "type", type_error_of(column))
+    uploads = with_parsed(distinct_uploads(raw)).agg(*[c.alias(f"_c{i}") for i, c in enumerate(counts)])
     names = ["table_name", "column_name", "rule"]
     result = (_unpivot(cust, cust_labels, names, "violations")
               .unionByName(_unpivot(prod, prod_labels, names, "violations"))

@@ -14,7 +14,9 @@ buckets:
    the plan) are broadcast, and the global rank is the offset plus the
    row number within the bucket.
 
-Input is checkpointed first on that path, so every pass sees the same rows.
+Input is checkpointed first (to the shared checkpoint folder), so the count
+and every later pass read the same materialised rows instead of
+recomputing them.
 """
 
 from __future__ import annotations
@@ -101,12 +103,13 @@ def global_rank(df: DataFrame, order: Order, rank_col: str = "rank", n: int | No
     column, so the order is total.  Descending columns must be numeric.
     """
     if n is None:
+        # The input is read again after counting: materialise it once.
+        df = df.checkpoint()
         n = df.count()
     keys = _sort_keys(order)
     if n <= single_task_rows:
         w = Window.orderBy(*keys)
         return df.withColumn(rank_col, F.row_number().over(w) - 1), n
-    df = df.checkpoint()
     bucketed, _ = _buckets(df, keys, n, seed, rows_per_bucket)
     offsets = _bucket_offsets(df.sparkSession, bucketed, None)
     within = Window.partitionBy("_bucket").orderBy(*keys)
@@ -132,9 +135,9 @@ def add_tiles(df: DataFrame, specs: Sequence[tuple[str, Order]], tiles: int = 4,
               single_task_rows: int = SINGLE_TASK_ROWS,
               rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Adds one equal-count tile column per (name, order) spec."""
+    # Counted first and read again by every spec: materialise the input once.
+    df = df.checkpoint()
     n = df.count()
-    if n > single_task_rows:
-        df = df.checkpoint()
     for name, order in specs:
         df, _ = global_rank(df, order, "_rank", n=n, single_task_rows=single_task_rows,
                             rows_per_bucket=rows_per_bucket)
@@ -150,13 +153,13 @@ def prefix_sum(df: DataFrame, order: Order, value: str, out_col: str,
     With ``inclusive`` the row's own value is included.  Same size check and
     bucketed path as ``global_rank``.
     """
+    df = df.checkpoint()
     n = df.count()
     keys = _sort_keys(order)
     end = Window.currentRow if inclusive else -1
     if n <= single_task_rows:
         w = Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, end)
         return df.withColumn(out_col, F.coalesce(F.sum(value).over(w), F.lit(0)))
-    df = df.checkpoint()
     bucketed, _ = _buckets(df, keys, n, seed, rows_per_bucket)
     offsets = _bucket_offsets(df.sparkSession, bucketed, F.col(value))
     within = Window.partitionBy("_bucket").orderBy(*keys).rowsBetween(Window.unboundedPreceding, end)

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from salesmetrics.functions.parsing import RAW_TYPES, is_missing, parse_value
+from salesmetrics.functions.parsing import RAW_TYPES, missing_of, with_parsed
 from salesmetrics.operators.quality import distinct_uploads, upload_reject_reason
 from salesmetrics.operators.tiling import global_rank
 from salesmetrics.schema import RAW_VALUE_COLUMNS, TABLE_SPECS
@@ -32,8 +32,8 @@ def upload_transactions(raw: DataFrame) -> DataFrame:
 
     Missing or unparseable values become null; ``_bad`` counts them.
     """
-    bad = sum((is_missing(c) | parse_value(c, t).isNull()).cast("int") for c, t in RAW_TYPES.items())
-    return raw.select(*[parse_value(c, t).alias(c) for c, t in RAW_TYPES.items()], bad.alias("_bad"))
+    bad = sum((missing_of(c) | F.col(f"_t_{c}").isNull()).cast("int") for c in RAW_TYPES)
+    return with_parsed(raw).select(*[F.col(f"_t_{c}").alias(c) for c in RAW_TYPES], bad.alias("_bad"))
 
 
 def _violations(batch: DataFrame, table: str, existing: DataFrame, extra: list | None = None) -> DataFrame:
@@ -121,7 +121,7 @@ def ingest_upload_files(spark: SparkSession, raw: DataFrame, customers: DataFram
     groups = sorted(r[0] for r in numbered.select("_group").distinct().collect())
     if max_commits is not None:
         groups = groups[:max_commits]
-    typed = [parse_value(c, t).alias(c) for c, t in RAW_TYPES.items()]
+    typed = [F.col(f"_t_{c}").alias(c) for c in RAW_TYPES]
     for g in groups:
         chosen = numbered.where(F.col("_group") == g).select("source_file")
         part = rows.join(chosen, "source_file", "left_semi")
