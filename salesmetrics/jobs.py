@@ -536,3 +536,20 @@ def category_demand_forecast(spark: SparkSession, data_dir: str, horizon_months:
 def product_recommendations(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Products each buyer has not bought, ranked by co-purchase confidence."""
     return models.product_recommendations(_current(spark, data_dir), k)
+
+
+# Further reports ------------------------------------------------------------------------
+
+def rfm_score_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers and revenue per recency/frequency score cell."""
+    return cust.rfm_score_grid(cust.rfm_scores(_current(spark, data_dir)))
+
+
+def second_purchase_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per first-purchase month: returning buyers and median days to their second purchase day."""
+    return cust.second_purchase_lag(_current(spark, data_dir))
+
+
+def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sold and returned units and the return rate of every product."""
+    return rev.product_return_rates(_current(spark, data_dir), _table(spark, data_dir, "products"))

@@ -246,3 +246,29 @@ def customer_concentration(lines: DataFrame, top_pcts=(1, 5, 10, 20, 50),
                             F.coalesce(F.col(f"s{p}"), F.lit(0)).cast("double") / F.col("total").cast("double"))
                      .alias("revenue_share")) for p in top_pcts]
     return totals.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+
+
+def rfm_score_grid(scores: DataFrame) -> DataFrame:
+    """Buyers and their revenue per (r_score, f_score) cell: the classic RFM heat map."""
+    return (scores.groupBy("r_score", "f_score")
+            .agg(F.count(F.lit(1)).alias("customers"), money_sum("monetary").alias("monetary")))
+
+
+def second_purchase_lag(lines: DataFrame) -> DataFrame:
+    """Per first-purchase month: buyers, buyers who came back, and the median days to their return.
+
+    A buyer's purchase days are their distinct order dates (bounded by the
+    days the data spans); the lag is the gap between the first two.  The
+    median is exact (mean of the two middle lags for an even count).
+    """
+    days = (lines.where(F.col("customer_id").isNotNull())
+            .select("customer_id", "order_date").distinct())
+    first_two = (days.withColumn("_n", F.row_number().over(
+        Window.partitionBy("customer_id").orderBy("order_date"))).where(F.col("_n") <= 2))
+    per_buyer = first_two.groupBy("customer_id").agg(
+        F.min("order_date").alias("_first"),
+        F.max(F.when(F.col("_n") == 2, F.col("order_date"))).alias("_second"))
+    return (per_buyer.groupBy(month_label("_first").alias("cohort_month"))
+            .agg(F.count(F.lit(1)).alias("buyers"),
+                 F.count("_second").alias("repeat_buyers"),
+                 F.median(F.datediff("_second", "_first")).cast("double").alias("median_days_to_second")))

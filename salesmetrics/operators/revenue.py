@@ -253,3 +253,18 @@ def revenue_mismatches(lines: DataFrame) -> DataFrame:
             .select("invoice_id", "line_no", "quantity", "unit_price", "revenue", "expected_revenue",
                     (F.col("revenue") - F.col("expected_revenue")).cast("decimal(22,2)")
                     .alias("difference")))
+
+
+def product_return_rates(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Sold and returned units, returned value and return rate per product with lines."""
+    is_return = F.col("quantity") < 0
+    per_product = lines.groupBy("product_id").agg(
+        F.coalesce(F.sum(F.when(F.col("quantity") > 0, F.col("quantity"))), F.lit(0)).cast("long")
+        .alias("sold_units"),
+        F.coalesce(-F.sum(F.when(is_return, F.col("quantity"))), F.lit(0)).cast("long").alias("returned_units"),
+        F.coalesce(-F.sum(F.when(is_return, F.col("revenue"))), F.lit(0).cast("decimal(20,2)"))
+        .cast("decimal(20,2)").alias("returned_value"))
+    return (per_product.join(products.select("product_id", "product_name", "category"), "product_id")
+            .select("product_id", "product_name", "category", "sold_units", "returned_units", "returned_value",
+                    F.when(F.col("sold_units") != 0, F.col("returned_units") / F.col("sold_units"))
+                    .cast("double").alias("return_rate")))
