@@ -20,8 +20,11 @@ def col_(c: str | Column) -> Column:
 
 
 def money_sum(c: str | Column = "revenue") -> Column:
-    """Sum of a DECIMAL(10,2) column, 0.00 when nothing is left to add."""
-    return F.coalesce(F.sum(col_(c)), F.lit(0).cast(MONEY_TOTAL))
+    """Sum of a money column as DECIMAL(20,2), 0.00 when nothing is left to add.
+
+    Re-summing partial totals keeps the same type as summing lines.
+    """
+    return F.coalesce(F.sum(col_(c)).cast(MONEY_TOTAL), F.lit(0).cast(MONEY_TOTAL))
 
 
 def money_total(c: str | Column = "revenue") -> Column:
