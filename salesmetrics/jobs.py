@@ -25,7 +25,7 @@ from salesmetrics.plans import loading, report
 from salesmetrics.schema import CUSTOMERS
 from salesmetrics.sources import catalog, files, jdbc
 from salesmetrics.sources import sql as sqlrun
-from salesmetrics.session import new_output_dir
+from salesmetrics.session import materialize, new_output_dir
 from salesmetrics.sources.tables import read_table
 
 
@@ -42,7 +42,7 @@ REPORT_COLUMNS = ["invoice_id", "customer_id", "product_id", "quantity", "order_
 
 def _current_shared(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current lines with the report columns, materialised once for jobs that read them many times."""
-    return _current(spark, data_dir).select(*REPORT_COLUMNS).checkpoint()
+    return materialize(_current(spark, data_dir).select(*REPORT_COLUMNS))
 
 
 # Revenue reports ------------------------------------------------------------

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from salesmetrics.session import materialize
 
 MIN_INVOICES = 3
 
@@ -27,7 +28,7 @@ def pair_counts(lines: DataFrame, min_invoices: int = MIN_INVOICES) -> tuple[Dat
     The baskets are read three times (counts, pruning, pairs), so they are
     checkpointed once rather than recomputed from the fact table.
     """
-    items = baskets(lines).checkpoint()
+    items = materialize(baskets(lines))
     per_product = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("baskets"))
     frequent = items.join(per_product.where(F.col("baskets") >= min_invoices).select("product_id"),
                           "product_id", "left_semi")
@@ -85,10 +86,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     O(log^2 n) rounds; each round is checkpointed to the shared folder, so
     lineage stays short and a lost executor costs one round at most.
     """
-    current = _both_ways(edges.select("a", "b")).checkpoint()
+    current = materialize(_both_ways(edges.select("a", "b")))
     previous = _fingerprint(current)
     for _ in range(max_rounds):
-        current = _small_star(_large_star(current)).checkpoint()
+        current = materialize(_small_star(_large_star(current)))
         now = _fingerprint(current)
         if now == previous:
             break

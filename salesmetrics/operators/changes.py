@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from salesmetrics.functions.columns import utc_date
 from salesmetrics.operators.lines import current_lines
 from salesmetrics.operators.tiling import global_rank
+from salesmetrics.session import materialize
 
 UPSERT_OPS = ("insert", "update")
 KNOWN_OPS = ("insert", "update", "delete")
@@ -98,7 +99,8 @@ def _committed(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def apply_line_batches(spark: SparkSession, lines: DataFrame, table_dir: str,
-                       batches_per_commit: int = 2000, max_commits: int | None = None) -> DataFrame:
+                       batches_per_commit: int = 2000, max_commits: int | None = None,
+                       compact_every: int | None = 16) -> DataFrame:
     """Upsert delivered batches into the line table at ``table_dir``, resuming after a stop.
 
     Batches are applied in order of their earliest ingested_at, in commits
@@ -106,26 +108,61 @@ def apply_line_batches(spark: SparkSession, lines: DataFrame, table_dir: str,
     partition and then records itself in ``_commits``.  A restart skips
     recorded commits and rewrites an unrecorded one in full, and applying
     the same batch again leaves the table unchanged because a line's
-    latest version wins.  ``max_commits`` stops early, as a crash would.
+    latest version wins.  Every ``compact_every`` commits the current
+    state is written as a new base, so reads stop scanning older log
+    partitions.  ``max_commits`` stops early, as a crash would.
     """
     base = table_dir.rstrip("/")
-    groups = batch_commit_groups(lines, batches_per_commit).checkpoint()
+    groups = materialize(batch_commit_groups(lines, batches_per_commit))
     pending = groups.select("commit").distinct().join(_committed(spark, base), "commit", "left_anti")
     commits = sorted(r[0] for r in pending.collect())
     if max_commits is not None:
         commits = commits[:max_commits]
-    for commit in commits:
+    for done, commit in enumerate(commits, start=1):
         rows = lines.join(groups.where(F.col("commit") == commit), "batch_id", "left_semi")
         (rows.withColumn("commit", F.lit(commit)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("commit").parquet(f"{base}/log"))
         spark.createDataFrame([(commit,)], "commit long").write.mode("append").parquet(f"{base}/_commits")
+        if compact_every and done % compact_every == 0:
+            compact_line_table(spark, base)
     return read_line_table(spark, base)
 
 
+def _latest_base(spark: SparkSession, table_dir: str) -> int | None:
+    try:
+        return spark.read.parquet(f"{table_dir}/_bases").agg(F.max("upto")).first()[0]
+    except Exception:
+        return None
+
+
+def compact_line_table(spark: SparkSession, table_dir: str) -> None:
+    """Write the current state as a new base covering every recorded commit.
+
+    Later reads take that base plus newer commits only.  A base is recorded
+    after it is completely written; a base folder left by a stop is written
+    again under the same name.
+    """
+    base = table_dir.rstrip("/")
+    upto = _committed(spark, base).agg(F.max("commit")).first()[0]
+    if upto is None or upto == _latest_base(spark, base):
+        return
+    read_line_table(spark, base).write.mode("overwrite").parquet(f"{base}/base/upto={upto}")
+    spark.createDataFrame([(upto,)], "upto long").write.mode("append").parquet(f"{base}/_bases")
+
+
 def read_line_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current line table: latest version per (invoice_id, line_no) over committed batches."""
+    """The current line table: latest version per (invoice_id, line_no) over committed batches.
+
+    Reads the newest compacted base, if any, and the committed log
+    partitions after it; the latest ingested_at wins across both.
+    """
     base = table_dir.rstrip("/")
-    log = spark.read.parquet(f"{base}/log").join(_committed(spark, base), "commit", "left_semi")
-    return current_lines(log.drop("commit")).select(
-        "invoice_id", "line_no", "customer_id", "product_id", "quantity", "unit_price", "order_date",
-        "revenue", "ingested_at", "batch_id")
+    columns = ["invoice_id", "line_no", "customer_id", "product_id", "quantity", "unit_price", "order_date",
+               "revenue", "ingested_at", "batch_id"]
+    committed = _committed(spark, base)
+    upto = _latest_base(spark, base)
+    log = spark.read.parquet(f"{base}/log").join(committed, "commit", "left_semi")
+    if upto is not None:
+        log = log.where(F.col("commit") > upto).unionByName(
+            spark.read.parquet(f"{base}/base/upto={upto}").withColumn("commit", F.lit(upto).cast("long")))
+    return current_lines(log.drop("commit")).select(*columns)

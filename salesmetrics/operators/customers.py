@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from salesmetrics.functions.columns import money_sum, month_label, pct_one_decimal
 from salesmetrics.operators.tiling import SINGLE_TASK_ROWS, add_tiles, global_rank
+from salesmetrics.session import materialize
 
 SEGMENTS = ["Champion", "Loyal", "At Risk", "Churn Risk"]
 
@@ -34,7 +35,7 @@ def _with_snapshot(stats: DataFrame, days_after: int) -> DataFrame:
     rows), with different columns, so Spark could not share one shuffle:
     it is checkpointed once instead of recomputing the fact pipeline.
     """
-    stats = stats.checkpoint()
+    stats = materialize(stats)
     snapshot = stats.agg(F.date_add(F.max("last_order_date"), days_after).alias("snapshot_date"))
     return stats.crossJoin(F.broadcast(snapshot))
 

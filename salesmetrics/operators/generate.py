@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from salesmetrics.operators.tiling import global_rank, prefix_sum
 from salesmetrics.sources.files import write_csv
+from salesmetrics.session import materialize
 
 # The eight countries and eight product categories of the generated data.
 COUNTRIES = ["United States", "United Kingdom", "Germany", "France",
@@ -104,7 +105,7 @@ def weighted_sample(weights: DataFrame, n: int, seed: int = 42, key: str = "cust
     """
     spark = weights.sparkSession
     ranges = prefix_sum(weights.select(key, weight), [(key, True)], weight, "_lo")
-    ranges = ranges.withColumn("_hi", F.col("_lo") + F.col(weight)).checkpoint()
+    ranges = materialize(ranges.withColumn("_hi", F.col("_lo") + F.col(weight)))
     stats = ranges.agg(F.count(F.lit(1)).alias("rows"), F.max("_hi").alias("total")).first()
     rows, total = stats["rows"], stats["total"]
     width = max(1, math.ceil(total / max(rows, 1)))

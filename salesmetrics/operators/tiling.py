@@ -26,6 +26,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from salesmetrics.session import materialize
 
 # Rows a single task sorts comfortably; larger inputs take the bucketed path.
 SINGLE_TASK_ROWS = 2_000_000
@@ -104,7 +105,7 @@ def global_rank(df: DataFrame, order: Order, rank_col: str = "rank", n: int | No
     """
     if n is None:
         # The input is read again after counting: materialise it once.
-        df = df.checkpoint()
+        df = materialize(df)
         n = df.count()
     keys = _sort_keys(order)
     if n <= single_task_rows:
@@ -136,7 +137,7 @@ def add_tiles(df: DataFrame, specs: Sequence[tuple[str, Order]], tiles: int = 4,
               rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Adds one equal-count tile column per (name, order) spec."""
     # Counted first and read again by every spec: materialise the input once.
-    df = df.checkpoint()
+    df = materialize(df)
     n = df.count()
     for name, order in specs:
         df, _ = global_rank(df, order, "_rank", n=n, single_task_rows=single_task_rows,
@@ -153,7 +154,7 @@ def prefix_sum(df: DataFrame, order: Order, value: str, out_col: str,
     With ``inclusive`` the row's own value is included.  Same size check and
     bucketed path as ``global_rank``.
     """
-    df = df.checkpoint()
+    df = materialize(df)
     n = df.count()
     keys = _sort_keys(order)
     end = Window.currentRow if inclusive else -1

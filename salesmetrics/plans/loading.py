@@ -23,6 +23,7 @@ from salesmetrics.functions.parsing import RAW_TYPES, missing_of, with_parsed
 from salesmetrics.operators.quality import distinct_uploads, upload_reject_reason
 from salesmetrics.operators.tiling import global_rank
 from salesmetrics.schema import RAW_VALUE_COLUMNS, TABLE_SPECS
+from salesmetrics.session import materialize
 
 LOAD_ORDER = ["customers", "products", "transactions"]
 
@@ -117,7 +118,7 @@ def ingest_upload_files(spark: SparkSession, raw: DataFrame, customers: DataFram
     pending = files.join(finished, "source_file", "left_anti")
     # Fixed once per run: the done list grows inside the loop below.
     ranked, _ = global_rank(pending, [("source_file", True)], "_pos")
-    numbered = ranked.withColumn("_group", F.floor(F.col("_pos") / files_per_commit)).checkpoint()
+    numbered = materialize(ranked.withColumn("_group", F.floor(F.col("_pos") / files_per_commit)))
     groups = sorted(r[0] for r in numbered.select("_group").distinct().collect())
     if max_commits is not None:
         groups = groups[:max_commits]

@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every session of this library should carry.  AQE re-plans joins and
 # partition counts at run time; skew-join splitting protects the joins on the
@@ -25,6 +25,9 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Streaming state (de-duplication keys) lives in RocksDB, off the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -80,3 +83,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared folder for one job's output."""
     return f"{shared_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Cuts the lineage (a lost executor re-reads the files instead of
+    recomputing the plan) and lets several later passes share one
+    computation.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

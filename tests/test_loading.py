@@ -96,6 +96,15 @@ def test_line_corrections_resume(spark, tmp_path):
     assert sorted(again.collect()) == want
 
 
+def test_line_table_compaction(spark, tmp_path):
+    lines = spark.read.parquet(f"{data_dir('sf0.01')}/invoice_lines.parquet")
+    table = str(tmp_path / "lines")
+    got = changes.apply_line_batches(spark, lines, table, batches_per_commit=2000, compact_every=2)
+    assert sorted(got.collect()) == sorted(current_lines(lines).collect())
+    changes.compact_line_table(spark, table)
+    assert sorted(changes.read_line_table(spark, table).collect()) == sorted(current_lines(lines).collect())
+
+
 def test_csv_round_trip_keeps_text(spark, tmp_path):
     # Made-up awkward names: quotes, commas, tabs, new lines, spaces, empty and null.
     rows = [(1, 'O\'Neil, "Jr"', "  Spain ", dt.date(2024, 2, 29)), (2, "", None, None),
