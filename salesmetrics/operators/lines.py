@@ -21,19 +21,24 @@ VERSION_KEY = LINE_KEY + ["ingested_at"]
 def current_lines(lines: DataFrame) -> DataFrame:
     """One row per (invoice_id, line_no): the version with the latest ingested_at.
 
-    Planned as one shuffle on the line key: a window maximum of
-    ``ingested_at`` per key keeps the latest versions, and the hash
-    aggregation that drops their exact copies reuses that partitioning.  No
-    map-side sort is needed (a ``row_number() = 1`` filter would sort every
-    scan partition to pre-limit keys that hardly ever repeat), and the line
-    key is not skewed, so the shuffle stays balanced.  Columns the caller
-    does not select are pruned through the window down to the Parquet scan.
+    Two steps, each robust to a hot group:
+
+    1. exact copies are dropped first, by a hash aggregation whose partial
+       (map-side) step collapses the copies inside every scan task, so even
+       a row delivered millions of times reaches the shuffle a few times;
+    2. a window maximum of ``ingested_at`` per line key keeps the latest
+       version; a key has only a handful of distinct versions.
+
+    Neither step sorts the scan output (a ``row_number() = 1`` filter would
+    make Spark sort every scan partition to pre-limit keys that hardly ever
+    repeat).  Columns the caller does not select are pruned through both
+    steps down to the Parquet scan.
     """
     per_key = Window.partitionBy(*LINE_KEY)
-    return (lines.withColumn("_latest", F.max("ingested_at").over(per_key))
+    return (lines.dropDuplicates(VERSION_KEY)
+            .withColumn("_latest", F.max("ingested_at").over(per_key))
             .where(F.col("ingested_at") == F.col("_latest"))
-            .drop("_latest")
-            .dropDuplicates(VERSION_KEY))
+            .drop("_latest"))
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
