@@ -14,12 +14,12 @@ own partition only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmetrics.functions.columns import utc_date
 from salesmetrics.operators.lines import current_lines
-from salesmetrics.operators.tiling import global_rank
+from salesmetrics.operators.tiling import SINGLE_TASK_ROWS, global_rank, prefix_sum
 from salesmetrics.session import materialize
 
 UPSERT_OPS = ("insert", "update")
@@ -55,12 +55,20 @@ def apply_customer_updates(customers: DataFrame, updates: DataFrame) -> DataFram
                     .otherwise(utc_date("first_upsert")).alias("signup_date")))
 
 
-def customer_history(customers: DataFrame, updates: DataFrame) -> DataFrame:
+def customer_history(customers: DataFrame, updates: DataFrame,
+                     single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
     """Every version of each customer's name and country with its validity interval.
 
     Version 1 of a stored customer is its stored row (valid_from null);
     each insert or update starts a version at its changed_at; every event
     ends the version open before it.  The open version is current.
+
+    The timeline of all customers is put in one total order (customer,
+    stored row first, changed_at, change_id) by the size-checked global
+    ranking, so a customer with a large share of all events is spread over
+    many tasks instead of one window partition.  The event that ends a
+    version is the row ranked next (an equi-join on rank), and version
+    numbers come from a running count of version starts.
     """
     events = clean_events(updates).select(
         "customer_id", "customer_name", "country", "changed_at", "change_id",
@@ -68,14 +76,24 @@ def customer_history(customers: DataFrame, updates: DataFrame) -> DataFrame:
     stored = customers.select(
         "customer_id", "customer_name", "country", F.lit(None).cast("timestamp").alias("changed_at"),
         F.lit(None).cast("long").alias("change_id"), F.lit(True).alias("starts"), F.lit(1).alias("_base"))
-    timeline = Window.partitionBy("customer_id").orderBy(F.desc("_base"), "changed_at", "change_id")
-    with_end = stored.unionByName(events).withColumn("valid_to", F.lead("changed_at").over(timeline))
-    versions = with_end.where("starts")
-    numbered = Window.partitionBy("customer_id").orderBy(F.desc("_base"), "changed_at", "change_id")
-    return versions.select(
-        "customer_id", F.row_number().over(numbered).cast("int").alias("version"),
-        "customer_name", "country", F.col("changed_at").alias("valid_from"), "valid_to",
-        F.col("valid_to").isNull().alias("is_current"))
+    timeline = stored.unionByName(events).select(
+        "*", (-F.col("_base")).alias("_k_base"),
+        F.coalesce(F.unix_micros("changed_at"), F.lit(-(2 ** 62))).alias("_k_at"),
+        F.coalesce(F.col("change_id"), F.lit(-1)).alias("_k_id"))
+    order = [("customer_id", True), ("_k_base", True), ("_k_at", True), ("_k_id", True)]
+    ranked, _ = global_rank(timeline, order, "_r", single_task_rows=single_task_rows)
+    ranked = materialize(ranked.drop("_k_base", "_k_at", "_k_id"))
+    following = ranked.select((F.col("_r") - 1).alias("_r"), F.col("customer_id").alias("_next_customer"),
+                              F.col("changed_at").alias("_next_at"))
+    ended = (ranked.join(following, "_r", "left")
+             .withColumn("valid_to", F.when(F.col("_next_customer") == F.col("customer_id"), F.col("_next_at")))
+             .withColumn("_s", F.col("starts").cast("long")))
+    counted = prefix_sum(ended, [("_r", True)], "_s", "_cum", single_task_rows=single_task_rows, inclusive=True)
+    offsets = counted.groupBy("customer_id").agg(F.min(F.col("_cum") - F.col("_s")).alias("_before"))
+    return (counted.where("starts").join(offsets, "customer_id")
+            .select("customer_id", (F.col("_cum") - F.col("_before")).cast("int").alias("version"),
+                    "customer_name", "country", F.col("changed_at").alias("valid_from"), "valid_to",
+                    F.col("valid_to").isNull().alias("is_current")))
 
 
 # Fact-line corrections ----------------------------------------------------------------

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesmetrics.functions.columns import month_label
 from salesmetrics.operators import customers as cust
 from salesmetrics.operators import revenue as rev
 from salesmetrics.operators.tiling import global_rank

@@ -137,3 +137,12 @@ def test_clustered_table_and_snapshots(spark):
     first = jobs.publish_rfm_segments(spark, path, table=snap_table).count()
     second = jobs.publish_rfm_segments(spark, path, table=snap_table).count()
     assert first == second == spark.table(snap_table).count()
+
+
+def test_customer_history_bucketed_order_matches(spark):
+    path = data_dir("odd")
+    customers = spark.read.parquet(f"{path}/customers.parquet")
+    updates = spark.read.parquet(f"{path}/customer_updates.parquet")
+    one = changes.customer_history(customers, updates).collect()
+    many = changes.customer_history(customers, updates, single_task_rows=0).collect()
+    assert sorted(one) == sorted(many) and len(one) > customers.count()
