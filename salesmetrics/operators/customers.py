@@ -50,7 +50,8 @@ def rfm_metrics(lines: DataFrame) -> DataFrame:
                     F.col("lifetime_value").alias("monetary")))
 
 
-def score_rfm(metrics: DataFrame, single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+def score_rfm(metrics: DataFrame, single_task_rows: int = SINGLE_TASK_ROWS,
+              materialized: bool = False) -> DataFrame:
     """Equal-count quartile scores, 4 best: recency descending, frequency and monetary ascending.
 
     Ties go to the lower customer_id.  Exact NTILE semantics, computed
@@ -60,11 +61,16 @@ def score_rfm(metrics: DataFrame, single_task_rows: int = SINGLE_TASK_ROWS) -> D
         ("r_score", [("recency_days", False), ("customer_id", True)]),
         ("f_score", [("frequency", True), ("customer_id", True)]),
         ("m_score", [("monetary", True), ("customer_id", True)]),
-    ], tiles=4, single_task_rows=single_task_rows)
+    ], tiles=4, single_task_rows=single_task_rows, materialized=materialized)
 
 
 def rfm_scores(lines: DataFrame, single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
-    return score_rfm(rfm_metrics(lines), single_task_rows).select(
+    """RFM metrics and quartile scores of every buyer.
+
+    The metrics read the checkpointed per-customer aggregate, so tiling
+    does not materialise them a second time.
+    """
+    return score_rfm(rfm_metrics(lines), single_task_rows, materialized=True).select(
         "customer_id", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score")
 
 
@@ -99,9 +105,9 @@ def segment_distribution(segments: DataFrame) -> DataFrame:
     """Buyers per non-empty segment and their share in percent (one decimal, half to even)."""
     counts = segments.groupBy(F.col("customer_segment").alias("segment")).agg(
         F.count(F.lit(1)).alias("count"))
-    total = counts.agg(F.sum("count").alias("_total"))
-    return (counts.crossJoin(F.broadcast(total))
-            .select("segment", "count", pct_one_decimal("count", "_total").alias("pct")))
+    # At most four rows: the grand total is a window over all of them.
+    total = F.sum("count").over(Window.partitionBy())
+    return counts.select("segment", "count", pct_one_decimal(F.col("count"), total).alias("pct"))
 
 
 def churn_candidates(lines: DataFrame, customers: DataFrame, min_orders: int = 3,

@@ -134,10 +134,15 @@ def tile_of_rank(rank: Column, n: int, tiles: int) -> Column:
 
 def add_tiles(df: DataFrame, specs: Sequence[tuple[str, Order]], tiles: int = 4,
               single_task_rows: int = SINGLE_TASK_ROWS,
-              rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Adds one equal-count tile column per (name, order) spec."""
-    # Counted first and read again by every spec: materialise the input once.
-    df = materialize(df)
+              rows_per_bucket: int = ROWS_PER_BUCKET, materialized: bool = False) -> DataFrame:
+    """Adds one equal-count tile column per (name, order) spec.
+
+    The input is counted first and read again by every spec, so it is
+    materialised once, unless ``materialized`` says it already reads from a
+    checkpoint (or another stored table) cheaply.
+    """
+    if not materialized:
+        df = materialize(df)
     n = df.count()
     for name, order in specs:
         df, _ = global_rank(df, order, "_rank", n=n, single_task_rows=single_task_rows,
