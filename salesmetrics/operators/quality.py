@@ -26,6 +26,28 @@ def _unpivot(wide: DataFrame, labels: list[tuple], names: list[str], value: str)
     return wide.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
 
 
+def key_violations(df: DataFrame, keys: list[str], existing: DataFrame | None = None) -> DataFrame:
+    """Key values held by more than one row of ``df``, or already present in ``existing``.
+
+    Returns the key columns and ``occurrences`` (rows in ``df`` plus rows in
+    ``existing``).  Counting is a partially aggregated group-by, so a key
+    repeated millions of times costs one row per task in the shuffle.
+    """
+    batch = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_batch"))
+    if existing is None:
+        return batch.where(F.col("_batch") > 1).withColumnRenamed("_batch", "occurrences")
+    stored = existing.groupBy(*keys).agg(F.count(F.lit(1)).alias("_stored"))
+    both = batch.join(stored, keys, "left").withColumn(
+        "occurrences", F.col("_batch") + F.coalesce(F.col("_stored"), F.lit(0)))
+    return both.where(F.col("occurrences") > 1).select(*keys, "occurrences")
+
+
+def orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """Rows of ``child`` whose non-null ``key`` is missing from ``parent``."""
+    return (child.where(F.col(key).isNotNull())
+            .join(parent.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_anti"))
+
+
 def primary_key_violations(lines: DataFrame) -> DataFrame:
     """(invoice_id, line_no) keys held by more than one stored row, with row and version counts."""
     return (lines.groupBy(*LINE_KEY)

@@ -146,3 +146,18 @@ def test_customer_history_bucketed_order_matches(spark):
     one = changes.customer_history(customers, updates).collect()
     many = changes.customer_history(customers, updates, single_task_rows=0).collect()
     assert sorted(one) == sorted(many) and len(one) > customers.count()
+
+
+def test_generic_key_and_reference_checks(spark):
+    from salesmetrics.operators import quality
+    customers, products, lines = frames(spark)
+    tx = lines.drop("line_no", "ingested_at", "batch_id")
+    assert quality.key_violations(tx, ["invoice_id"]).count() == 0
+    repeated = tx.unionByName(tx.where("invoice_id = 10001"))
+    assert [tuple(r) for r in quality.key_violations(repeated, ["invoice_id"]).collect()] == [(10001, 2)]
+    # Loading the same batch again: every key already exists.
+    assert quality.key_violations(tx, ["invoice_id"], existing=tx).count() == 14
+    bad = tx.unionByName(spark.createDataFrame(
+        [(20001, 99, 4, 1, None, None, None)], tx.schema))
+    assert [r.customer_id for r in quality.orphans(bad, customers, "customer_id").collect()] == [99]
+    assert quality.orphans(bad, products, "product_id").count() == 0
