@@ -45,3 +45,11 @@ def test_bucketed_tiles_have_no_unpartitioned_window(spark, path):
     text = df._jdf.queryExecution().executedPlan().toString()
     windows = [l for l in text.split("\n") if "Window [" in l]
     assert windows and all(", [], [" not in l for l in windows)
+
+
+def test_country_report_aggregates_before_the_customer_join(spark, path):
+    text = plan(jobs.revenue_by_country(spark, path))
+    lines = text.split("\n")
+    join = next(i for i, l in enumerate(lines) if "Join" in l)
+    # Below the join, the fact side is already summed per customer.
+    assert any("HashAggregate(keys=[customer_id" in l for l in lines[join:])
