@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from salesmetrics.functions.parsing import RAW_TYPES, missing_of, with_parsed
-from salesmetrics.operators.quality import distinct_uploads, upload_reject_reason
+from salesmetrics.operators.quality import distinct_uploads, key_violations, orphans, upload_reject_reason
 from salesmetrics.operators.tiling import global_rank
 from salesmetrics.schema import RAW_VALUE_COLUMNS, TABLE_SPECS
 from salesmetrics.session import materialize
@@ -38,17 +38,17 @@ def upload_transactions(raw: DataFrame) -> DataFrame:
 
 
 def _violations(batch: DataFrame, table: str, existing: DataFrame, extra: list | None = None) -> DataFrame:
-    """One row: counts of missing values, over-long strings, repeated and existing keys."""
+    """One row: counts of unparsed and missing values, over-long strings and bad keys.
+
+    A key is bad when it repeats within the batch or is already loaded.
+    """
     schema, keys, lengths = TABLE_SPECS[table]
-    key = keys[0]
     checks = [F.sum(F.col("_bad")).alias("unparsed")] if "_bad" in batch.columns else []
     checks += [F.count_if(F.col(f.name).isNull()).alias(f"missing_{f.name}") for f in schema.fields]
     checks += [F.count_if(F.length(c) > n).alias(f"too_long_{c}") for c, n in lengths.items()]
-    per_key = batch.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    repeated = per_key.agg(F.count_if(F.col("_n") > 1).alias("repeated_keys"))
-    clashing = (batch.select(key).join(existing.select(key), key, "left_semi")
-                .agg(F.count(F.lit(1)).alias("existing_keys")))
-    out = batch.agg(*checks).crossJoin(repeated).crossJoin(clashing)
+    bad_keys = (key_violations(batch.select(*keys), keys, existing.select(*keys))
+                .agg(F.count(F.lit(1)).alias("bad_keys")))
+    out = batch.agg(*checks).crossJoin(bad_keys)
     for other in extra or []:
         out = out.crossJoin(other)
     return out
@@ -73,16 +73,14 @@ def load_retail_tables(spark: SparkSession, database: str, customers: DataFrame,
     known_products = batch["products"].select("product_id").unionByName(
         targets["products"].select("product_id"))
     tx = batch["transactions"]
-    orphans = [
-        tx.where(F.col("customer_id").isNotNull())
-        .join(known_customers, "customer_id", "left_anti").agg(F.count(F.lit(1)).alias("unknown_customers")),
-        tx.where(F.col("product_id").isNotNull())
-        .join(known_products, "product_id", "left_anti").agg(F.count(F.lit(1)).alias("unknown_products")),
+    unknown = [
+        orphans(tx, known_customers, "customer_id").agg(F.count(F.lit(1)).alias("unknown_customers")),
+        orphans(tx, known_products, "product_id").agg(F.count(F.lit(1)).alias("unknown_products")),
     ]
     failed = False
     for table in LOAD_ORDER:
         row = _violations(batch[table], table, targets[table],
-                          orphans if table == "transactions" else None).first()
+                          unknown if table == "transactions" else None).first()
         if any(v for v in row.asDict().values()):
             failed = True
     result_schema = "table_name string, rows_loaded bigint"
