@@ -144,10 +144,14 @@ def add_tiles(df: DataFrame, specs: Sequence[tuple[str, Order]], tiles: int = 4,
     if not materialized:
         df = materialize(df)
     n = df.count()
-    for name, order in specs:
+    for i, (name, order) in enumerate(specs):
         df, _ = global_rank(df, order, "_rank", n=n, single_task_rows=single_task_rows,
                             rows_per_bucket=rows_per_bucket)
         df = df.withColumn(name, tile_of_rank(F.col("_rank"), n, tiles)).drop("_rank")
+        if n > single_task_rows and i < len(specs) - 1:
+            # The next spec samples and counts its input several times; keep
+            # this spec's windows from being recomputed for each pass.
+            df = materialize(df)
     return df
 
 
