@@ -31,17 +31,24 @@ def clean_events(updates: DataFrame) -> DataFrame:
     return updates.dropDuplicates(["change_id"]).where(F.col("op").isin(*KNOWN_OPS))
 
 
-def apply_customer_updates(customers: DataFrame, updates: DataFrame) -> DataFrame:
-    """The customer table after the change feed: the last event of each customer decides.
+def last_events(updates: DataFrame) -> DataFrame:
+    """Per customer: the last event (by changed_at, then change_id) and the first upsert instant.
 
-    'delete' removes the customer; 'insert' or 'update' sets name and
-    country (nulls included).  signup_date is kept from the table, or for a
-    new customer is the UTC date of their earliest insert or update.
+    Partial aggregation keeps one row per customer per task before the
+    shuffle, and two such results combine with ``combine_last_events``.
     """
-    events = clean_events(updates)
-    last = events.groupBy("customer_id").agg(
+    return clean_events(updates).groupBy("customer_id").agg(
         F.max(F.struct("changed_at", "change_id", "op", "customer_name", "country")).alias("e"),
         F.min(F.when(F.col("op").isin(*UPSERT_OPS), F.col("changed_at"))).alias("first_upsert"))
+
+
+def combine_last_events(states: DataFrame) -> DataFrame:
+    """Merge several ``last_events`` results (for example one per micro-batch)."""
+    return states.groupBy("customer_id").agg(F.max("e").alias("e"), F.min("first_upsert").alias("first_upsert"))
+
+
+def merge_last_events(customers: DataFrame, last: DataFrame) -> DataFrame:
+    """The customer table after applying each customer's last event."""
     base = customers.select("customer_id", "customer_name", "country", "signup_date",
                             F.lit(True).alias("_stored"))
     merged = base.join(last, "customer_id", "full_outer")
@@ -55,6 +62,16 @@ def apply_customer_updates(customers: DataFrame, updates: DataFrame) -> DataFram
                     .otherwise(utc_date("first_upsert")).alias("signup_date")))
 
 
+def apply_customer_updates(customers: DataFrame, updates: DataFrame) -> DataFrame:
+    """The customer table after the change feed: the last event of each customer decides.
+
+    'delete' removes the customer; 'insert' or 'update' sets name and
+    country (nulls included).  signup_date is kept from the table, or for a
+    new customer is the UTC date of their earliest insert or update.
+    """
+    return merge_last_events(customers, last_events(updates))
+
+
 def customer_history(customers: DataFrame, updates: DataFrame,
                      single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
     """Every version of each customer's name and country with its validity interval.

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from salesmetrics.functions.columns import month_label, utc_hour_start
 from salesmetrics.operators import customers as cust
 from salesmetrics.operators import revenue as rev
-from salesmetrics.operators.changes import apply_customer_updates
+from salesmetrics.operators import changes
 from salesmetrics.operators.lines import VERSION_KEY, current_lines
 from salesmetrics.schema import INVOICE_LINES
 
@@ -95,9 +95,23 @@ def stream_churn_candidates(spark: SparkSession, source_dir: str, work_dir: str,
 
 def stream_customer_upserts(spark: SparkSession, source_dir: str, work_dir: str, customers: DataFrame,
                             files_per_batch: int = 1) -> DataFrame:
-    """The customer table kept current from a change-feed stream (any arrival order)."""
-    log = log_batches(read_stream(spark, source_dir, CUSTOMER_UPDATES_SCHEMA, files_per_batch), work_dir)
-    return apply_customer_updates(customers, read_log(spark, log, CUSTOMER_UPDATES_SCHEMA))
+    """The customer table kept current from a change-feed stream (any arrival order).
+
+    Each micro-batch is reduced to one row per customer (its last event and
+    first upsert) and logged as its own epoch; the table is the stored
+    customers merged with the combination of all epochs, so an older event
+    arriving late never overwrites a newer one.
+    """
+    base = work_dir.rstrip("/")
+    log = f"{base}/last_events"
+    stream = read_stream(spark, source_dir, CUSTOMER_UPDATES_SCHEMA, files_per_batch)
+    _run(stream.writeStream.foreachBatch(lambda df, epoch: _write_epoch(changes.last_events(df), epoch, log)),
+         f"{base}/_checkpoint")
+    try:
+        states = spark.read.parquet(log).drop("epoch")
+    except Exception:
+        states = changes.last_events(spark.createDataFrame([], CUSTOMER_UPDATES_SCHEMA))
+    return changes.merge_last_events(customers, changes.combine_last_events(states))
 
 
 def stream_line_dedup(spark: SparkSession, source_dir: str, work_dir: str,
