@@ -54,10 +54,16 @@ def _write_epoch(df: DataFrame, epoch: int, path: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(path))
 
 
-def log_batches(stream: DataFrame, work_dir: str) -> str:
-    """Write every micro-batch of ``stream`` to ``work_dir``/log, one idempotent partition per epoch."""
+def log_batches(stream: DataFrame, work_dir: str, reduce=None) -> str:
+    """Write every micro-batch of ``stream`` to ``work_dir``/log, one idempotent partition per epoch.
+
+    ``reduce`` shrinks a micro-batch before it is written (for example to
+    the latest version of each line, which merges across epochs the same
+    way).
+    """
     log = f"{work_dir.rstrip('/')}/log"
-    _run(stream.writeStream.foreachBatch(lambda df, epoch: _write_epoch(df, epoch, log)),
+    shrink = reduce or (lambda df: df)
+    _run(stream.writeStream.foreachBatch(lambda df, epoch: _write_epoch(shrink(df), epoch, log)),
          f"{work_dir.rstrip('/')}/_checkpoint")
     return log
 
@@ -77,7 +83,8 @@ def stream_kpi_totals(spark: SparkSession, source_dir: str, work_dir: str,
     A correction replaces its earlier version, and repeated deliveries count
     once, because the figures are taken over the latest version per line.
     """
-    log = log_batches(read_stream(spark, source_dir, INVOICE_LINES, files_per_batch), work_dir)
+    log = log_batches(read_stream(spark, source_dir, INVOICE_LINES, files_per_batch), work_dir,
+                      reduce=current_lines)
     return rev.kpi_summary(current_lines(read_log(spark, log, INVOICE_LINES)))
 
 
@@ -88,7 +95,8 @@ def stream_churn_candidates(spark: SparkSession, source_dir: str, work_dir: str,
 
     Unknown customers are kept with a null name; there is no row limit.
     """
-    log = log_batches(read_stream(spark, source_dir, INVOICE_LINES, files_per_batch), work_dir)
+    log = log_batches(read_stream(spark, source_dir, INVOICE_LINES, files_per_batch), work_dir,
+                      reduce=current_lines)
     return cust.churn_candidates(current_lines(read_log(spark, log, INVOICE_LINES)), customers,
                                  min_orders, inactive_days, how="left")
 
