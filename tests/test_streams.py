@@ -74,3 +74,14 @@ def test_customer_upserts_any_order(spark, tmp_path):
     got = sorted(streams.stream_customer_upserts(spark, src, work, customers).collect())
     assert [tuple(r) for r in got] == [(1, "Ana B", "Japan", dt.date(2024, 1, 1)),
                                        (3, "Cy", None, dt.date(2025, 3, 1))]
+
+
+def test_kpis_pick_up_new_deliveries_after_a_restart(spark, tmp_path):
+    src, work = str(tmp_path / "src"), str(tmp_path / "work")
+    deliver(spark, src, [line(1, 1, 2, "20.00", 10, 0), line(2, 1, 1, "5.00", 10, 1, customer=8)])
+    first = streams.stream_kpi_totals(spark, src, work).first()
+    assert (first.total_revenue, first.total_orders) == (D("25.00"), 2)
+    # After the restart: a correction of invoice 1 and a new invoice.
+    deliver(spark, src, [line(1, 1, 1, "10.00", 10, 30), line(3, 1, 4, "40.00", 11, 31, customer=9)])
+    second = streams.stream_kpi_totals(spark, src, work).first()
+    assert (second.total_revenue, second.total_customers, second.total_orders) == (D("55.00"), 3, 3)
