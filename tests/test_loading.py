@@ -161,3 +161,19 @@ def test_generic_key_and_reference_checks(spark):
         [(20001, 99, 4, 1, None, None, None)], tx.schema))
     assert [r.customer_id for r in quality.orphans(bad, customers, "customer_id").collect()] == [99]
     assert quality.orphans(bad, products, "product_id").count() == 0
+
+
+def test_ingest_quarantine_matches_rejection_report(spark, tmp_path):
+    from salesmetrics.operators import quality
+    path = data_dir("odd")
+    raw, customers, products, lines = [spark.read.parquet(f"{path}/{t}.parquet") for t in
+                                       ("raw_invoice_rows", "customers", "products", "invoice_lines")]
+    state = str(tmp_path / "ingest")
+    loading.ingest_upload_files(spark, raw, customers, products, lines, state, files_per_commit=5)
+    fact, quarantine = loading.read_ingested(spark, state)
+    want = quality.quarantine_upload_rows(customers, products, lines, raw)
+    cols = ["source_file", "line_number", "reason"]
+    assert sorted(quarantine.select(*cols).collect()) == sorted(want.select(*cols).collect())
+    parsed = quality.parse_upload_rows(raw).join(want.select("source_file", "line_number"),
+                                                 ["source_file", "line_number"], "left_anti")
+    assert fact.count() == parsed.count()
