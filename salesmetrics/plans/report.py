@@ -183,8 +183,9 @@ def chart_data(lines: DataFrame, products: DataFrame, customers: DataFrame,
     def by_label(chart: str, df: DataFrame, label: str, value: str) -> DataFrame:
         # Revenue descending, then label ascending with the null label last;
         # labels are unique within these reports, so the order is total.
-        keyed = df.withColumn("_neg", -F.col(value)).withColumn("_null", F.col(label).isNull().cast("int"))
-        return ranked(chart, keyed, [("_neg", True), ("_null", True), (label, True)], label, value)
+        keyed = (df.withColumn("_neg", -F.col(value)).withColumn("_null", F.col(label).isNull().cast("int"))
+                 .withColumn("_label", F.coalesce(F.col(label), F.lit(""))))
+        return ranked(chart, keyed, [("_neg", True), ("_null", True), ("_label", True)], label, value)
 
     cats = by_label("revenue_by_category", rev.revenue_by_category(lines, products), "category", "total_revenue")
     countries = by_label("revenue_by_country", rev.revenue_by_country(lines, customers), "country",
