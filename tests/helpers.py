@@ -1,4 +1,4 @@
-"""Comparison of Spark results with DuckDB results of the reference SQL."""
+"""Comparison of Spark results with DuckDB results of the plain-SQL statements."""
 
 from __future__ import annotations
 
