@@ -11,7 +11,7 @@ counts are summed over the corpus, at most ``SYMBOLS ** 3`` per language.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -103,6 +103,31 @@ def fit(docs: DataFrame) -> tuple[list[str], np.ndarray]:
     return langs, profiles / np.linalg.norm(profiles, axis=1, keepdims=True)
 
 
+def classifier(model: tuple[list[str], np.ndarray]) -> Callable[[Column], Column]:
+    """A column function from texts to (lang_pred, score), as ``predict`` describes them."""
+    langs, profiles = model
+
+    @F.arrow_udf("lang_pred string, score double")
+    def classify(texts: pa.Array) -> pa.Array:
+        vectors, found, scores = _run_vectors(), [], []
+        for runs in _runs(texts):
+            if not len(runs) or not langs:
+                found.append(UNKNOWN)
+                scores.append(0.0)
+                continue
+            counts = np.bincount(runs, minlength=RUNS)
+            seen = np.flatnonzero(counts)
+            bundle = counts[seen].astype(np.float32) @ vectors[seen].astype(np.float32)
+            cosines = profiles @ bundle / max(float(np.linalg.norm(bundle)), 1e-12)
+            best = int(np.argmax(cosines))
+            found.append(langs[best])
+            scores.append(float(min(max(cosines[best], 0), 1)))
+        return pa.StructArray.from_arrays([pa.array(found, pa.string()), pa.array(scores, pa.float64())],
+                                          ["lang_pred", "score"])
+
+    return classify
+
+
 def predict(docs: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame:
     """(doc_id, lang_pred, score) for every row of ``docs`` (doc_id, text), from the whole text.
 
@@ -111,34 +136,15 @@ def predict(docs: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame:
     letter gets ``und`` and 0, as does every text if the model knows no
     language.  Rows may repeat, doc_id may be null.
     """
-    langs, profiles = model
+    found = docs.select("doc_id", classifier(model)(F.col("text")).alias("found"))
+    return found.select("doc_id", "found.lang_pred", "found.score")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vectors = _run_vectors()
-        for batch in batches:
-            found, scores = [], []
-            for runs in _runs(batch.column(1)):
-                if not len(runs) or not langs:
-                    found.append(UNKNOWN)
-                    scores.append(0.0)
-                    continue
-                counts = np.bincount(runs, minlength=RUNS)
-                seen = np.flatnonzero(counts)
-                bundle = counts[seen].astype(np.float32) @ vectors[seen].astype(np.float32)
-                cosines = profiles @ bundle / max(float(np.linalg.norm(bundle)), 1e-12)
-                best = int(np.argmax(cosines))
-                found.append(langs[best])
-                scores.append(float(min(max(cosines[best], 0), 1)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.string()), pa.array(scores, pa.float64())],
-                                             ["doc_id", "lang_pred", "score"])
-
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, lang_pred string, score double")
-
-
-def identified(docs: DataFrame, model: tuple[list[str], np.ndarray], min_score: float) -> DataFrame:
-    """The rows of ``docs`` whose text resembles a known language by at least ``min_score``.
-
-    Rows are told apart by doc_id; those without one are left out.
+
+def identified(docs: DataFrame, model: tuple[list[str], np.ndarray], min_score: float = 0.0) -> DataFrame:
+    """The rows of ``docs`` in a language that the model knows, with a score of at least ``min_score``.
+
+    Very short texts score low in any language, so a high ``min_score``
+    rejects them too.
     """
-    known = predict(docs, model).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score))
-    return docs.join(known.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    found = classifier(model)(F.col("text"))
+    return docs.where((found["lang_pred"] != UNKNOWN) & (found["score"] >= min_score))

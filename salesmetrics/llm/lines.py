@@ -8,12 +8,11 @@ row per task; texts are shuffled once, to meet the list of their lines to drop.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmetrics.llm.text import WHITE_SPACE
@@ -60,37 +59,53 @@ def repeated_lines(held: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataF
     return counted.where(many).select("line_hash", "first_doc")
 
 
+def _keeper(min_chars: int) -> Callable[[Column, Column], Column]:
+    """A column function from a text and the hashes of its unwanted lines to what is left of it."""
+
+    @F.arrow_udf("text string, n_lines long, n_dropped long")
+    def keep(texts: pa.Array, unwanted: pa.Array) -> pa.Array:
+        left, lines, dropped = [], [], []
+        for text, gone in zip(texts.cast(pa.binary()).to_pylist(), unwanted.to_pylist()):
+            parts, gone = (text or b"").split(b"\n"), set(gone or ())
+            kept = [x for x in parts if _line_hash(x, min_chars) not in gone] if gone else parts
+            left.append(b"\n".join(kept))
+            lines.append(len(parts))
+            dropped.append(len(parts) - len(kept))
+        return pa.StructArray.from_arrays([pa.array(left, pa.binary()).cast(pa.string()), pa.array(lines, pa.int64()),
+                                           pa.array(dropped, pa.int64())], ["text", "n_lines", "n_dropped"])
+
+    return keep
+
+
+def split_kept(docs: DataFrame, min_chars: int = MIN_CHARS, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
+    """Every row of ``docs`` as column row, and what ``drop_repeated_lines`` leaves of its text as column kept."""
+    held = line_hashes(docs, min_chars)
+    unwanted = (held.join(repeated_lines(held, max_documents), "line_hash").where("doc_id <> first_doc")
+                .groupBy("doc_id").agg(F.collect_set("line_hash").alias("unwanted")))
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    return (rows.join(unwanted, rows["row.doc_id"] == unwanted["doc_id"], "left")
+            .select("row", _keeper(min_chars)(F.col("row.text"), F.col("unwanted")).alias("kept")))
+
+
 def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS,
                         max_documents: int = MAX_DOCUMENTS) -> DataFrame:
-    """``docs`` with repeated lines removed from every document but the first that holds them.
+    """Texts of ``docs`` with repeated lines removed from every document but the first that holds them.
 
     Texts are split at line feeds.  A line whose key has at least
     ``min_chars`` code points and occurs in more than ``max_documents``
     documents stays only in the smallest doc_id holding it, there as often as
-    it occurs.  The other lines keep their order and spelling.  Returns the
-    columns doc_id and text, plus n_lines (before dropping) and n_dropped.
+    it occurs.  The other lines keep their order and spelling.  Columns:
+    doc_id, text, n_lines (before dropping) and n_dropped.
 
     A null or empty text is one empty line and comes back empty.  Rows that
     repeat a doc_id count as one document; rows without doc_id keep all lines
     and don't count.  An empty table gives no rows.
     """
-    held = line_hashes(docs, min_chars)
-    unwanted = (held.join(repeated_lines(held, max_documents), "line_hash").where("doc_id <> first_doc")
-                .groupBy("doc_id").agg(F.collect_set("line_hash").alias("unwanted")))
+    return split_kept(docs, min_chars, max_documents).select("row.doc_id", "kept.*")
 
-    def hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, lines, dropped = [], [], []
-            for text, gone in zip(batch.column(1).cast(pa.binary()).to_pylist(), batch.column(2).to_pylist()):
-                parts, gone = (text or b"").split(b"\n"), set(gone or ())
-                kept = [x for x in parts if _line_hash(x, min_chars) not in gone] if gone else parts
-                texts.append(b"\n".join(kept))
-                lines.append(len(parts))
-                dropped.append(len(parts) - len(kept))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pc.cast(pa.array(texts, pa.binary()), pa.string()),
-                 pa.array(lines, pa.int64()), pa.array(dropped, pa.int64())],
-                ["doc_id", "text", "n_lines", "n_dropped"])
-
-    return (docs.select("doc_id", "text").join(unwanted, "doc_id", "left")
-            .mapInArrow(hold, "doc_id long, text string, n_lines long, n_dropped long"))
+
+def without_repeated_lines(docs: DataFrame, **options) -> DataFrame:
+    """``docs`` with all its columns after ``drop_repeated_lines``; n_chars, if there is one, is counted anew."""
+    text = F.col("kept.text")
+    changed = {"text": text, "n_chars": F.length(text).cast("long")}
+    return split_kept(docs, **options).select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])

@@ -109,14 +109,15 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     Needs doc_id to tell documents apart; of rows that repeat one, all are
     repeated alike.  Documents without words, or without doc_id, are left out.
     """
-    taken = (mix(docs, **options).where("taken > 0").groupBy(F.col("doc_id").alias("_id"))
-             .agg(F.max("taken").alias("_taken"), F.max("size").alias("_size")))
-    copies = F.ceil(F.col("_taken") / F.col("_size")).cast("int")
-    rest = F.col("_taken") - (F.col("_copy") - 1) * F.col("_size")
-    lead = F.array_join(F.slice(F.split(F.ltrim("text"), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])"),
-                                F.lit(1), F.greatest(rest, F.lit(1)).cast("int")), "")
-    text = F.when(rest < F.col("_size"), lead).otherwise(F.col("text"))
-    repeated = docs.join(taken, docs["doc_id"] == taken["_id"]).withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), copies)))
-    changed = {"text": text} | ({"n_chars": F.length(text).cast("long")} if "n_chars" in docs.columns else {})
-    return repeated.select(*[changed.get(c, F.col(c)).alias(c) for c in docs.columns])
+    taken = (mix(docs, **options).where("taken > 0").groupBy("doc_id")
+             .agg(F.max("taken").alias("taken"), F.max("size").alias("size")))
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    copies = (rows.join(taken, rows["row.doc_id"] == taken["doc_id"])
+              .withColumn("copy", F.explode(F.expr("sequence(1L, ceil(taken / size))"))))
+    # What is left for this copy; words are cut out with the white space that follows them.
+    rest = F.col("taken") - (F.col("copy") - 1) * F.col("size")
+    parts = F.split(F.ltrim("row.text"), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
+    lead = F.array_join(F.slice(parts, F.lit(1), F.greatest(rest, F.lit(1)).cast("int")), "")
+    text = F.when(rest < F.col("size"), lead).otherwise(F.col("row.text"))
+    changed = {"text": text, "n_chars": F.length(text).cast("long")}
+    return copies.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])

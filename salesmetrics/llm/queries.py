@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmetrics.llm import language, lines, mixing, near_vectors, neighbours, packing, quality, warc
+from salesmetrics.llm import jaccard, language, lines, mixing, near_vectors, neighbours, packing, passages, quality, warc
 from salesmetrics.session import materialize, new_output_dir
 from salesmetrics.sources.tables import read_table
 
@@ -86,3 +86,13 @@ def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 20) -> DataFram
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and groups of embeddings with a cosine of 0.9 or more."""
     return near_vectors.near_duplicates(read_table(spark, data_dir, "embeddings"), 0.9)
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word shingles or more."""
+    return jaccard.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that several documents hold."""
+    return passages.repeated_passages(read_table(spark, data_dir, "documents"))
