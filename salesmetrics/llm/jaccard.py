@@ -44,6 +44,8 @@ COMMON = Fraction(3, 20)
 # Shingles of a region joined in one task, and pivots that a larger region uses at a time.
 REGION_SHINGLES, REGION_PIVOTS = 1 << 22, 32
 
+# Stands for documents that already know that a hash is shared.
+_NOBODY = np.iinfo(np.int64).min
 _BLOCK = pa.schema([("range", pa.int64()), ("hashes", pa.binary()), ("ids", pa.binary()), ("counts", pa.binary())])
 
 
@@ -115,26 +117,40 @@ def candidates(docs: DataFrame, similarity: Fraction = SIMILARITY, n: int = SHIN
             rest = (hashes * np.uint64(ranges)) >> np.uint64(32)
             edges = np.flatnonzero(np.diff(part)) + 1
             if len(hashes):
-                blocks = np.split(rest.astype(np.uint32), edges), np.split(np.where(rows < 0, -1, ids[rows]), edges)
+                blocks = np.split(rest.astype(np.uint32), edges), np.split(np.where(rows < 0, _NOBODY, ids[rows]), edges)
                 yield pa.RecordBatch.from_arrays([pa.array(part[np.append(0, edges)].astype(np.int64)), *map(_packed, blocks),
                                                   pa.nulls(len(edges) + 1, pa.binary())], schema=_BLOCK)
 
+    def deal(ids: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """Counts in one block per part of the ids."""
+        part = ids % ranges
+        order = np.argsort(part, kind="stable")
+        edges = np.flatnonzero(np.diff(part[order])) + 1
+        blocks = [np.split(x[order], edges) for x in (ids, counts)] if len(ids) else [[], []]
+        return pa.table([pa.array(part[order][np.append(0, edges)] if len(ids) else part), *map(_packed, blocks)],
+                        ["part", "ids", "counts"])
+
     def meet(table: pa.Table) -> pa.Table:
         ids = _unpacked(table["ids"], np.int64)
         if table["range"][0].as_py() < 0:
-            return pa.table({"doc_id": ids, "shared": _unpacked(table["counts"], np.int64)})
+            return deal(ids, _unpacked(table["counts"], np.int64))
         hashes = _unpacked(table["hashes"], np.uint32)
         order = np.argsort(hashes, kind="stable")
         again = np.diff(hashes[order]) == 0
         shared = np.zeros(len(hashes), bool)
         shared[order[1:][again]] = shared[order[:-1][again]] = True
-        found, counts = np.unique(ids[shared & (ids >= 0)], return_counts=True)
-        return pa.table({"doc_id": found, "shared": counts.astype(np.int64)})
+        return deal(*np.unique(ids[shared & (ids != _NOBODY)], return_counts=True))
+
+    def add(table: pa.Table) -> pa.Table:
+        ids, at = np.unique(_unpacked(table["ids"], np.int64), return_inverse=True)
+        shared = np.zeros(len(ids), np.int64)
+        np.add.at(shared, at, _unpacked(table["counts"], np.int64))
+        return pa.table({"doc_id": ids, "shared": shared})
 
     sent = docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(
         send, "range long, hashes binary, ids binary, counts binary")
-    met = sent.groupBy("range").applyInArrow(meet, "doc_id long, shared long")
-    return met.groupBy("doc_id").agg(F.sum("shared").alias("shared"))
+    return (sent.groupBy("range").applyInArrow(meet, "part long, ids binary, counts binary")
+            .groupBy("part").applyInArrow(add, "doc_id long, shared long"))
 
 
 def region_links(ids: np.ndarray, sets: list[np.ndarray], similarity: Fraction) -> list[tuple[int, int]]:
@@ -301,8 +317,9 @@ def near_duplicates(docs: DataFrame, similarity: Fraction = SIMILARITY, n: int =
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(list(map(len, sets)), pa.int64()), _packed(sets)],
                                              ["set_id", "n", "shingles"])
 
-    texts = docs.select(F.col("doc_id").alias("set_id"), "text").join(possible, "set_id", "left_semi")
-    sets = materialize(texts.mapInArrow(keep, "set_id long, n long, shingles binary").where("n > 0").dropDuplicates(["set_id"]))
+    texts = (docs.select(F.col("doc_id").alias("set_id"), "text").join(possible, "set_id", "left_semi")
+             .dropDuplicates(["set_id"]))
+    sets = materialize(texts.mapInArrow(keep, "set_id long, n long, shingles binary").where("n > 0"))
     groups = connected_components(similar_sets(sets, similarity, region_shingles))
     named = possible.join(groups, F.col("set_id") == F.col("node"), "left").select(
         *kinds, F.coalesce("component", "set_id").alias("component"))
