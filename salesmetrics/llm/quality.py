@@ -89,8 +89,27 @@ class Discriminant:
         return 1 / (1 + np.exp(np.clip(density[0] - density[1], -700, 700)))
 
 
+def measure(docs: DataFrame) -> DataFrame:
+    """(doc_id, measures) for every row of ``docs`` (doc_id, text): the statistics of the whole text, packed.
+
+    They take a few bytes where the text may take many, so labels are joined with them.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([x.tobytes() for x in statistics(batch.column(1))], pa.binary())],
+                ["doc_id", "measures"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, measures binary")
+
+
+def _unpacked(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist())).reshape(-1, len(STATISTICS))
+
+
 def fit(labelled: DataFrame) -> Discriminant:
-    """The discriminant learned from every row of ``labelled`` (text, quality 0 or 1).
+    """The discriminant learned from every row of ``labelled`` (measures, quality 0 or 1).
 
     Rows with another or no label teach nothing.  A class without rows takes
     the other's place and both get equal priors, so all scores are 0.5 when
@@ -102,13 +121,13 @@ def fit(labelled: DataFrame) -> Discriminant:
         sums = np.zeros((2, size + 1, size + 1))
         for batch in batches:
             label = np.array(batch.column(1).to_pylist(), np.int64)
-            rows = np.column_stack((np.ones(len(label)), statistics(batch.column(0))))
+            rows = np.column_stack((np.ones(len(label)), _unpacked(batch.column(0))))
             for k in (0, 1):
                 sums[k] += rows[label == k].T @ rows[label == k]
         places = np.arange(sums.size)
         yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(sums.ravel())], ["place", "value"])
 
-    totals = (labelled.where("quality in (0, 1)").select("text", F.col("quality").cast("int"))
+    totals = (labelled.where("quality in (0, 1)").select("measures", F.col("quality").cast("int"))
               .mapInArrow(run, "place long, value double").groupBy("place").agg(F.sum("value").alias("value")).toPandas())
     sums = np.zeros((2, size + 1, size + 1))
     sums.ravel()[totals["place"].to_numpy(int)] = totals["value"].to_numpy()
@@ -125,16 +144,15 @@ def fit(labelled: DataFrame) -> Discriminant:
     return Discriminant(np.log(counts / counts.sum()), means, np.array(factors))
 
 
-def score(docs: DataFrame, model: Discriminant) -> DataFrame:
-    """(doc_id, score) for every row of ``docs`` (doc_id, text): the probability that its quality is 1.
+def score(measured: DataFrame, model: Discriminant) -> DataFrame:
+    """(doc_id, score) for every row of ``measured``: the probability that its quality is 1.
 
-    Whole texts are read; null and empty ones have a score too.  Rows may
-    repeat, doc_id may be null.
+    Null and empty texts have a score too.  Rows may repeat, doc_id may be null.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(model.score(statistics(batch.column(1))))], ["doc_id", "score"])
+                [batch.column(0), pa.array(model.score(_unpacked(batch.column(1))))], ["doc_id", "score"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
+    return measured.select("doc_id", "measures").mapInArrow(run, "doc_id long, score double")

@@ -69,10 +69,10 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
     """The quality of every document, learned from the labelled documents that aren't held out."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    measured = materialize(quality.measure(read_table(spark, data_dir, "documents")))
     labels = read_table(spark, data_dir, "labels").where(~held_out(F.col("doc_id")))
-    model = quality.fit(docs.join(labels.select("doc_id", "quality"), "doc_id"))
-    return quality.score(docs, model).select(
+    model = quality.fit(measured.join(labels.select("doc_id", "quality"), "doc_id"))
+    return quality.score(measured, model).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= threshold).cast("int").alias("predicted"))
 

@@ -55,9 +55,12 @@ def test_quality_of_odd_texts_and_labels(spark):
     good = [(" ".join(rng.choices(["tree", "house", "river", "walks", "over"], k=40)) + ".", 1) for _ in range(30)]
     bad = [("BUY!! " * rng.randint(5, 50), 0) for _ in range(30)]
     rows = spark.createDataFrame(good + bad + [(None, 1), ("x", None), ("y", 7)], "text string, quality int")
-    scores = quality.score(documents(spark, ODD + [(60, good[0][0]), (61, bad[0][0])]), quality.fit(rows)).collect()
+    rows = quality.measure(rows.withColumn("doc_id", F.monotonically_increasing_id())).join(
+        rows.withColumn("doc_id", F.monotonically_increasing_id()), "doc_id").select("measures", "quality")
+    measured = quality.measure(documents(spark, ODD + [(60, good[0][0]), (61, bad[0][0])]))
+    scores = quality.score(measured, quality.fit(rows)).collect()
     assert len(scores) == len(ODD) + 2 and all(0 <= r.score <= 1 for r in scores)
     found = {r.doc_id: r.score for r in scores}
     assert found[60] > 0.9 > 0.1 > found[61]
     for labels in (rows.where("quality = 1"), rows.limit(0)):
-        assert {r.score for r in quality.score(documents(spark, ODD), quality.fit(labels)).collect()} == {0.5}
+        assert {r.score for r in quality.score(measured, quality.fit(labels)).collect()} == {0.5}
