@@ -43,12 +43,12 @@ def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pages written as WARC archives, normalised, and read back through the offset index."""
+    """Pages written as WARC archives, normalised with an offset index beside them, and read back."""
     folder = new_output_dir(spark, "archives")
     warc.write_archives(read_table(spark, data_dir, "pages"), f"{folder}/streams")
     warc.normalise(spark, f"{folder}/streams", f"{folder}/members")
     warc.index_archives(spark, f"{folder}/members").write.parquet(f"{folder}/index")
-    records = warc.read_records(spark, f"{folder}/members", spark.read.parquet(f"{folder}/index"))
+    records = warc.read_records(spark, f"{folder}/members")
     page = lambda urn: F.regexp_extract(urn, "<urn:page:(.*)>", 1).try_cast("long")
     return records.select(page(F.col("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                           page(F.col("refers_to")).alias("refers_to"))

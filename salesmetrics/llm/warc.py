@@ -57,7 +57,9 @@ def archive_records(pages: DataFrame, min_revisit_bytes: int = 0) -> DataFrame:
     first = digests.groupBy("digest").agg(F.min("page_id").alias("first_id"), F.max("page_id").alias("last_id"))
     revisits = (digests.join(first.where("first_id < last_id"), "digest").where("page_id > first_id")
                 .select(F.col("page_id").alias("_id"), "first_id").distinct())
-    linked = pages.select("page_id", "url", "html").join(revisits, F.col("page_id") == F.col("_id"), "left")
+    # Sorted on both sides whatever the size, so memory doesn't depend on the number of revisits.
+    linked = pages.select("page_id", "url", "html").join(
+        revisits.hint("merge"), F.col("page_id") == F.col("_id"), "left")
     revisit = F.col("first_id").isNotNull()
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
                     F.octet_length(payload).cast("string"), F.lit("\r\n\r\n"))
@@ -184,8 +186,11 @@ def index_archives(spark: SparkSession, folder: str) -> DataFrame:
         run, "file string, offset long, length long, record_id string, record_type string")
 
 
-def read_records(spark: SparkSession, folder: str, index: DataFrame) -> DataFrame:
-    """The records that ``index`` names, each inflated from its own place in the archives of ``folder``.
+def read_records(spark: SparkSession, folder: str, index: DataFrame | None = None) -> DataFrame:
+    """The records of the archives in ``folder``, or those alone that ``index`` names.
+
+    With an index, each record is inflated from its own place and the rest of
+    a file is passed over; without one, files are read from start to end.
 
     Columns: record_id, record_type, target_uri, payload_digest (bare),
     refers_to (a record id, null but for revisits), payload_bytes and payload
@@ -193,13 +198,15 @@ def read_records(spark: SparkSession, folder: str, index: DataFrame) -> DataFram
     they refer to).
     """
     names = ["record_id", "record_type", "target_uri", "payload_digest", "refers_to", "payload_bytes", "payload"]
+    types = [pa.string()] * 5 + [pa.int64(), pa.binary()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content, places in zip(batch.column(0), batch.column(1).to_pylist()):
                 content, rows = memoryview(content.as_buffer()), []
-                for place in places:
-                    member = zlib.decompress(content[place["offset"]:place["offset"] + place["length"]], wbits=_GZIP)
+                members = _records(content) if places is None else (
+                    zlib.decompress(content[x["offset"]:x["offset"] + x["length"]], wbits=_GZIP) for x in places)
+                for member in members:
                     headers, block, end = split_record(member)
                     http, _, body = member[block:end - 4].partition(b"\r\n\r\n")
                     said = next((int(x.split(b":")[1]) for x in http.split(b"\r\n")
@@ -209,14 +216,18 @@ def read_records(spark: SparkSession, folder: str, index: DataFrame) -> DataFram
                                  headers.get("warc-payload-digest", "").removeprefix("sha1:"),
                                  headers.get("warc-refers-to"), said if revisit else len(body),
                                  None if revisit else body))
-                    if len(rows) == 1000 or place is places[-1]:
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(x, t) for x, t in zip(map(list, zip(*rows)), [pa.string()] * 5 + [
-                                pa.int64(), pa.binary()])], names)
+                    if len(rows) == 1000:
+                        yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows), types)), names)
                         rows = []
+                if rows:
+                    yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows), types)), names)
 
+    schema = ("record_id string, record_type string, target_uri string, payload_digest string, "
+              "refers_to string, payload_bytes long, payload binary")
+    if index is None:
+        return (spark.read.format("binaryFile").load(folder)
+                .select("content", F.lit(None).cast("array<struct<offset: long, length: long>>")).mapInArrow(run, schema))
     places = index.groupBy("file").agg(F.sort_array(F.collect_list(F.struct("offset", "length"))).alias("places"))
     files = spark.read.format("binaryFile").load(folder).select("path", "content")
     return files.join(places, files["path"] == places["file"]).select("content", "places").mapInArrow(
-        run, "record_id string, record_type string, target_uri string, payload_digest string, "
-             "refers_to string, payload_bytes long, payload binary")
+        run, schema)
