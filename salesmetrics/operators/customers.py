@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmetrics.functions.columns import money_sum, month_label, pct_one_decimal
-from salesmetrics.operators.tiling import SINGLE_TASK_ROWS, add_tiles, global_rank
+from salesmetrics.operators.tiling import ROWS_PER_PARTITION, add_tiles, global_rank
 from salesmetrics.session import materialize
 
 SEGMENTS = ["Champion", "Loyal", "At Risk", "Churn Risk"]
@@ -50,27 +50,27 @@ def rfm_metrics(lines: DataFrame) -> DataFrame:
                     F.col("lifetime_value").alias("monetary")))
 
 
-def score_rfm(metrics: DataFrame, single_task_rows: int = SINGLE_TASK_ROWS,
+def score_rfm(metrics: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION,
               materialized: bool = False) -> DataFrame:
     """Equal-count quartile scores, 4 best: recency descending, frequency and monetary ascending.
 
     Ties go to the lower customer_id.  Exact NTILE semantics, computed
-    without a single-task sort above ``single_task_rows`` buyers.
+    with at most about ``rows_per_partition`` buyers sorted in one task.
     """
     return add_tiles(metrics, [
         ("r_score", [("recency_days", False), ("customer_id", True)]),
         ("f_score", [("frequency", True), ("customer_id", True)]),
         ("m_score", [("monetary", True), ("customer_id", True)]),
-    ], tiles=4, single_task_rows=single_task_rows, materialized=materialized)
+    ], tiles=4, rows_per_partition=rows_per_partition, materialized=materialized)
 
 
-def rfm_scores(lines: DataFrame, single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+def rfm_scores(lines: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
     """RFM metrics and quartile scores of every buyer.
 
     The metrics read the checkpointed per-customer aggregate, so tiling
     does not materialise them a second time.
     """
-    return score_rfm(rfm_metrics(lines), single_task_rows, materialized=True).select(
+    return score_rfm(rfm_metrics(lines), rows_per_partition, materialized=True).select(
         "customer_id", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score")
 
 
@@ -80,18 +80,18 @@ def segment_of(total) -> "F.Column":
             .when(total >= 5, "At Risk").otherwise("Churn Risk"))
 
 
-def rfm_segments(lines: DataFrame, single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+def rfm_segments(lines: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
     """RFM scores plus their sum and the segment label of every buyer."""
     total = F.col("r_score") + F.col("f_score") + F.col("m_score")
-    return (rfm_scores(lines, single_task_rows)
+    return (rfm_scores(lines, rows_per_partition)
             .withColumn("rfm_total", total.cast("int"))
             .withColumn("customer_segment", segment_of(F.col("rfm_total"))))
 
 
-def rfm_snapshot(lines: DataFrame, single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+def rfm_snapshot(lines: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
     """Every buyer's RFM scores and segment, dated by the snapshot (latest order date + 1)."""
     snapshot = lines.agg(F.date_add(F.max("order_date"), 1).alias("snapshot_date"))
-    return (rfm_segments(lines, single_task_rows).crossJoin(F.broadcast(snapshot))
+    return (rfm_segments(lines, rows_per_partition).crossJoin(F.broadcast(snapshot))
             .select("snapshot_date", "customer_id", "recency_days", "frequency", "monetary",
                     "r_score", "f_score", "m_score", "customer_segment"))
 
@@ -167,16 +167,16 @@ def rfm_segments_by_country(segments: DataFrame, customers: DataFrame) -> DataFr
 
 
 def segment_migration(lines: DataFrame, cutoff: dt.date | str = "2024-12-31",
-                      single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+                      rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
     """Buyers per (segment at the cutoff, segment at the end); 'New' for buyers after it.
 
     The segments at the cutoff are scored only on lines up to the cutoff,
     with their own snapshot and quartiles.
     """
     before = (rfm_segments(lines.where(F.col("order_date") <= F.lit(cutoff).cast("date")),
-                           single_task_rows)
+                           rows_per_partition)
               .select("customer_id", F.col("customer_segment").alias("from_segment")))
-    after = rfm_segments(lines, single_task_rows).select(
+    after = rfm_segments(lines, rows_per_partition).select(
         "customer_id", F.col("customer_segment").alias("to_segment"))
     return (after.join(before, "customer_id", "left")
             .groupBy(F.coalesce("from_segment", F.lit("New")).alias("from_segment"), "to_segment")
@@ -235,7 +235,7 @@ def purchase_intervals(lines: DataFrame) -> DataFrame:
 
 
 def customer_concentration(lines: DataFrame, top_pcts=(1, 5, 10, 20, 50),
-                           single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+                           rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
     """Share of buyer revenue earned by the top p percent of buyers.
 
     Buyers are ranked by revenue descending, ties to the lower customer_id;
@@ -244,7 +244,7 @@ def customer_concentration(lines: DataFrame, top_pcts=(1, 5, 10, 20, 50),
     per_buyer = (lines.where(F.col("customer_id").isNotNull())
                  .groupBy("customer_id").agg(money_sum("revenue").alias("revenue")))
     ranked, n = global_rank(per_buyer, [("revenue", False), ("customer_id", True)],
-                            single_task_rows=single_task_rows)
+                            rows_per_partition=rows_per_partition)
     counts = {p: -(-n * p // 100) for p in top_pcts}
     sums = [F.sum(F.when(F.col("rank") < counts[p], F.col("revenue"))).alias(f"s{p}") for p in top_pcts]
     totals = ranked.agg(F.sum("revenue").alias("total"), *sums)

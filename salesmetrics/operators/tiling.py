@@ -1,103 +1,53 @@
 """Exact global ranks, equal-count tiles and running sums without a single-task sort.
 
 Spark evaluates an unpartitioned window (``ntile(4).over(Window.orderBy(x))``)
-in one task.  That is the fastest plan for a few million rows, so it is used
-behind a row-count check; above the check the work is spread over range
-buckets:
-
-1. boundaries on the full sort key (which ends with a unique id, so a value
-   shared by many rows is still split) are read from a bounded sample and
-   fixed as literals; they only affect balance, never the answer;
-2. each row gets its bucket by a binary search over those literals, and the
-   rows per bucket are counted (one partial aggregation);
-3. the running offsets of the buckets (one row per bucket, a size fixed by
-   the plan) are broadcast, and the global rank is the offset plus the
-   row number within the bucket.
-
-Input is checkpointed first (to the shared checkpoint folder), so the count
-and every later pass read the same materialised rows instead of
-recomputing them.
+in one task.  Here rows are range-partitioned and sorted on the full sort
+key, which ends with a unique id, so a value that many rows share is still
+split.  The sorted partitions are checkpointed to the shared folder; their
+row counts or sums (one row per partition) give every partition's offset,
+and a row's rank is that offset plus its place in the partition.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from salesmetrics.session import materialize
 
-# Rows a single task sorts comfortably; larger inputs take the bucketed path.
-SINGLE_TASK_ROWS = 2_000_000
-# Target rows per bucket and the bucket limit of the bucketed path.
-ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 4096
-# Sampled rows per bucket used to place the boundaries.
-SAMPLE_PER_BUCKET = 64
+# Rows sorted in one task.
+ROWS_PER_PARTITION = 1_000_000
 
 Order = Sequence[tuple[str, bool]]
 
 
 def _sort_keys(order: Order) -> list[Column]:
-    """Ascending numeric sort keys: a descending column is negated."""
+    """Ascending sort keys: a descending column is negated."""
     return [F.col(c) if asc else -F.col(c) for c, asc in order]
 
 
-def _less_than(keys: list[Column], bound: tuple) -> Column:
-    """Lexicographic keys < bound."""
-    expr = None
-    for k, v in reversed(list(zip(keys, bound))):
-        lit = F.lit(v)
-        expr = (k < lit) if expr is None else ((k < lit) | ((k == lit) & expr))
-    return expr
-
-
-def _bucket_expr(keys: list[Column], bounds: list[tuple]) -> Column:
-    """Index of the bucket a row falls in, by binary search over sorted bounds."""
-
-    def node(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(_less_than(keys, bounds[mid]), node(lo, mid)).otherwise(node(mid + 1, hi))
-
-    return node(0, len(bounds))
-
-
-def _buckets(df: DataFrame, keys: list[Column], n: int, seed: int,
-             rows_per_bucket: int) -> tuple[DataFrame, int]:
-    n_buckets = max(1, min(MAX_BUCKETS, math.ceil(n / rows_per_bucket)))
-    fraction = min(1.0, n_buckets * SAMPLE_PER_BUCKET / max(n, 1))
-    names = [f"_k{i}" for i in range(len(keys))]
-    sample = sorted(tuple(r) for r in df.select([k.alias(a) for k, a in zip(keys, names)])
-                    .sample(False, fraction, seed).collect())
-    bounds = []
-    for i in range(1, n_buckets):
-        b = sample[(i * len(sample)) // n_buckets] if sample else None
-        if b is not None and (not bounds or b > bounds[-1]):
-            bounds.append(b)
-    return df.withColumn("_bucket", _bucket_expr(keys, bounds)), len(bounds) + 1
-
-
-def _bucket_offsets(spark, bucketed: DataFrame, value: Column | None) -> DataFrame:
-    """One row per bucket: the sum of ``value`` (or the row count) of all earlier buckets."""
-    agg = F.count(F.lit(1)) if value is None else F.sum(value)
-    per_bucket = sorted((r[0], r[1] or 0) for r in bucketed.groupBy("_bucket").agg(agg).collect())
-    offsets, running = [], 0
-    for b, v in per_bucket:
-        offsets.append((b, running))
-        running += v
-    schema = "_bucket int, _offset long" if value is None else None
-    if value is None:
-        return spark.createDataFrame(offsets, schema)
-    dtype = bucketed.select(value.alias("_v")).schema["_v"].dataType.simpleString()
-    return spark.createDataFrame([(b, o) for b, o in offsets], f"_bucket int, _offset {dtype}")
+def _sorted(df: DataFrame, order: Order, n: int, rows_per_partition: int) -> DataFrame:
+    """Rows in global order over stored partitions, numbered in ``_part``."""
+    keys = _sort_keys(order)
+    parts = max(1, -(-n // rows_per_partition))
+    return materialize(df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)).withColumn(
+        "_part", F.spark_partition_id())
+
+
+def _with_offsets(parts: DataFrame, amount: Column) -> DataFrame:
+    """Adds ``_offset``, the ``amount`` aggregated over all earlier partitions."""
+    per_part = parts.groupBy("_part").agg(amount.alias("_offset"))
+    offsets, total = [], 0
+    for part, own in sorted(per_part.collect()):
+        offsets.append((part, total))
+        total += own or 0
+    offsets = parts.sparkSession.createDataFrame(offsets, per_part.schema)
+    return parts.join(F.broadcast(offsets), "_part")
 
 
 def global_rank(df: DataFrame, order: Order, rank_col: str = "rank", n: int | None = None,
-                single_task_rows: int = SINGLE_TASK_ROWS, rows_per_bucket: int = ROWS_PER_BUCKET,
-                seed: int = 17) -> tuple[DataFrame, int]:
+                rows_per_partition: int = ROWS_PER_PARTITION) -> tuple[DataFrame, int]:
     """Adds the zero-based position of every row in ``order``; returns it with the row count.
 
     ``order`` lists (column, ascending) pairs and must end with a unique
@@ -107,17 +57,11 @@ def global_rank(df: DataFrame, order: Order, rank_col: str = "rank", n: int | No
         # The input is read again after counting: materialise it once.
         df = materialize(df)
         n = df.count()
-    keys = _sort_keys(order)
-    if n <= single_task_rows:
-        w = Window.orderBy(*keys)
-        return df.withColumn(rank_col, F.row_number().over(w) - 1), n
-    bucketed, _ = _buckets(df, keys, n, seed, rows_per_bucket)
-    offsets = _bucket_offsets(df.sparkSession, bucketed, None)
-    within = Window.partitionBy("_bucket").orderBy(*keys)
-    ranked = (bucketed.join(F.broadcast(offsets), "_bucket")
-              .withColumn(rank_col, F.col("_offset") + F.row_number().over(within) - 1)
-              .drop("_bucket", "_offset"))
-    return ranked, n
+    # The low 33 bits of the generated id count the rows of a partition.
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    parts = _sorted(df, order, n, rows_per_partition).withColumn("_place", place)
+    ranked = _with_offsets(parts, F.count(F.lit(1))).withColumn(rank_col, F.col("_offset") + F.col("_place"))
+    return ranked.drop("_part", "_place", "_offset"), n
 
 
 def tile_of_rank(rank: Column, n: int, tiles: int) -> Column:
@@ -133,46 +77,31 @@ def tile_of_rank(rank: Column, n: int, tiles: int) -> Column:
 
 
 def add_tiles(df: DataFrame, specs: Sequence[tuple[str, Order]], tiles: int = 4,
-              single_task_rows: int = SINGLE_TASK_ROWS,
-              rows_per_bucket: int = ROWS_PER_BUCKET, materialized: bool = False) -> DataFrame:
+              rows_per_partition: int = ROWS_PER_PARTITION, materialized: bool = False) -> DataFrame:
     """Adds one equal-count tile column per (name, order) spec.
 
-    The input is counted first and read again by every spec, so it is
-    materialised once, unless ``materialized`` says it already reads from a
-    checkpoint (or another stored table) cheaply.
+    The input is counted before it is sorted, so it is materialised first,
+    unless ``materialized`` says it already reads from a checkpoint (or
+    another stored table) cheaply.
     """
     if not materialized:
         df = materialize(df)
     n = df.count()
-    for i, (name, order) in enumerate(specs):
-        df, _ = global_rank(df, order, "_rank", n=n, single_task_rows=single_task_rows,
-                            rows_per_bucket=rows_per_bucket)
+    for name, order in specs:
+        df, _ = global_rank(df, order, "_rank", n=n, rows_per_partition=rows_per_partition)
         df = df.withColumn(name, tile_of_rank(F.col("_rank"), n, tiles)).drop("_rank")
-        if n > single_task_rows and i < len(specs) - 1:
-            # The next spec samples and counts its input several times; keep
-            # this spec's windows from being recomputed for each pass.
-            df = materialize(df)
     return df
 
 
 def prefix_sum(df: DataFrame, order: Order, value: str, out_col: str,
-               single_task_rows: int = SINGLE_TASK_ROWS, rows_per_bucket: int = ROWS_PER_BUCKET,
-               inclusive: bool = False, seed: int = 23) -> DataFrame:
+               rows_per_partition: int = ROWS_PER_PARTITION, inclusive: bool = False) -> DataFrame:
     """Adds the running sum of ``value`` over all earlier rows in ``order``.
 
-    With ``inclusive`` the row's own value is included.  Same size check and
-    bucketed path as ``global_rank``.
+    With ``inclusive`` the row's own value is included.
     """
     df = materialize(df)
-    n = df.count()
-    keys = _sort_keys(order)
-    end = Window.currentRow if inclusive else -1
-    if n <= single_task_rows:
-        w = Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, end)
-        return df.withColumn(out_col, F.coalesce(F.sum(value).over(w), F.lit(0)))
-    bucketed, _ = _buckets(df, keys, n, seed, rows_per_bucket)
-    offsets = _bucket_offsets(df.sparkSession, bucketed, F.col(value))
-    within = Window.partitionBy("_bucket").orderBy(*keys).rowsBetween(Window.unboundedPreceding, end)
-    return (bucketed.join(F.broadcast(offsets), "_bucket")
-            .withColumn(out_col, F.col("_offset") + F.coalesce(F.sum(value).over(within), F.lit(0)))
-            .drop("_bucket", "_offset"))
+    parts = _with_offsets(_sorted(df, order, df.count(), rows_per_partition), F.sum(value))
+    within = Window.partitionBy("_part").orderBy(*_sort_keys(order)).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow if inclusive else -1)
+    return parts.withColumn(out_col, F.col("_offset") + F.coalesce(F.sum(value).over(within), F.lit(0))).drop(
+        "_part", "_offset")

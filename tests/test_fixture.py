@@ -42,10 +42,10 @@ def test_monthly_category_country(tables):
         ("France", 2, D("266.75")), ("Germany", 2, D("205.75")), ("India", 2, D("40.00"))]
 
 
-@pytest.mark.parametrize("single_task_rows", [2_000_000, 0])
-def test_rfm_segments_both_tiling_paths(tables, single_task_rows):
+@pytest.mark.parametrize("rows_per_partition", [1_000_000, 3])
+def test_rfm_segments_however_they_are_partitioned(tables, rows_per_partition):
     _, _, lines = tables
-    seg = cust.rfm_segments(lines, single_task_rows=single_task_rows)
+    seg = cust.rfm_segments(lines, rows_per_partition=rows_per_partition)
     got = sorted(rows(seg, "customer_id", "recency_days", "frequency", "monetary", "r_score", "f_score",
                       "m_score", "rfm_total", "customer_segment"), key=lambda r: (-r[7], r[0]))
     assert got == [

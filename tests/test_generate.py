@@ -65,8 +65,7 @@ def test_weighted_sample_bucketed_path_agrees(spark):
     w = spark.createDataFrame([(i, 1000 + (i * 37) % 5000) for i in range(1, 501)], "customer_id long, weight long")
     from salesmetrics.operators import tiling
     one = tiling.prefix_sum(w, [("customer_id", True)], "weight", "lo").collect()
-    many = tiling.prefix_sum(w, [("customer_id", True)], "weight", "lo", single_task_rows=0,
-                             rows_per_bucket=37).collect()
+    many = tiling.prefix_sum(w, [("customer_id", True)], "weight", "lo", rows_per_partition=37).collect()
     assert sorted(one) == sorted(many)
 
 

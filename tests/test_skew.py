@@ -69,7 +69,7 @@ def test_history_of_a_busy_customer(spark):
                                             "country string, changed_at timestamp")
     customers = spark.createDataFrame([(7, "first", "Italy", dt.date(2024, 1, 1))],
                                       "customer_id long, customer_name string, country string, signup_date date")
-    hist = changes.customer_history(customers, updates, single_task_rows=0)
+    hist = changes.customer_history(customers, updates, rows_per_partition=200)
     busy = sorted((r.version, r.customer_name, r.valid_to) for r in hist.where("customer_id = 7").collect())
     assert busy[0] == (1, "first", T0 + dt.timedelta(minutes=1))
     assert [b[0] for b in busy] == list(range(1, 601)) and busy[-1][2] is None

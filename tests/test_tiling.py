@@ -10,20 +10,20 @@ def test_bucketed_tiles_equal_builtin_ntile(spark):
     # Made-up metrics with heavy ties: value = id mod 7.
     df = spark.range(1, 2001).select(F.col("id").alias("customer_id"), (F.col("id") % 7).alias("v"))
     builtin = df.withColumn("t", F.ntile(4).over(Window.orderBy(F.desc("v"), "customer_id")))
-    ours = add_tiles(df, [("t", [("v", False), ("customer_id", True)])], single_task_rows=0)
+    ours = add_tiles(df, [("t", [("v", False), ("customer_id", True)])], rows_per_partition=200)
     assert sorted(builtin.collect()) == sorted(ours.select("customer_id", "v", "t").collect())
 
 
 def test_tile_sizes_differ_by_at_most_one(spark):
     for n in (1, 2, 3, 5, 9, 40):
         df = spark.range(n).select(F.col("id").alias("k"), F.lit(1).alias("v"))
-        tiles = add_tiles(df, [("t", [("v", True), ("k", True)])], single_task_rows=0, rows_per_bucket=3)
+        tiles = add_tiles(df, [("t", [("v", True), ("k", True)])], rows_per_partition=3)
         sizes = [r[1] for r in tiles.groupBy("t").count().orderBy("t").collect()]
         assert max(sizes) - min(sizes) <= 1 and sizes == sorted(sizes, reverse=True)
 
 
 def test_global_rank_is_a_permutation(spark):
     df = spark.range(0, 777).select(F.col("id").alias("k"), (F.col("id") * 37 % 11).alias("v"))
-    ranked, n = global_rank(df, [("v", True), ("k", True)], single_task_rows=0, rows_per_bucket=50)
+    ranked, n = global_rank(df, [("v", True), ("k", True)], rows_per_partition=50)
     got = sorted((r["v"], r["k"], r["rank"]) for r in ranked.collect())
     assert n == 777 and [g[2] for g in got] == list(range(777))
