@@ -10,7 +10,7 @@ Nearly every report starts from ``current_lines``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmetrics.schema import LINE_KEY
@@ -21,24 +21,15 @@ VERSION_KEY = LINE_KEY + ["ingested_at"]
 def current_lines(lines: DataFrame) -> DataFrame:
     """One row per (invoice_id, line_no): the version with the latest ingested_at.
 
-    Two steps, each robust to a hot group:
-
-    1. exact copies are dropped first, by a hash aggregation whose partial
-       (map-side) step collapses the copies inside every scan task, so even
-       a row delivered millions of times reaches the shuffle a few times;
-    2. a window maximum of ``ingested_at`` per line key keeps the latest
-       version; a key has only a handful of distinct versions.
-
-    Neither step sorts the scan output (a ``row_number() = 1`` filter would
-    make Spark sort every scan partition to pre-limit keys that hardly ever
-    repeat).  Columns the caller does not select are pruned through both
-    steps down to the Parquet scan.
+    One grouping by line key, so the fact table is shuffled once.  Its partial
+    step reduces the versions and copies that a scan task sees to one row per
+    key, so even a row delivered millions of times reaches the shuffle a few
+    times.  Columns the caller does not select are pruned down to the scan.
     """
-    per_key = Window.partitionBy(*LINE_KEY)
-    return (lines.dropDuplicates(VERSION_KEY)
-            .withColumn("_latest", F.max("ingested_at").over(per_key))
-            .where(F.col("ingested_at") == F.col("_latest"))
-            .drop("_latest"))
+    rest = [c for c in lines.columns if c not in VERSION_KEY]
+    latest = lines.groupBy(*LINE_KEY).agg(F.max("ingested_at").alias("ingested_at"),
+                                          *[F.max_by(c, "ingested_at").alias(c) for c in rest])
+    return latest.select(*lines.columns)
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:

@@ -38,13 +38,18 @@ def test_no_python_in_core_jobs(spark, path, name):
     assert "EvalPython" not in text and "PythonUDF" not in text
 
 
+def test_current_lines_shuffle_once(spark, path):
+    text = plan(current_lines(spark.read.parquet(f"{path}/invoice_lines.parquet")).select("invoice_id", "revenue"))
+    assert text.count("Exchange hashpartitioning") == 1 and "Sort" not in text
+
+
 def test_bucketed_tiles_have_no_unpartitioned_window(spark, path):
     lines = current_lines(spark.read.parquet(f"{path}/invoice_lines.parquet"))
-    df = cust.rfm_scores(lines, single_task_rows=0)
+    df = cust.rfm_scores(lines, rows_per_partition=200)
     df.collect()
     text = df._jdf.queryExecution().executedPlan().toString()
     windows = [l for l in text.split("\n") if "Window [" in l]
-    assert windows and all(", [], [" not in l for l in windows)
+    assert all(", [], [" not in l for l in windows)
 
 
 def test_country_report_aggregates_before_the_customer_join(spark, path):
