@@ -17,9 +17,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_PATTERN = r"^-?[0-9]+$"
-MONEY_PATTERN = r"^-?[0-9]{1,8}(\.[0-9]{1,2})?$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+INTEGER_PATTERN = r"\A-?[0-9]+\z"
+MONEY_PATTERN = r"\A-?[0-9]{1,8}(\.[0-9]{1,2})?\z"
+DATE_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Type each uploaded value column parses to.
 RAW_TYPES = {
@@ -36,7 +36,7 @@ RAW_TYPES = {
 def trimmed(c: str | Column) -> Column:
     """The field without leading or trailing spaces and tabs."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(c, r"^[ \t]+|[ \t]+$", "")
+    return F.regexp_replace(c, r"\A[ \t]+|[ \t]+\z", "")
 
 
 def is_missing(c: str | Column) -> Column:

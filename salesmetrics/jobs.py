@@ -466,7 +466,7 @@ def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_line_corrections(spark: SparkSession, data_dir: str, table_dir: str | None = None,
-                           batches_per_commit: int = 2000) -> DataFrame:
+                           batches_per_commit: int | None = None) -> DataFrame:
     """Upsert the delivered line batches, in delivery order, into a line table; return the table."""
     return changes.apply_line_batches(spark, _table(spark, data_dir, "invoice_lines"),
                                       table_dir or new_output_dir(spark, "line-table"), batches_per_commit)

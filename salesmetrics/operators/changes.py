@@ -4,23 +4,23 @@ A customer's events are ordered by (changed_at, change_id), whatever order
 they arrive in, and repeated deliveries (same change_id) count once, so
 every merge here is deterministic and idempotent.
 
-Fact-line corrections are kept as a log of committed batch groups: each
-commit appends its rows as one partition of the log, and the table is
-read as the latest version of every (invoice_id, line_no) across committed
-partitions (merge on read).  Commits only write new rows, so a commit's
-cost does not grow with the table, and a rerun of a commit overwrites its
-own partition only.
+Fact-line corrections are kept as a log of commits: each writes the rows of
+batches not applied before and records their ids, and the table is read as
+the latest version of every (invoice_id, line_no) across recorded commits
+(merge on read).  A commit's cost does not grow with the table.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmetrics.functions.columns import utc_date
 from salesmetrics.operators.lines import current_lines
-from salesmetrics.operators.tiling import SINGLE_TASK_ROWS, global_rank, prefix_sum
-from salesmetrics.session import materialize
+from salesmetrics.operators.tiling import ROWS_PER_PARTITION, global_rank, prefix_sum
+from salesmetrics.session import materialize, path_exists
 
 UPSERT_OPS = ("insert", "update")
 KNOWN_OPS = ("insert", "update", "delete")
@@ -73,7 +73,7 @@ def apply_customer_updates(customers: DataFrame, updates: DataFrame) -> DataFram
 
 
 def customer_history(customers: DataFrame, updates: DataFrame,
-                     single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+                     rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
     """Every version of each customer's name and country with its validity interval.
 
     Version 1 of a stored customer is its stored row (valid_from null);
@@ -81,7 +81,7 @@ def customer_history(customers: DataFrame, updates: DataFrame,
     ends the version open before it.  The open version is current.
 
     The timeline of all customers is put in one total order (customer,
-    stored row first, changed_at, change_id) by the size-checked global
+    stored row first, changed_at, change_id) by the global
     ranking, so a customer with a large share of all events is spread over
     many tasks instead of one window partition.  The event that ends a
     version is the row ranked next (an equi-join on rank), and version
@@ -98,14 +98,14 @@ def customer_history(customers: DataFrame, updates: DataFrame,
         F.coalesce(F.unix_micros("changed_at"), F.lit(-(2 ** 62))).alias("_k_at"),
         F.coalesce(F.col("change_id"), F.lit(-1)).alias("_k_id"))
     order = [("customer_id", True), ("_k_base", True), ("_k_at", True), ("_k_id", True)]
-    ranked, _ = global_rank(timeline, order, "_r", single_task_rows=single_task_rows)
+    ranked, _ = global_rank(timeline, order, "_r", rows_per_partition=rows_per_partition)
     ranked = materialize(ranked.drop("_k_base", "_k_at", "_k_id"))
     following = ranked.select((F.col("_r") - 1).alias("_r"), F.col("customer_id").alias("_next_customer"),
                               F.col("changed_at").alias("_next_at"))
     ended = (ranked.join(following, "_r", "left")
              .withColumn("valid_to", F.when(F.col("_next_customer") == F.col("customer_id"), F.col("_next_at")))
              .withColumn("_s", F.col("starts").cast("long")))
-    counted = prefix_sum(ended, [("_r", True)], "_s", "_cum", single_task_rows=single_task_rows, inclusive=True)
+    counted = prefix_sum(ended, [("_r", True)], "_s", "_cum", rows_per_partition=rows_per_partition, inclusive=True)
     offsets = counted.groupBy("customer_id").agg(F.min(F.col("_cum") - F.col("_s")).alias("_before"))
     return (counted.where("starts").join(offsets, "customer_id")
             .select("customer_id", (F.col("_cum") - F.col("_before")).cast("int").alias("version"),
@@ -115,89 +115,83 @@ def customer_history(customers: DataFrame, updates: DataFrame,
 
 # Fact-line corrections ----------------------------------------------------------------
 
-def batch_commit_groups(lines: DataFrame, batches_per_commit: int) -> DataFrame:
-    """(batch_id, commit) with batches ordered by their earliest ingested_at, then batch_id.
-
-    The batch list holds one row per delivery file; it is ranked with the
-    size-checked global ranking, so a long list is not sorted in one task.
-    """
-    first = lines.groupBy("batch_id").agg(F.min("ingested_at").alias("_first"))
-    ranked, _ = global_rank(first, [("_first", True), ("batch_id", True)], "_pos")
-    return ranked.select("batch_id", F.floor(F.col("_pos") / batches_per_commit).cast("long").alias("commit"))
-
-
-def _committed(spark: SparkSession, table_dir: str) -> DataFrame:
-    try:
-        return spark.read.parquet(f"{table_dir}/_commits").select("commit").distinct()
-    except Exception:
-        return spark.createDataFrame([], "commit long")
+def _applied(spark: SparkSession, table_dir: str) -> DataFrame:
+    """(commit, batch_id) of every batch whose rows are completely written."""
+    schema = "commit string, batch_id string"
+    if not path_exists(spark, f"{table_dir}/_applied"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{table_dir}/_applied")
 
 
 def apply_line_batches(spark: SparkSession, lines: DataFrame, table_dir: str,
-                       batches_per_commit: int = 2000, max_commits: int | None = None,
+                       batches_per_commit: int | None = None, max_commits: int | None = None,
                        compact_every: int | None = 16) -> DataFrame:
     """Upsert delivered batches into the line table at ``table_dir``, resuming after a stop.
 
-    Batches are applied in order of their earliest ingested_at, in commits
-    of ``batches_per_commit`` batches; a commit writes its rows as one log
-    partition and then records itself in ``_commits``.  A restart skips
-    recorded commits and rewrites an unrecorded one in full, and applying
-    the same batch again leaves the table unchanged because a line's
-    latest version wins.  Every ``compact_every`` commits the current
-    state is written as a new base, so reads stop scanning older log
-    partitions.  ``max_commits`` stops early, as a crash would.
+    Batches not applied yet are written in one pass, or in commits of
+    ``batches_per_commit`` batches in order of their earliest ingested_at.  A
+    commit writes its rows to a folder of its own and then records the ids of
+    its batches; a restart goes on with whatever batch isn't recorded, and
+    rows of an unrecorded commit are never read.  Applying a batch again
+    leaves the table unchanged because a line's latest version wins.  Every
+    ``compact_every`` commits the current state is written as a new base, so
+    reads stop scanning older commits.  ``max_commits`` stops early, as a
+    crash would.
     """
     base = table_dir.rstrip("/")
-    groups = materialize(batch_commit_groups(lines, batches_per_commit))
-    pending = groups.select("commit").distinct().join(_committed(spark, base), "commit", "left_anti")
-    commits = sorted(r[0] for r in pending.collect())
-    if max_commits is not None:
-        commits = commits[:max_commits]
-    for done, commit in enumerate(commits, start=1):
-        rows = lines.join(groups.where(F.col("commit") == commit), "batch_id", "left_semi")
-        (rows.withColumn("commit", F.lit(commit)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("commit").parquet(f"{base}/log"))
-        spark.createDataFrame([(commit,)], "commit long").write.mode("append").parquet(f"{base}/_commits")
+    applied = _applied(spark, base)
+    pending = (lines.groupBy("batch_id").agg(F.min("ingested_at").alias("_first"))
+               .join(applied, "batch_id", "left_anti"))
+    ranked, count = global_rank(pending, [("_first", True), ("batch_id", True)], "_pos")
+    ranked = materialize(ranked)
+    size = batches_per_commit or max(count, 1)
+    done = applied.agg(F.count_distinct("commit")).first()[0]
+    for turn in range(min(-(-count // size), max_commits if max_commits is not None else count)):
+        own = ranked.where(F.floor(F.col("_pos") / size) == turn).select("batch_id")
+        done += 1
+        commit = f"c{done:09d}-{uuid.uuid4().hex[:8]}"
+        lines.join(own, "batch_id", "left_semi").write.parquet(f"{base}/log/commit={commit}")
+        own.select(F.lit(commit).alias("commit"), "batch_id").write.mode("append").parquet(f"{base}/_applied")
         if compact_every and done % compact_every == 0:
             compact_line_table(spark, base)
     return read_line_table(spark, base)
 
 
-def _latest_base(spark: SparkSession, table_dir: str) -> int | None:
-    try:
-        return spark.read.parquet(f"{table_dir}/_bases").agg(F.max("upto")).first()[0]
-    except Exception:
+def _latest_base(spark: SparkSession, table_dir: str) -> tuple[str, str] | None:
+    """The last commit that the newest base covers, and the base's folder."""
+    if not path_exists(spark, f"{table_dir}/_bases"):
         return None
+    newest = spark.read.parquet(f"{table_dir}/_bases").agg(F.max(F.struct("upto", "folder")).alias("b")).first()["b"]
+    return newest and tuple(newest)
 
 
 def compact_line_table(spark: SparkSession, table_dir: str) -> None:
     """Write the current state as a new base covering every recorded commit.
 
-    Later reads take that base plus newer commits only.  A base is recorded
-    after it is completely written; a base folder left by a stop is written
-    again under the same name.
+    Later reads take that base plus newer commits only.  A base has a folder
+    of its own and is recorded after it is completely written.
     """
     base = table_dir.rstrip("/")
-    upto = _committed(spark, base).agg(F.max("commit")).first()[0]
-    if upto is None or upto == _latest_base(spark, base):
+    upto, newest = _applied(spark, base).agg(F.max("commit")).first()[0], _latest_base(spark, base)
+    if upto is None or newest and newest[0] == upto:
         return
-    read_line_table(spark, base).write.mode("overwrite").parquet(f"{base}/base/upto={upto}")
-    spark.createDataFrame([(upto,)], "upto long").write.mode("append").parquet(f"{base}/_bases")
+    folder = f"base/{upto}-{uuid.uuid4().hex[:8]}"
+    read_line_table(spark, base).write.parquet(f"{base}/{folder}")
+    spark.createDataFrame([(upto, folder)], "upto string, folder string").write.mode("append").parquet(f"{base}/_bases")
 
 
 def read_line_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current line table: latest version per (invoice_id, line_no) over committed batches.
+    """The current line table: latest version per (invoice_id, line_no) over recorded commits.
 
-    Reads the newest compacted base, if any, and the committed log
-    partitions after it; the latest ingested_at wins across both.
+    Reads the newest compacted base, if any, and the recorded commits after
+    it; the latest ingested_at wins across both.
     """
     base = table_dir.rstrip("/")
     columns = ["invoice_id", "line_no", "customer_id", "product_id", "quantity", "unit_price", "order_date",
                "revenue", "ingested_at", "batch_id"]
-    committed = _committed(spark, base)
-    upto = _latest_base(spark, base)
-    log = spark.read.parquet(f"{base}/log").join(committed, "commit", "left_semi")
-    if upto is not None:
-        log = log.where(F.col("commit") > upto).unionByName(
-            spark.read.parquet(f"{base}/base/upto={upto}").withColumn("commit", F.lit(upto).cast("long")))
-    return current_lines(log.drop("commit")).select(*columns)
+    commits, newest = _applied(spark, base).select("commit").distinct(), _latest_base(spark, base)
+    log = spark.read.parquet(f"{base}/log").join(commits, "commit", "left_semi")
+    if newest:
+        log = log.where(F.col("commit") > newest[0]).select(*columns).unionByName(
+            spark.read.parquet(f"{base}/{newest[1]}"))
+    return current_lines(log.select(*columns))

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salesmetrics.session import materialize
+
 TRANSACTION_COLUMNS = ["invoice_id", "customer_id", "product_id", "quantity", "unit_price",
                        "order_date", "revenue"]
 
@@ -66,16 +68,16 @@ def write_clustered(current: DataFrame, table: str, partitions: int | None = Non
 
 
 def publish_snapshot(df: DataFrame, table: str, partition_column: str) -> DataFrame:
-    """Insert a dated snapshot into a table partitioned by ``partition_column``.
+    """Insert dated snapshots into a table partitioned by ``partition_column``.
 
-    Creates the table on first use; on later runs only the partitions
-    present in ``df`` are replaced (dynamic partition overwrite), so older
-    snapshots stay.
+    Creates the table on first use.  Every date in ``df`` is written to its
+    own named partition, replacing what that partition held; other dates stay.
     """
     spark = df.sparkSession
-    cols = [c for c in df.columns if c != partition_column] + [partition_column]
-    ordered = df.select(*cols)
+    rows = materialize(df.select(*[c for c in df.columns if c != partition_column], partition_column))
     if not spark.catalog.tableExists(table):
-        ordered.limit(0).write.format("parquet").partitionBy(partition_column).saveAsTable(table)
-    ordered.write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+        rows.limit(0).write.format("parquet").partitionBy(partition_column).saveAsTable(table)
+    for (date,) in rows.select(partition_column).distinct().collect():
+        spark.sql(f"INSERT OVERWRITE {_q(table)} PARTITION (`{partition_column}` = DATE'{date}') SELECT * FROM {{rows}}",
+                  rows=rows.where(F.col(partition_column) == F.lit(date)).drop(partition_column))
     return spark.table(table)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmetrics import jobs
+from salesmetrics.functions.parsing import parse_value
 from salesmetrics.operators import changes
 from salesmetrics.operators.lines import current_lines
 from salesmetrics.plans import loading
@@ -96,6 +97,17 @@ def test_line_corrections_resume(spark, tmp_path):
     assert sorted(again.collect()) == want
 
 
+def test_later_deliveries_are_applied_whatever_the_commit_size(spark, tmp_path):
+    lines = spark.read.parquet(f"{data_dir('sf0.01')}/invoice_lines.parquet")
+    table = str(tmp_path / "lines")
+    early = lines.where(F.crc32(F.col("batch_id").cast("binary")) % 3 > 0)
+    got = changes.apply_line_batches(spark, early, table)
+    assert sorted(got.collect()) == sorted(current_lines(early).collect())
+    changes.apply_line_batches(spark, lines, table, batches_per_commit=700, max_commits=1)
+    got = changes.apply_line_batches(spark, lines, table, batches_per_commit=2500)
+    assert sorted(got.collect()) == sorted(current_lines(lines).collect())
+
+
 def test_line_table_compaction(spark, tmp_path):
     lines = spark.read.parquet(f"{data_dir('sf0.01')}/invoice_lines.parquet")
     table = str(tmp_path / "lines")
@@ -105,6 +117,12 @@ def test_line_table_compaction(spark, tmp_path):
     assert sorted(changes.read_line_table(spark, table).collect()) == sorted(current_lines(lines).collect())
 
 
+@pytest.mark.parametrize("text, kind", [("12\n", "int"), ("12\n", "bigint"), ("1.50\n", "decimal(10,2)"), ("2024-01-02\n", "date")])
+def test_values_with_a_line_feed_do_not_parse(spark, text, kind):
+    values = spark.createDataFrame([(text,), (text.strip(),)], "v string").select(parse_value("v", kind).isNull())
+    assert [r[0] for r in values.collect()] == [True, False]
+
+
 def test_csv_round_trip_keeps_text(spark, tmp_path):
     # Made-up awkward names: quotes, commas, tabs, new lines, spaces, empty and null.
     rows = [(1, 'O\'Neil, "Jr"', "  Spain ", dt.date(2024, 2, 29)), (2, "", None, None),
@@ -139,12 +157,21 @@ def test_clustered_table_and_snapshots(spark):
     assert first == second == spark.table(snap_table).count()
 
 
-def test_customer_history_bucketed_order_matches(spark):
+def test_snapshots_of_other_dates_stay(spark):
+    table = f"snap_{uuid.uuid4().hex[:8]}"
+    rows = spark.createDataFrame([(dt.date(2024, 1, 1), 1), (dt.date(2024, 2, 1), 2)], "day date, n int")
+    first, second = rows.where("n = 1"), rows.where("n = 2")
+    for snapshot in (first, second, first):
+        catalog.publish_snapshot(snapshot, table, "day")
+    assert sorted(map(tuple, spark.table(table).select("day", "n").collect())) == sorted(map(tuple, rows.collect()))
+
+
+def test_customer_history_does_not_depend_on_partition_size(spark):
     path = data_dir("odd")
     customers = spark.read.parquet(f"{path}/customers.parquet")
     updates = spark.read.parquet(f"{path}/customer_updates.parquet")
     one = changes.customer_history(customers, updates).collect()
-    many = changes.customer_history(customers, updates, single_task_rows=0).collect()
+    many = changes.customer_history(customers, updates, rows_per_partition=200).collect()
     assert sorted(one) == sorted(many) and len(one) > customers.count()
 
 
