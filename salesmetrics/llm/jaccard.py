@@ -200,18 +200,18 @@ def regions(sets: DataFrame, similarity: Fraction = SIMILARITY) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
-                own = [np.frombuffer(x.as_buffer(), np.int64) for x in part.column(2)]
-                sizes = list(map(len, own))
+                own = [np.frombuffer(x.as_buffer(), np.int64) for x in part.column(1)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(own)), pa.array(np.repeat(part.column(0).to_numpy(), sizes)),
-                     pa.array(np.repeat(part.column(1).to_numpy(), sizes))], ["shingle", "set_id", "n"])
+                    [pa.array(np.concatenate(own)), pa.array(np.repeat(part.column(0).to_numpy(), list(map(len, own))))],
+                    ["shingle", "set_id"])
 
-    postings = sets.select("set_id", "n", "shingles").mapInArrow(spread, "shingle long, set_id long, n long")
+    postings = sets.select("set_id", "shingles").mapInArrow(spread, "shingle long, set_id long")
     common = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
     by_set = W.partitionBy("set_id")
     rare = (postings.join(common, "shingle")
             .withColumn("held", F.count(F.lit(1)).over(by_set))
             .withColumn("place", F.row_number().over(by_set.orderBy("sets", "shingle")))
+            .join(sets.select("set_id", "n"), "set_id")
             .where(f"place <= {_prefix('n', similarity)} - (n - held)").select("shingle", "set_id", "n"))
     rare = materialize(rare)
     pivots = (rare.groupBy("shingle").agg(F.min(F.struct(F.xxhash64("set_id"), "set_id")).alias("pivot"),
