@@ -13,7 +13,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 # Words remembered per process; when it is full, further words are known only for their batch.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 400_000
 
 _SMALL = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 _MARKS = bytes(x for x in range(33, 127) if not chr(x).isalnum())
