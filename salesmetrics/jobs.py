@@ -1,8 +1,9 @@
 """Runnable jobs: each reads the retail tables from a folder and returns its report.
 
 Every function takes ``(spark, data_dir)``, where ``data_dir`` holds one
-``<table>.parquet`` per table, and returns a lazy DataFrame; nothing is
-collected to the driver.  The operator functions they call take DataFrames
+``<table>.parquet`` per table, and returns a DataFrame.  Plain reports are
+lazy; jobs that share an intermediate result, write a table or train a model
+run Spark jobs when called.  The operator functions they call take DataFrames
 and can be reused on any source (catalog tables, CSV, JDBC).
 """
 
@@ -13,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmetrics.operators import approx, baskets, changes
+from salesmetrics.operators import approx, baskets, changes, cube
 from salesmetrics.operators import customers as cust
 from salesmetrics.operators import dimensions as dims
 from salesmetrics.operators import generate as gen
@@ -24,6 +25,7 @@ from salesmetrics.operators.lines import current_lines
 from salesmetrics.plans import loading, report
 from salesmetrics.schema import CUSTOMERS
 from salesmetrics.sources import catalog, files, jdbc
+from salesmetrics.sources.stored import replace_table
 from salesmetrics.sources import sql as sqlrun
 from salesmetrics.session import materialize, new_output_dir
 from salesmetrics.sources.tables import read_table
@@ -138,6 +140,11 @@ def invoice_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return rev.invoice_summary(_current(spark, data_dir))
 
 
+def revenue_as_known_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per order month as known at every later month's end, and how it was restated."""
+    return rev.revenue_as_known_by_month(_table(spark, data_dir, "invoice_lines"))
+
+
 def price_discounts_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines sold below list price per category."""
     return rev.price_discounts_by_category(_current(spark, data_dir),
@@ -472,6 +479,21 @@ def merge_line_corrections(spark: SparkSession, data_dir: str, table_dir: str |
                                       table_dir or new_output_dir(spark, "line-table"), batches_per_commit)
 
 
+def sales_at_order_time(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Store current lines with their customer's name and country as of the order day."""
+    history = changes.customer_history(_table(spark, data_dir, "customers"),
+                                       _table(spark, data_dir, "customer_updates"))
+    return replace_table(changes.sales_at_order_time(_current(spark, data_dir), history),
+                         table_dir or new_output_dir(spark, "sales-at-order-time"))
+
+
+def refresh_sales_cube(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Apply new delivery batches to the stored sales per day, product and country; return the table."""
+    return cube.refresh_sales_cube(spark, _table(spark, data_dir, "invoice_lines"),
+                                   _table(spark, data_dir, "customers"),
+                                   table_dir or new_output_dir(spark, "sales-cube"))
+
+
 # Synthetic tables -------------------------------------------------------------------
 
 def generate_customers(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:

@@ -14,12 +14,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmetrics.functions.columns import utc_date
 from salesmetrics.operators.lines import current_lines
 from salesmetrics.operators.tiling import ROWS_PER_PARTITION, global_rank, prefix_sum
+from salesmetrics.schema import LINE_KEY
 from salesmetrics.session import materialize, path_exists
 
 UPSERT_OPS = ("insert", "update")
@@ -113,6 +114,30 @@ def customer_history(customers: DataFrame, updates: DataFrame,
                     F.col("valid_to").isNull().alias("is_current")))
 
 
+def sales_at_order_time(lines: DataFrame, history: DataFrame) -> DataFrame:
+    """Current lines with their customer's version, name and country at the end of the order day (UTC).
+
+    ``history`` comes from ``customer_history``.  Versions are looked up once
+    per customer and order day, and only a day's last version can be valid at
+    its end, so a busy customer costs at most two rows per day, however many
+    lines or changes they have.  All three are null for guests and for
+    customers not known, not yet added or deleted by then.
+    """
+    version = F.struct("version", "customer_name", "country", "valid_to")
+    began = F.coalesce(utc_date("valid_from"), F.lit("0001-01-01").cast("date"))
+    started = history.groupBy("customer_id", began.alias("order_date")).agg(F.max(version).alias("v"))
+    asked = (lines.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+             .select("customer_id", "order_date").distinct())
+    so_far = Window.partitionBy("customer_id").orderBy("order_date").rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    timeline = (asked.withColumn("_asked", F.lit(True)).unionByName(started, allowMissingColumns=True)
+                .withColumn("v", F.last("v", ignorenulls=True).over(so_far)).where("_asked"))
+    valid = timeline.where(F.col("v.valid_to").isNull() | (utc_date("v.valid_to") > F.col("order_date")))
+    return (lines.join(valid, ["customer_id", "order_date"], "left")
+            .select(*LINE_KEY, "customer_id", "product_id", "order_date", "quantity", "revenue",
+                    F.col("v.version").alias("customer_version"), "v.customer_name", "v.country"))
+
+
 # Fact-line corrections ----------------------------------------------------------------
 
 def _applied(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmetrics.functions.columns import (money_sum, money_total, month_label,
-                                            rounded_ratio)
+                                            rounded_ratio, utc_date)
+from salesmetrics.schema import LINE_KEY
+from salesmetrics.session import materialize
 
 
 def product_totals(lines: DataFrame) -> DataFrame:
@@ -268,3 +270,31 @@ def product_return_rates(lines: DataFrame, products: DataFrame) -> DataFrame:
             .select("product_id", "product_name", "category", "sold_units", "returned_units", "returned_value",
                     F.when(F.col("sold_units") != 0, F.col("returned_units") / F.col("sold_units"))
                     .cast("double").alias("return_rate")))
+
+
+def revenue_as_known_by_month(lines: DataFrame) -> DataFrame:
+    """Revenue per order month as known at the end of every later month, with its restatement.
+
+    Takes *delivered* lines.  The last version of a line within a month of
+    arrival is the known one until the next month that brings another.  Those
+    spans are totalled per order month before they are spread over the
+    calendar, so no line is repeated for every month in which it is known.
+    """
+    arrived = utc_date("ingested_at")
+    month = F.year(arrived) * 12 + F.month(arrived) - 1
+    versions = lines.groupBy(*LINE_KEY, month.alias("_from")).agg(
+        F.max_by(F.struct("order_date", "revenue"), "ingested_at").alias("v"))
+    following = F.lead("_from").over(Window.partitionBy(*LINE_KEY).orderBy("_from"))
+    spans = materialize(versions.withColumn("_until", following)
+                        .groupBy(month_label("v.order_date").alias("order_month"), "_from", "_until")
+                        .agg(F.count(F.lit(1)).alias("lines"), money_sum("v.revenue").alias("revenue")))
+    last = spans.agg(F.max("_from").alias("_last"))
+    known = (spans.crossJoin(F.broadcast(last))
+             .withColumn("_known", F.explode(F.sequence("_from", F.coalesce(F.col("_until") - 1, F.col("_last")))))
+             .groupBy("order_month", "_known").agg(F.sum("lines").alias("lines"), money_sum("revenue").alias("revenue")))
+    earlier = Window.partitionBy("order_month").orderBy("_known")
+    change = F.when(F.lag("_known").over(earlier) == F.col("_known") - 1,
+                    F.col("revenue") - F.lag("revenue").over(earlier))
+    return known.select("order_month",
+                        F.format_string("%04d-%02d", F.floor(F.col("_known") / 12), F.col("_known") % 12 + 1)
+                        .alias("known_month"), "lines", "revenue", change.alias("change"))
