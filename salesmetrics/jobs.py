@@ -369,17 +369,21 @@ def create_retail_schema(spark: SparkSession, data_dir: str, database: str | Non
 
 
 def load_retail_tables(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
-    """Validated all-or-nothing load of customers, products and uploads into the catalog tables.
+    """Load all given rows, then only the clean ones, into the catalog tables; return the rows loaded.
 
-    Without ``database`` a new database is created for the load.
+    One bad row fails a batch as a whole, so the first batch (``delivered``)
+    shows whether the deliveries are sound, and the second (``clean``) loads
+    what is.  Without ``database`` a new database is created for the load.
     """
     customers, products = _table(spark, data_dir, "customers"), _table(spark, data_dir, "products")
     if database is None:
         database = _fresh_name("retail")
         catalog.create_retail_schema(spark, database, customers, products,
                                      _table(spark, data_dir, "invoice_lines"))
-    return loading.load_retail_tables(spark, database, customers, products,
-                                      _table(spark, data_dir, "raw_invoice_rows"))
+    delivered = loading.delivered_batch(customers, products, _table(spark, data_dir, "raw_invoice_rows"))
+    loads = [loading.load_retail_tables(spark, database, batch).select(F.lit(name).alias("batch"), "*")
+             for name, batch in (("delivered", delivered), ("clean", loading.clean_batch(delivered)))]
+    return loads[0].unionByName(loads[1])
 
 
 def ingest_upload_files(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -539,7 +543,7 @@ def rfm_kmeans_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataF
 
 
 def churn_propensity(spark: SparkSession, data_dir: str, cutoff: str = "2025-06-30") -> DataFrame:
-    """Scores of buyers (odd ids) for not buying again after the cutoff."""
+    """Every buyer's probability of not buying in the six months after the cutoff."""
     return models.churn_propensity(_current(spark, data_dir), _table(spark, data_dir, "customers"), cutoff)
 
 

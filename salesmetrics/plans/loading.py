@@ -1,9 +1,8 @@
 """Validated loading of the analytics tables and restart-safe ingestion of upload files.
 
 ``load_retail_tables`` checks every row of all three inputs before writing
-anything: checks are aggregated to one row of violation counts per table
-(the only values that reach the driver), and only when all are zero are
-customers, products and transactions appended in that order.  Parquet
+anything: each check counts the rows that fail it, and only when no row
+does are customers, products and transactions appended in that order.  Parquet
 tables give no transaction across tables; a failure during the appends
 themselves can leave earlier tables appended.
 
@@ -16,85 +15,79 @@ exactly once however often the job stops.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from salesmetrics.functions.parsing import RAW_TYPES, missing_of, with_parsed
+from salesmetrics.functions.parsing import RAW_TYPES, with_parsed
 from salesmetrics.operators.quality import distinct_uploads, key_violations, orphans, upload_reject_reason
 from salesmetrics.operators.tiling import global_rank
-from salesmetrics.schema import RAW_VALUE_COLUMNS, TABLE_SPECS
-from salesmetrics.session import materialize
+from salesmetrics.schema import CUSTOMERS, PRODUCTS, RAW_VALUE_COLUMNS, TABLE_SPECS
+from salesmetrics.session import materialize, path_exists
 
 LOAD_ORDER = ["customers", "products", "transactions"]
+# The tables that transactions refer to, and the column that does so.
+REFERENCES = {"customers": "customer_id", "products": "product_id"}
 
 
 def upload_transactions(raw: DataFrame) -> DataFrame:
-    """Uploaded rows as transaction rows: file and line columns dropped, values parsed.
+    """Uploaded rows, each once, as transaction rows; missing or unparseable values become null."""
+    return with_parsed(distinct_uploads(raw)).select(*[F.col(f"_t_{c}").alias(c) for c in RAW_TYPES])
 
-    Missing or unparseable values become null; ``_bad`` counts them.
-    """
-    bad = sum((missing_of(c) | F.col(f"_t_{c}").isNull()).cast("int") for c in RAW_TYPES)
-    return with_parsed(raw).select(*[F.col(f"_t_{c}").alias(c) for c in RAW_TYPES], bad.alias("_bad"))
 
+def delivered_batch(customers: DataFrame, products: DataFrame, raw: DataFrame) -> dict[str, DataFrame]:
+    """The three tables of a load, by name, from dimension tables and uploaded text rows."""
+    return {"customers": customers.select(*CUSTOMERS.fieldNames()),
+            "products": products.select(*PRODUCTS.fieldNames()),
+            "transactions": materialize(upload_transactions(raw))}
 
-def _violations(batch: DataFrame, table: str, existing: DataFrame, extra: list | None = None) -> DataFrame:
-    """One row: counts of unparsed and missing values, over-long strings and bad keys.
 
-    A key is bad when it repeats within the batch or is already loaded.
-    """
-    schema, keys, lengths = TABLE_SPECS[table]
-    checks = [F.sum(F.col("_bad")).alias("unparsed")] if "_bad" in batch.columns else []
-    checks += [F.count_if(F.col(f.name).isNull()).alias(f"missing_{f.name}") for f in schema.fields]
-    checks += [F.count_if(F.length(c) > n).alias(f"too_long_{c}") for c, n in lengths.items()]
-    bad_keys = (key_violations(batch.select(*keys), keys, existing.select(*keys))
-                .agg(F.count(F.lit(1)).alias("bad_keys")))
-    out = batch.agg(*checks).crossJoin(bad_keys)
-    for other in extra or []:
-        out = out.crossJoin(other)
-    return out
-
-
-def load_retail_tables(spark: SparkSession, database: str, customers: DataFrame, products: DataFrame,
-                       raw: DataFrame) -> DataFrame:
+def _sound(table: str) -> Column:
+    """The row has every value, and no text longer than its column allows."""
+    schema, _, lengths = TABLE_SPECS[table]
+    checks = [F.col(f.name).isNotNull() for f in schema.fields]
+    return reduce(Column.__and__, checks + [F.length(c) <= n for c, n in lengths.items()])
+
+
+def clean_batch(batch: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The batch without bad rows, and without transactions that name a row left out."""
+    clean = {table: rows.where(_sound(table)) for table, rows in batch.items()}
+    for table, key in REFERENCES.items():
+        clean["transactions"] = clean["transactions"].join(clean[table].select(key), key, "left_semi")
+    return clean
+
+
+def _faults(batch: dict[str, DataFrame], targets: dict[str, DataFrame]) -> DataFrame:
+    """One row per check: the number of rows or keys that fail it."""
+    checks = [rows.where(~_sound(table)) for table, rows in batch.items()]
+    for table, key in REFERENCES.items():
+        checks += [key_violations(batch[table], [key], targets[table]), orphans(batch["transactions"], batch[table], key)]
+    # An invoice has several rows in a batch, but comes in one batch only.
+    checks.append(batch["transactions"].join(targets["transactions"], "invoice_id", "left_semi"))
+    return reduce(DataFrame.unionAll, [c.agg(F.count(F.lit(1)).alias("faults")) for c in checks])
+
+
+def load_retail_tables(spark: SparkSession, database: str, batch: dict[str, DataFrame]) -> DataFrame:
     """All-or-nothing append of a batch into ``database``'s three tables.
 
-    Returns (table_name, rows_loaded) per table, or no rows when any check
+    Returns (table_name, rows_loaded) per table, 0 everywhere when any check
     fails; then nothing is written.  Loading the same batch twice fails on
     the keys already present.
     """
     targets = {t: spark.table(f"`{database}`.`{t}`") for t in LOAD_ORDER}
-    batch = {
-        "customers": customers.select(*[f.name for f in TABLE_SPECS["customers"][0].fields]),
-        "products": products.select(*[f.name for f in TABLE_SPECS["products"][0].fields]),
-        "transactions": upload_transactions(raw),
-    }
-    known_customers = batch["customers"].select("customer_id").unionByName(
-        targets["customers"].select("customer_id"))
-    known_products = batch["products"].select("product_id").unionByName(
-        targets["products"].select("product_id"))
-    tx = batch["transactions"]
-    unknown = [
-        orphans(tx, known_customers, "customer_id").agg(F.count(F.lit(1)).alias("unknown_customers")),
-        orphans(tx, known_products, "product_id").agg(F.count(F.lit(1)).alias("unknown_products")),
-    ]
-    failed = False
-    for table in LOAD_ORDER:
-        row = _violations(batch[table], table, targets[table],
-                          unknown if table == "transactions" else None).first()
-        if any(v for v in row.asDict().values()):
-            failed = True
-    result_schema = "table_name string, rows_loaded bigint"
-    if failed:
-        return spark.createDataFrame([], result_schema)
+    sound = _faults(batch, targets).agg(F.sum("faults")).first()[0] == 0
     counts = []
     for table in LOAD_ORDER:
-        rows = batch[table].drop("_bad") if table == "transactions" else batch[table]
-        rows = rows.select(*targets[table].columns)
-        # Count the appended rows while writing them (no second pass).
-        obs = Observation(f"load_{table}")
-        rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.insertInto(f"`{database}`.`{table}`")
-        counts.append((table, obs.get["rows"]))
-    return spark.createDataFrame(counts, result_schema)
+        loaded = 0
+        if sound:
+            # Count the appended rows while writing them (no second pass).
+            obs = Observation(f"load_{table}")
+            rows = batch[table].select(*targets[table].columns).observe(obs, F.count(F.lit(1)).alias("rows"))
+            rows.write.insertInto(f"`{database}`.`{table}`")
+            loaded = obs.get["rows"]
+        counts.append((table, loaded))
+    return spark.createDataFrame(counts, "table_name string, rows_loaded bigint")
 
 
 def ingest_upload_files(spark: SparkSession, raw: DataFrame, customers: DataFrame, products: DataFrame,
@@ -136,10 +129,9 @@ def ingest_upload_files(spark: SparkSession, raw: DataFrame, customers: DataFram
 
 
 def _finished_files(spark: SparkSession, done_dir: str) -> DataFrame:
-    try:
-        return spark.read.parquet(done_dir).select("source_file").distinct()
-    except Exception:
+    if not path_exists(spark, done_dir):
         return spark.createDataFrame([], "source_file string")
+    return spark.read.parquet(done_dir).select("source_file").distinct()
 
 
 def ingest_report(spark: SparkSession, state_dir: str, raw: DataFrame) -> DataFrame:
@@ -148,11 +140,11 @@ def ingest_report(spark: SparkSession, state_dir: str, raw: DataFrame) -> DataFr
     finished = _finished_files(spark, f"{base}/done")
     read = (distinct_uploads(raw).join(finished, "source_file", "left_semi")
             .groupBy("source_file").agg(F.count(F.lit(1)).alias("rows_read")))
-    try:
-        loaded = (spark.read.parquet(f"{base}/fact").join(finished, "source_file", "left_semi")
-                  .groupBy("source_file").agg(F.count(F.lit(1)).alias("rows_loaded")))
-    except Exception:
-        loaded = spark.createDataFrame([], "source_file string, rows_loaded bigint")
+    fact = "source_file string, line_number bigint"
+    loaded = (spark.read.schema(fact).parquet(f"{base}/fact") if path_exists(spark, f"{base}/fact")
+              else spark.createDataFrame([], fact))
+    loaded = (loaded.join(finished, "source_file", "left_semi")
+              .groupBy("source_file").agg(F.count(F.lit(1)).alias("rows_loaded")))
     return (read.join(loaded, "source_file", "left")
             .select("source_file", "rows_read",
                     F.coalesce("rows_loaded", F.lit(0)).cast("long").alias("rows_loaded"))

@@ -24,17 +24,30 @@ def _raw(spark, rows):
         "quantity string, unit_price string, order_date string, revenue string")
 
 
+def _load(spark, db, customers, products, raw):
+    batch = loading.delivered_batch(customers, products, raw)
+    return dict(loading.load_retail_tables(spark, db, batch).collect())
+
+
+NOTHING = {"customers": 0, "products": 0, "transactions": 0}
+
+
 def test_clean_batch_loads_once(spark):
     customers, products, lines = frames(spark)
     db = f"t_{uuid.uuid4().hex[:8]}"
     catalog.create_retail_schema(spark, db, customers, products, lines)
-    raw = _raw(spark, [(i, c, p, q, u, d, r) for i, c, p, q, u, d, r in TRANSACTIONS])
-    counts = dict(loading.load_retail_tables(spark, db, customers, products, raw).collect())
-    assert counts == {"customers": 7, "products": 5, "transactions": 14}
-    assert spark.table(f"{db}.transactions").agg(F.sum("revenue")).first()[0] == pytest.approx(512.5)
+    # The first invoice has a second line, and the file piece with it comes twice.
+    raw = _raw(spark, [*TRANSACTIONS, (10001, 1, 3, 1, "5.25", "2024-01-15", "5.25")])
+    raw = raw.unionByName(raw.where("invoice_id = '10001'"))
+    assert _load(spark, db, customers, products, raw) == {"customers": 7, "products": 5, "transactions": 15}
+    assert spark.table(f"{db}.transactions").agg(F.sum("revenue")).first()[0] == pytest.approx(517.75)
     # The same batch again: keys exist, nothing is written.
-    assert loading.load_retail_tables(spark, db, customers, products, raw).count() == 0
+    assert _load(spark, db, customers, products, raw) == NOTHING
     assert spark.table(f"{db}.customers").count() == 7
+    # New customers and products with an invoice loaded before: nothing is written either.
+    renumbered = [t.withColumn(k, F.col(k) + 100) for t, k in ((customers, "customer_id"), (products, "product_id"))]
+    again = _raw(spark, [(10001, 101, 104, 2, "100.00", "2024-01-15", "200.00")])
+    assert _load(spark, db, *renumbered, again) == NOTHING
 
 
 @pytest.mark.parametrize("bad", [
@@ -43,21 +56,31 @@ def test_clean_batch_loads_once(spark):
     (10001, 1, 4, 2, "100000000.00", "2024-01-15", "200.00"),  # nine-digit price
     (10001, None, 4, 2, "100.00", "2024-01-15", "200.00"),    # missing customer
 ])
-def test_invalid_batch_writes_nothing(spark, bad):
+def test_one_bad_row_fails_the_batch_and_cleaning_drops_only_it(spark, bad):
     customers, products, lines = frames(spark)
     db = f"t_{uuid.uuid4().hex[:8]}"
     catalog.create_retail_schema(spark, db, customers, products, lines)
     raw = _raw(spark, [bad] + [t for t in TRANSACTIONS if t[0] != 10001])
-    assert loading.load_retail_tables(spark, db, customers, products, raw).count() == 0
-    assert sum(spark.table(f"{db}.{t}").count() for t in ("customers", "products", "transactions")) == 0
+    assert _load(spark, db, customers, products, raw) == NOTHING
+    assert sum(spark.table(f"{db}.{t}").count() for t in NOTHING) == 0
+    clean = loading.clean_batch(loading.delivered_batch(customers, products, raw))
+    assert dict(loading.load_retail_tables(spark, db, clean).collect()) == {
+        "customers": 7, "products": 5, "transactions": 13}
 
 
-def test_repeated_invoice_fails_the_load(spark):
+def test_a_repeated_customer_fails_the_load(spark):
     customers, products, lines = frames(spark)
     db = f"t_{uuid.uuid4().hex[:8]}"
     catalog.create_retail_schema(spark, db, customers, products, lines)
-    raw = _raw(spark, list(TRANSACTIONS) + [TRANSACTIONS[0]])
-    assert loading.load_retail_tables(spark, db, customers, products, raw).count() == 0
+    twice = customers.unionByName(customers.where("customer_id = 1"))
+    assert _load(spark, db, twice, products, _raw(spark, TRANSACTIONS)) == NOTHING
+
+
+def test_delivered_then_clean_rows(spark):
+    loaded = {(r.batch, r.table_name): r.rows_loaded
+              for r in jobs.load_retail_tables(spark, data_dir("sf0.001")).collect()}
+    assert {t: loaded["delivered", t] for t in NOTHING} == NOTHING
+    assert all(loaded["clean", t] > 0 for t in NOTHING)
 
 
 def test_create_schema_lists_columns(spark):
