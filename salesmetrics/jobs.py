@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmetrics.operators import approx, baskets, changes, cube
+from salesmetrics.operators import approx, baskets, changes, cube, erasure
 from salesmetrics.operators import customers as cust
 from salesmetrics.operators import dimensions as dims
 from salesmetrics.operators import generate as gen
@@ -22,10 +22,10 @@ from salesmetrics.operators import models
 from salesmetrics.operators import quality
 from salesmetrics.operators import revenue as rev
 from salesmetrics.operators.lines import current_lines
-from salesmetrics.plans import loading, report
+from salesmetrics.plans import demo, loading, report
 from salesmetrics.schema import CUSTOMERS
 from salesmetrics.sources import catalog, files, jdbc
-from salesmetrics.sources.stored import replace_table
+from salesmetrics.sources.stored import replace_table, stored_table
 from salesmetrics.sources import sql as sqlrun
 from salesmetrics.session import materialize, new_output_dir
 from salesmetrics.sources.tables import read_table
@@ -266,12 +266,13 @@ def parse_upload_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.parse_upload_rows(_table(spark, data_dir, "raw_invoice_rows"))
 
 
-def quarantine_upload_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Uploaded rows a load must reject, with the first reason."""
-    return quality.quarantine_upload_rows(_table(spark, data_dir, "customers"),
-                                          _table(spark, data_dir, "products"),
-                                          _table(spark, data_dir, "invoice_lines"),
-                                          _table(spark, data_dir, "raw_invoice_rows"))
+def quarantine_upload_rows(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Store the uploaded rows a load must reject, with the first reason, in a quarantine table."""
+    return replace_table(quality.quarantine_upload_rows(_table(spark, data_dir, "customers"),
+                                                        _table(spark, data_dir, "products"),
+                                                        _table(spark, data_dir, "invoice_lines"),
+                                                        _table(spark, data_dir, "raw_invoice_rows")),
+                         table_dir or new_output_dir(spark, "quarantine"))
 
 
 def column_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -333,12 +334,8 @@ def dashboard_payload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_dashboard_json(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Write the dashboard report as one JSON document and return it flattened.
-
-    ``path`` defaults to a folder under the shared folder; the newest
-    version under it is the current document.
-    """
-    path = path or new_output_dir(spark, "dashboard-json")
+    """Write the dashboard report as the JSON document ``path``, replacing it, and return it flattened."""
+    path = path or f"{new_output_dir(spark, 'dashboard')}/report.json"
     payload = report.dashboard_payload(_current_shared(spark, data_dir), _table(spark, data_dir, "products"),
                                        _table(spark, data_dir, "customers"))
     report.write_dashboard_json(payload, path)
@@ -464,16 +461,26 @@ def run_sql_adhoc(spark: SparkSession, data_dir: str, sql: str = ADHOC_DEFAULT_S
 
 # Change feeds --------------------------------------------------------------------
 
-def apply_customer_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer table after merging the change feed."""
-    return changes.apply_customer_updates(_table(spark, data_dir, "customers"),
-                                          _table(spark, data_dir, "customer_updates"))
+def apply_customer_updates(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Merge the change feed into the stored customer table, which starts as ``customers``."""
+    table_dir = table_dir or new_output_dir(spark, "customers")
+    stored = stored_table(spark, table_dir)
+    customers = _table(spark, data_dir, "customers") if stored is None else stored
+    return replace_table(changes.apply_customer_updates(customers, _table(spark, data_dir, "customer_updates")),
+                         table_dir)
+
+
+def customer_history(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Store every version of every customer with its validity interval."""
+    return replace_table(changes.customer_history(_table(spark, data_dir, "customers"),
+                                                  _table(spark, data_dir, "customer_updates")),
+                         table_dir or new_output_dir(spark, "customer-history"))
 
 
-def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of every customer with its validity interval."""
-    return changes.customer_history(_table(spark, data_dir, "customers"),
-                                    _table(spark, data_dir, "customer_updates"))
+def erase_deleted_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write all tables without deleted customers' personal data; count the rows changed and left."""
+    tables = {name: _table(spark, data_dir, name) for name in erasure.TABLES}
+    return erasure.erase_deleted_customers(spark, tables, out_dir or new_output_dir(spark, "erased"))
 
 
 def merge_line_corrections(spark: SparkSession, data_dir: str, table_dir: str | None = None,
@@ -535,6 +542,17 @@ def generate_retail_tables(spark: SparkSession, data_dir: str, out_dir: str | No
                                       out_dir or new_output_dir(spark, "generated"), n_t, seed)
 
 
+def generate_load_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                         database: str | None = None, seed: int = 42) -> DataFrame:
+    """Generate stand-in tables as CSV, load them into the catalog and report on what was loaded.
+
+    The report is the document ``out_dir``/report.json; a later run replaces
+    it and the catalog tables.
+    """
+    return demo.generate_load_report(spark, _table(spark, data_dir, "customers"), _table(spark, data_dir, "products"),
+                                     out_dir or new_output_dir(spark, "demo"), database or _fresh_name("demo"), seed)
+
+
 # Models --------------------------------------------------------------------------------
 
 def rfm_kmeans_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:

@@ -10,6 +10,7 @@ nothing passes through the driver.
 from __future__ import annotations
 
 import time
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql import types as T
 from salesmetrics.operators import customers as cust
 from salesmetrics.operators import revenue as rev
 from salesmetrics.operators.tiling import global_rank
+from salesmetrics.sources.files import replace_file
 
 ALL_KEY = "all"
 TOP_N = 10
@@ -145,25 +147,21 @@ def flatten_payload(payload: DataFrame) -> DataFrame:
                       F.col("value").cast("decimal(20,2)"))
 
 
-def write_dashboard_json(payload: DataFrame, path: str) -> str:
-    """Write the payload as one JSON document in a new version folder under ``path``.
+def write_dashboard_json(payload: DataFrame, path: str) -> None:
+    """Write the payload as the JSON document ``path``, replacing an earlier one in a single step.
 
-    Each run adds ``version=<milliseconds>``; the newest version is the
-    current document (``read_dashboard_json``), so a new export replaces
-    the previous one for readers without deleting anything.  Counts stay
-    JSON integers and nulls are written.
+    Spark writes the one row to a new folder beside the document, and the
+    finished file is then renamed over it, so readers never see half a
+    document.  Counts stay JSON integers and nulls are written.
     """
-    target = f"{path.rstrip('/')}/version={int(time.time() * 1000)}"
-    payload.coalesce(1).write.mode("errorifexists").option("ignoreNullFields", "false").json(target)
-    return target
+    staging = f"{path}-{uuid.uuid4().hex[:12]}"
+    payload.coalesce(1).write.option("ignoreNullFields", "false").json(staging)
+    replace_file(payload.sparkSession, staging, path)
 
 
 def read_dashboard_json(spark: SparkSession, path: str) -> DataFrame:
-    """The newest document written by ``write_dashboard_json`` under ``path``."""
-    schema = T.StructType(PAYLOAD_SCHEMA.fields + [T.StructField("version", T.LongType())])
-    versions = spark.read.schema(schema).json(path)
-    latest = versions.agg(F.max("version").alias("version"))
-    return versions.join(latest, "version").drop("version")
+    """The document written by ``write_dashboard_json``."""
+    return spark.read.schema(PAYLOAD_SCHEMA).json(path)
 
 
 def chart_data(lines: DataFrame, products: DataFrame, customers: DataFrame,

@@ -42,3 +42,16 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
             .option("enforceSchema", "false").option("emptyValue", "")
             .option("nullValue", NEVER_NULL)
             .csv(path))
+
+
+def replace_file(spark: SparkSession, folder: str, path: str) -> None:
+    """Move the one data file of a folder just written to ``path``, over an earlier file, and drop the folder."""
+    hadoop, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    source = hadoop.Path(folder)
+    (written,) = source.getFileSystem(conf).globStatus(hadoop.Path(source, "part-*"))
+    rename = getattr(hadoop, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    target = source.getFileSystem(conf).makeQualified(hadoop.Path(path))
+    hadoop.FileContext.getFileContext(target.toUri(), conf).rename(written.getPath(), target, options)
+    source.getFileSystem(conf).delete(source, True)

@@ -30,6 +30,8 @@ from salesmetrics.operators import revenue as rev
 from salesmetrics.operators import changes
 from salesmetrics.operators.lines import VERSION_KEY, current_lines
 from salesmetrics.schema import INVOICE_LINES
+from salesmetrics.session import path_exists
+from salesmetrics.sources.stored import replace_table
 
 CUSTOMER_UPDATES_SCHEMA = ("change_id bigint, customer_id bigint, op string, customer_name string, "
                            "country string, changed_at timestamp")
@@ -69,11 +71,11 @@ def log_batches(stream: DataFrame, work_dir: str, reduce=None) -> str:
 
 
 def read_log(spark: SparkSession, log: str, schema) -> DataFrame:
-    """Everything logged so far (empty when nothing was delivered)."""
-    try:
-        return spark.read.parquet(log).drop("epoch")
-    except Exception:
+    """Everything stored so far in a folder the stream writes; empty when nothing was delivered."""
+    if not path_exists(spark, log):
         return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).parquet(log)
+    return rows.select(*spark.createDataFrame([], schema).columns)
 
 
 def stream_kpi_totals(spark: SparkSession, source_dir: str, work_dir: str,
@@ -108,18 +110,16 @@ def stream_customer_upserts(spark: SparkSession, source_dir: str, work_dir: str,
     Each micro-batch is reduced to one row per customer (its last event and
     first upsert) and logged as its own epoch; the table is the stored
     customers merged with the combination of all epochs, so an older event
-    arriving late never overwrites a newer one.
+    arriving late never overwrites a newer one.  Every run stores the table it
+    reaches in ``work_dir``/customers.
     """
     base = work_dir.rstrip("/")
     log = f"{base}/last_events"
     stream = read_stream(spark, source_dir, CUSTOMER_UPDATES_SCHEMA, files_per_batch)
     _run(stream.writeStream.foreachBatch(lambda df, epoch: _write_epoch(changes.last_events(df), epoch, log)),
          f"{base}/_checkpoint")
-    try:
-        states = spark.read.parquet(log).drop("epoch")
-    except Exception:
-        states = changes.last_events(spark.createDataFrame([], CUSTOMER_UPDATES_SCHEMA))
-    return changes.merge_last_events(customers, changes.combine_last_events(states))
+    states = read_log(spark, log, changes.last_events(spark.createDataFrame([], CUSTOMER_UPDATES_SCHEMA)).schema)
+    return replace_table(changes.merge_last_events(customers, changes.combine_last_events(states)), f"{base}/customers")
 
 
 def stream_line_dedup(spark: SparkSession, source_dir: str, work_dir: str,
@@ -134,10 +134,7 @@ def stream_line_dedup(spark: SparkSession, source_dir: str, work_dir: str,
     stream = read_stream(spark, source_dir, INVOICE_LINES, files_per_batch)
     _run(stream.dropDuplicates(VERSION_KEY).writeStream.format("parquet").outputMode("append")
          .option("path", f"{base}/sink"), f"{base}/_checkpoint")
-    try:
-        return spark.read.parquet(f"{base}/sink")
-    except Exception:
-        return spark.createDataFrame([], INVOICE_LINES)
+    return read_log(spark, f"{base}/sink", INVOICE_LINES)
 
 
 def stream_hourly_ingest(spark: SparkSession, source_dir: str, work_dir: str,
@@ -158,11 +155,8 @@ def stream_hourly_ingest(spark: SparkSession, source_dir: str, work_dir: str,
     results = f"{base}/results"
     _run(hourly.writeStream.outputMode("complete")
          .foreachBatch(lambda df, epoch: _write_epoch(df, epoch, results)), f"{base}/_checkpoint")
-    try:
-        all_epochs = spark.read.parquet(results)
-    except Exception:
-        return spark.createDataFrame([], "window_start timestamp, rows bigint, batches bigint, "
-                                         "revenue decimal(20,2)")
+    all_epochs = read_log(spark, results, "window_start timestamp, rows bigint, batches bigint, "
+                                          "revenue decimal(20,2), epoch int")
     latest = all_epochs.agg(F.max("epoch").alias("epoch"))
     return all_epochs.join(latest, "epoch", "left_semi").drop("epoch")
 
@@ -171,14 +165,17 @@ def _split_by_watermark(batch: DataFrame, previous_max, days: int) -> DataFrame:
     """Flag rows whose order_date is before the latest earlier order_date minus ``days``.
 
     "Earlier" means a smaller ingested_at: earlier micro-batches (their
-    maximum is ``previous_max``) and earlier rows of this micro-batch.
+    maximum is ``previous_max``) and earlier rows of this micro-batch.  A day
+    falls behind when an order more than ``days`` days younger first arrives;
+    that instant is found over one row per order day.
     """
-    earlier = Window.orderBy(F.unix_micros("ingested_at")).rangeBetween(Window.unboundedPreceding, -1)
-    seen = F.max("order_date").over(earlier)
+    younger = Window.orderBy(F.unix_date("order_date")).rangeBetween(days + 1, Window.unboundedFollowing)
+    closed = (batch.groupBy("order_date").agg(F.min("ingested_at").alias("_first"))
+              .select("order_date", F.min("_first").over(younger).alias("_closed")))
+    late = F.coalesce(F.col("ingested_at") > F.col("_closed"), F.lit(False))
     if previous_max is not None:
-        seen = F.greatest(seen, F.lit(previous_max))
-    return batch.withColumn("_mark", F.date_sub(seen, days)).withColumn(
-        "dropped", F.coalesce(F.col("order_date") < F.col("_mark"), F.lit(False))).drop("_mark")
+        late = late | (F.col("order_date") < F.date_sub(F.lit(previous_max), days))
+    return batch.join(closed, "order_date", "left").withColumn("dropped", late).select(*batch.columns, "dropped")
 
 
 def stream_monthly_revenue_watermark(spark: SparkSession, source_dir: str, work_dir: str,
@@ -195,11 +192,8 @@ def stream_monthly_revenue_watermark(spark: SparkSession, source_dir: str, work_
     kept_log, maxima = f"{base}/rows", f"{base}/max_order_date"
 
     def handle(df: DataFrame, epoch: int) -> None:
-        try:
-            before = spark.read.parquet(maxima).where(F.col("epoch") < epoch).agg(F.max("max_order_date"))
-            previous = before.first()[0]
-        except Exception:
-            previous = None
+        before = read_log(spark, maxima, "max_order_date date, epoch int").where(F.col("epoch") < epoch)
+        previous = before.agg(F.max("max_order_date")).first()[0]
         _write_epoch(_split_by_watermark(df, previous, days), epoch, kept_log)
         top = df.agg(F.max("order_date").alias("max_order_date"))
         if previous is not None:

@@ -3,6 +3,8 @@
 import datetime as dt
 from decimal import Decimal as D
 
+import pytest
+
 from salesmetrics.schema import INVOICE_LINES
 from salesmetrics.streaming import streams
 
@@ -59,6 +61,24 @@ def test_watermark_drops_late_rows(spark, tmp_path):
     assert got == {"2025-01": (2, D("17.00"), 1)}
 
 
+def test_watermark_moves_within_a_delivery(spark, tmp_path):
+    src, work = str(tmp_path / "src"), str(tmp_path / "work")
+    # The order of day 2 arrives before, with and after the first one of day 10.
+    deliver(spark, src, [line(1, 1, 1, "1.00", 2, 0), line(2, 1, 1, "2.00", 10, 5), line(3, 1, 1, "4.00", 2, 5),
+                         line(4, 1, 1, "8.00", 2, 6), line(5, 1, 1, "16.00", 3, 7)])
+    (row,) = streams.stream_monthly_revenue_watermark(spark, src, work).collect()
+    assert (row.num_orders, row.monthly_revenue, row.dropped_rows) == (4, D("23.00"), 1)
+
+
+def test_unreadable_progress_fails_the_stream(spark, tmp_path):
+    src, work = str(tmp_path / "src"), tmp_path / "work"
+    (work / "log" / "epoch=99").mkdir(parents=True)
+    (work / "log" / "epoch=99" / "part-0.parquet").write_text("not a table")
+    deliver(spark, src, [line(1, 1, 1, "1.00", 2, 0)])
+    with pytest.raises(Exception, match="(?i)parquet"):
+        streams.stream_kpi_totals(spark, src, str(work)).collect()
+
+
 def test_customer_upserts_any_order(spark, tmp_path):
     src, work = str(tmp_path / "src"), str(tmp_path / "work")
     schema = streams.CUSTOMER_UPDATES_SCHEMA
