@@ -578,8 +578,9 @@ def category_demand_forecast(spark: SparkSession, data_dir: str, horizon_months:
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Products each buyer has not bought, ranked by co-purchase confidence."""
-    return models.product_recommendations(_current(spark, data_dir), k)
+    """Catalog products each buyer has not bought, ranked by co-purchase confidence."""
+    catalog_ids = _table(spark, data_dir, "products").select("product_id")
+    return models.product_recommendations(_current(spark, data_dir).join(catalog_ids, "product_id", "left_semi"), k)
 
 
 # Further reports ------------------------------------------------------------------------

@@ -3,6 +3,7 @@
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from salesmetrics import jobs
 from salesmetrics.operators.lines import current_lines
 from salesmetrics.operators.models import churn_propensity
 from tests.conftest import data_dir
@@ -20,7 +21,15 @@ def test_churn_scores_rank_buyers_who_stay_away(spark):
         "label", F.col("_active").isNull().cast("double"))
     auc = BinaryClassificationEvaluator(rawPredictionCol="churn_probability").evaluate(judged)
     assert auc >= 0.75
-    print("AUC", auc)
     # Neither row order nor what happened after the cutoff changes a score.
     shuffled = lines.where("order_date <= '2025-06-30'").orderBy(F.rand(3))
     assert sorted(churn_propensity(shuffled, customers.orderBy(F.rand(4))).collect()) == sorted(scores.collect())
+
+
+def test_recommendations_are_catalog_products_not_bought_before(spark):
+    path = data_dir("sf0.01")
+    products, lines = (spark.read.parquet(f"{path}/{t}.parquet") for t in ("products", "invoice_lines"))
+    found = jobs.product_recommendations(spark, path).select("customer_id", "product_id")
+    assert not found.isEmpty()
+    assert found.join(products, "product_id", "left_anti").isEmpty()
+    assert found.join(current_lines(lines), ["customer_id", "product_id"], "left_semi").isEmpty()
