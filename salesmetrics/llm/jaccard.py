@@ -44,17 +44,22 @@ COMMON = Fraction(3, 20)
 # Shingles of a region joined in one task, and pivots that a larger region uses at a time.
 REGION_SHINGLES, REGION_PIVOTS = 1 << 22, 32
 
+# The bits of a shingle that choose regions; chance matches stay rare up to some 10^14 shingles.
+_REGION_BITS = (1 << 48) - 1
 # Stands for documents that already know that a hash is shared.
 _NOBODY = np.iinfo(np.int64).min
 _BLOCK = pa.schema([("range", pa.int64()), ("hashes", pa.binary()), ("ids", pa.binary()), ("counts", pa.binary())])
 
 
 def _packed(arrays: list[np.ndarray]) -> pa.Array:
-    return pa.array([x.tobytes() for x in arrays], pa.binary())
+    """One binary value per array: all first bytes, all second bytes and so on, as equal high bytes compress well."""
+    return pa.array([x.view(np.uint8).reshape(-1, x.itemsize).T.tobytes() for x in arrays], pa.binary())
 
 
 def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in column])
+    width = np.dtype(kind).itemsize
+    return np.concatenate([np.frombuffer(x.as_buffer(), np.uint8).reshape(width, -1).T.copy().view(kind)[:, 0]
+                           for x in column])
 
 
 def shingle_sets(texts: pa.Array, n: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
@@ -193,7 +198,9 @@ def regions(sets: DataFrame, similarity: Fraction = SIMILARITY) -> DataFrame:
     """(region, set_id, n): the pivots' regions over ``sets`` (set_id, n, shingles), of two sets or more.
 
     Shingles are taken rarest first, so those that only one set holds use up
-    most of a set's prefix and widespread ones come in last.
+    most of a set's prefix and widespread ones come in last.  Shingles are
+    shortened for this; those of one set that then tie are all taken, so a
+    chance match adds to a region and never leaves a set out.
     """
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,7 +209,7 @@ def regions(sets: DataFrame, similarity: Fraction = SIMILARITY) -> DataFrame:
                 part = batch.slice(at, 256)
                 own = [np.frombuffer(x.as_buffer(), np.int64) for x in part.column(1)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(own)), pa.array(np.repeat(part.column(0).to_numpy(), list(map(len, own))))],
+                    [pa.array(np.concatenate(own) & _REGION_BITS), pa.array(np.repeat(part.column(0).to_numpy(), list(map(len, own))))],
                     ["shingle", "set_id"])
 
     postings = sets.select("set_id", "shingles").mapInArrow(spread, "shingle long, set_id long")
@@ -210,7 +217,7 @@ def regions(sets: DataFrame, similarity: Fraction = SIMILARITY) -> DataFrame:
     by_set = W.partitionBy("set_id")
     rare = (postings.join(common, "shingle")
             .withColumn("held", F.count(F.lit(1)).over(by_set))
-            .withColumn("place", F.row_number().over(by_set.orderBy("sets", "shingle")))
+            .withColumn("place", F.rank().over(by_set.orderBy("sets", "shingle")))
             .join(sets.select("set_id", "n"), "set_id")
             .where(f"place <= {_prefix('n', similarity)} - (n - held)").select("shingle", "set_id", "n"))
     rare = materialize(rare)
@@ -314,7 +321,8 @@ def near_duplicates(docs: DataFrame, similarity: Fraction = SIMILARITY, n: int =
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(shingle_sets(batch.column(1), n))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(list(map(len, sets)), pa.int64()), _packed(sets)],
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(list(map(len, sets)), pa.int64()),
+                                              pa.array([x.tobytes() for x in sets], pa.binary())],
                                              ["set_id", "n", "shingles"])
 
     texts = (docs.select(F.col("doc_id").alias("set_id"), "text").join(possible, "set_id", "left_semi")
