@@ -30,8 +30,3 @@ def current_lines(lines: DataFrame) -> DataFrame:
     latest = lines.groupBy(*LINE_KEY).agg(F.max("ingested_at").alias("ingested_at"),
                                           *[F.max_by(c, "ingested_at").alias(c) for c in rest])
     return latest.select(*lines.columns)
-
-
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Delivered rows with exact repeats removed (corrections stay separate rows)."""
-    return lines.dropDuplicates(VERSION_KEY)

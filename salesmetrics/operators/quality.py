@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from salesmetrics.functions.columns import epoch_seconds, month_label, utc_midnight_seconds
 from salesmetrics.functions.parsing import missing_of, type_error_of, with_parsed
-from salesmetrics.operators.lines import VERSION_KEY, current_lines, distinct_lines
+from salesmetrics.operators.lines import VERSION_KEY
 from salesmetrics.schema import LINE_KEY, RAW_VALUE_COLUMNS
 
 LATE_AFTER_HOURS = 72
@@ -78,31 +78,39 @@ def _late(lines: DataFrame):
 
 
 def data_quality_report(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Counts of repeated, corrected, orphan, null, mismatched, returned and late fact rows."""
-    stored = lines.agg(F.count(F.lit(1)).alias("rows"))
-    distinct_rows = distinct_lines(lines).select(*VERSION_KEY)
-    per_key = distinct_rows.groupBy(*LINE_KEY).agg(F.count(F.lit(1)).alias("_v"))
-    versions = per_key.agg(F.count(F.lit(1)).alias("_keys"), F.sum("_v").alias("_distinct"),
-                           F.count_if(F.col("_v") > 1).alias("corrected_lines"))
-    cur = _flag_missing(_flag_missing(current_lines(lines), customers, "customer_id", "_unknown_customer"),
-                        products, "product_id", "_unknown_product")
+    """Counts of repeated, corrected, orphan, null, mismatched, returned and late fact rows.
+
+    The fact table is read once: stored rows collapse to versions, versions to
+    current lines, and these to one row of counts per customer and product, so
+    a customer with a large share of all lines brings few rows to the joins.
+    """
+    values = ["customer_id", "product_id", "quantity", "unit_price", "order_date", "revenue"]
+    versions = lines.groupBy(*VERSION_KEY).agg(
+        F.count(F.lit(1)).alias("_copies"), *[F.any_value(c).alias(c) for c in values])
+    current = versions.groupBy(*LINE_KEY).agg(
+        F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_versions"),
+        F.max("ingested_at").alias("ingested_at"), *[F.max_by(c, "ingested_at").alias(c) for c in values])
     mismatch = (F.col("unit_price").isNotNull() & F.col("revenue").isNotNull()
                 & (F.col("revenue") != F.col("quantity") * F.col("unit_price")))
-    checks = cur.agg(
-        F.count_if(F.col("customer_id").isNull()).alias("null_customer"),
-        F.count_if(F.col("_unknown_customer")).alias("unknown_customer"),
-        F.count_if(F.col("product_id").isNull() | F.col("_unknown_product")).alias("unknown_product"),
+    per_reference = current.groupBy("customer_id", "product_id").agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.sum("_rows").alias("rows"),
+        F.sum(F.col("_rows") - F.col("_versions")).alias("repeated_rows"),
+        F.count_if(F.col("_versions") > 1).alias("corrected_lines"),
         F.count_if(F.col("unit_price").isNull()).alias("null_unit_price"),
         F.count_if(F.col("revenue").isNull()).alias("null_revenue"),
         F.count_if(mismatch).alias("revenue_mismatch"),
         F.count_if(F.col("quantity") < 0).alias("returns"),
-        F.count_if(_late(cur)).alias("late_lines"))
-    wide = (stored.crossJoin(versions).crossJoin(checks)
-            .withColumn("repeated_rows", F.col("rows") - F.coalesce("_distinct", F.lit(0))))
+        F.count_if(_late(current)).alias("late_lines"))
+    flagged = _flag_missing(_flag_missing(per_reference, customers, "customer_id", "_unknown_customer"),
+                            products, "product_id", "_unknown_product")
+    of_lines = {"null_customer": F.col("customer_id").isNull(), "unknown_customer": F.col("_unknown_customer"),
+                "unknown_product": F.col("product_id").isNull() | F.col("_unknown_product")}
     order = ["rows", "repeated_rows", "corrected_lines", "null_customer", "unknown_customer",
              "unknown_product", "null_unit_price", "null_revenue", "revenue_mismatch", "returns",
              "late_lines"]
-    wide = wide.select(*[F.coalesce(F.col(c), F.lit(0)).alias(f"_c{i}") for i, c in enumerate(order)])
+    counts = [F.sum(F.when(of_lines[c], F.col("_lines")) if c in of_lines else F.col(c)) for c in order]
+    wide = flagged.agg(*[F.coalesce(n, F.lit(0)).alias(f"_c{i}") for i, n in enumerate(counts)])
     return _unpivot(wide, [(c,) for c in order], ["check"], "count")
 
 
