@@ -24,7 +24,7 @@ from salesmetrics.functions.parsing import RAW_TYPES, with_parsed
 from salesmetrics.operators.quality import distinct_uploads, key_violations, orphans, upload_reject_reason
 from salesmetrics.operators.tiling import global_rank
 from salesmetrics.schema import CUSTOMERS, PRODUCTS, RAW_VALUE_COLUMNS, TABLE_SPECS
-from salesmetrics.session import materialize, path_exists
+from salesmetrics.session import materialize, new_output_dir, path_exists
 
 LOAD_ORDER = ["customers", "products", "transactions"]
 # The tables that transactions refer to, and the column that does so.
@@ -95,6 +95,7 @@ def ingest_upload_files(spark: SparkSession, raw: DataFrame, customers: DataFram
                         max_commits: int | None = None) -> DataFrame:
     """Load upload files into ``state_dir``/fact, quarantining bad rows in ``state_dir``/quarantine.
 
+    Rows of files not finished yet are checked once and stored by commit.
     Files are committed in groups of ``files_per_commit`` (each file is its
     own partition of both tables, written by dynamic partition overwrite)
     and recorded in ``state_dir``/done afterwards.  ``max_commits`` stops
@@ -103,20 +104,17 @@ def ingest_upload_files(spark: SparkSession, raw: DataFrame, customers: DataFram
     """
     base = state_dir.rstrip("/")
     fact_dir, quarantine_dir, done_dir = f"{base}/fact", f"{base}/quarantine", f"{base}/done"
-    rows = upload_reject_reason(customers, products, invoice_lines, raw)
-    files = rows.select("source_file").distinct()
-    finished = _finished_files(spark, done_dir)
-    pending = files.join(finished, "source_file", "left_anti")
-    # Fixed once per run: the done list grows inside the loop below.
-    ranked, _ = global_rank(pending, [("source_file", True)], "_pos")
-    numbered = materialize(ranked.withColumn("_group", F.floor(F.col("_pos") / files_per_commit)))
-    groups = sorted(r[0] for r in numbered.select("_group").distinct().collect())
-    if max_commits is not None:
-        groups = groups[:max_commits]
+    waiting = raw.join(_finished_files(spark, done_dir), "source_file", "left_anti")
+    ranked, count = global_rank(waiting.select("source_file").distinct(), [("source_file", True)], "_pos")
+    numbered = ranked.select("source_file", F.floor(F.col("_pos") / files_per_commit).alias("_commit"))
+    checked = upload_reject_reason(customers, products, invoice_lines, waiting).join(numbered, "source_file")
+    checked_dir = new_output_dir(spark, "checked-uploads")
+    checked.hint("rebalance", "_commit").write.partitionBy("_commit").parquet(checked_dir)
+    commits = -(-count // files_per_commit)
     typed = [F.col(f"_t_{c}").alias(c) for c in RAW_TYPES]
-    for g in groups:
-        chosen = numbered.where(F.col("_group") == g).select("source_file")
-        part = rows.join(chosen, "source_file", "left_semi")
+    for commit in range(commits if max_commits is None else min(commits, max_commits)):
+        chosen = numbered.where(F.col("_commit") == commit).select("source_file")
+        part = spark.read.schema(checked.schema).parquet(checked_dir).where(F.col("_commit") == commit)
         (part.where(F.col("reason").isNull()).select("source_file", "line_number", *typed)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("source_file").parquet(fact_dir))
@@ -125,7 +123,7 @@ def ingest_upload_files(spark: SparkSession, raw: DataFrame, customers: DataFram
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("source_file").parquet(quarantine_dir))
         chosen.withColumn("finished", F.lit(True)).write.mode("append").parquet(done_dir)
-    return ingest_report(spark, state_dir, raw)
+    return ingest_report(spark, state_dir)
 
 
 def _finished_files(spark: SparkSession, done_dir: str) -> DataFrame:
@@ -134,21 +132,20 @@ def _finished_files(spark: SparkSession, done_dir: str) -> DataFrame:
     return spark.read.parquet(done_dir).select("source_file").distinct()
 
 
-def ingest_report(spark: SparkSession, state_dir: str, raw: DataFrame) -> DataFrame:
-    """Per finished source_file: distinct rows read, rows loaded and rows rejected."""
-    base = state_dir.rstrip("/")
-    finished = _finished_files(spark, f"{base}/done")
-    read = (distinct_uploads(raw).join(finished, "source_file", "left_semi")
-            .groupBy("source_file").agg(F.count(F.lit(1)).alias("rows_read")))
-    fact = "source_file string, line_number bigint"
-    loaded = (spark.read.schema(fact).parquet(f"{base}/fact") if path_exists(spark, f"{base}/fact")
-              else spark.createDataFrame([], fact))
-    loaded = (loaded.join(finished, "source_file", "left_semi")
-              .groupBy("source_file").agg(F.count(F.lit(1)).alias("rows_loaded")))
-    return (read.join(loaded, "source_file", "left")
-            .select("source_file", "rows_read",
-                    F.coalesce("rows_loaded", F.lit(0)).cast("long").alias("rows_loaded"))
-            .withColumn("rows_rejected", F.col("rows_read") - F.col("rows_loaded")))
+def ingest_report(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Per finished source_file: distinct rows read, rows loaded and rows rejected.
+
+    Every distinct row of a finished file is in one of the two tables, so
+    these are counted and the uploads aren't read again.
+    """
+    base, schema = state_dir.rstrip("/"), "source_file string"
+    stored = [(spark.read.schema(schema).parquet(path) if path_exists(spark, path)
+               else spark.createDataFrame([], schema)).withColumn("_loaded", F.lit(loaded))
+              for path, loaded in ((f"{base}/fact", True), (f"{base}/quarantine", False))]
+    return (stored[0].unionAll(stored[1]).groupBy("source_file")
+            .agg(F.count(F.lit(1)).alias("rows_read"), F.count_if("_loaded").alias("rows_loaded"),
+                 F.count_if(~F.col("_loaded")).alias("rows_rejected"))
+            .join(_finished_files(spark, f"{base}/done"), "source_file", "left_semi"))
 
 
 def read_ingested(spark: SparkSession, state_dir: str) -> tuple[DataFrame, DataFrame]:
