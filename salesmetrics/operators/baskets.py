@@ -22,13 +22,15 @@ def baskets(lines: DataFrame) -> DataFrame:
     return lines.select("invoice_id", "product_id").distinct()
 
 
-def pair_counts(lines: DataFrame, min_invoices: int = MIN_INVOICES) -> tuple[DataFrame, DataFrame]:
-    """Pairs product_a < product_b in at least ``min_invoices`` baskets, and per-product basket counts.
+def pair_counts(lines: DataFrame, min_invoices: int = MIN_INVOICES) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Pairs product_a < product_b in at least ``min_invoices`` baskets, baskets per product, and all baskets.
 
-    The baskets are read three times (counts, pruning, pairs), so they are
-    checkpointed once rather than recomputed from the fact table.
+    The last is one row (``_total``).  The stored baskets are read several
+    times, so they are checkpointed once rather than recomputed from the fact
+    table.
     """
     items = materialize(baskets(lines))
+    total = items.agg(F.count_distinct("invoice_id").alias("_total"))
     per_product = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("baskets"))
     frequent = items.join(per_product.where(F.col("baskets") >= min_invoices).select("product_id"),
                           "product_id", "left_semi")
@@ -37,13 +39,12 @@ def pair_counts(lines: DataFrame, min_invoices: int = MIN_INVOICES) -> tuple[Dat
     pairs = (a.join(b, "invoice_id").where(F.col("product_a") < F.col("product_b"))
              .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("invoices"))
              .where(F.col("invoices") >= min_invoices))
-    return pairs, per_product
+    return pairs, per_product, total
 
 
 def product_pairs(lines: DataFrame, min_invoices: int = MIN_INVOICES) -> DataFrame:
     """Frequent pairs with support (share of all invoices) and confidence (share of a's baskets)."""
-    pairs, per_product = pair_counts(lines, min_invoices)
-    total = lines.select("invoice_id").agg(F.count_distinct("invoice_id").alias("_total"))
+    pairs, per_product, total = pair_counts(lines, min_invoices)
     return (pairs.join(per_product.withColumnRenamed("product_id", "product_a"), "product_a")
             .crossJoin(F.broadcast(total))
             .select("product_a", "product_b", "invoices",
@@ -106,7 +107,7 @@ def copurchase_components(lines: DataFrame, min_invoices: int = MIN_INVOICES) ->
     component_id is the smallest product_id of the cluster; products with no
     link are absent.
     """
-    pairs, _ = pair_counts(lines, min_invoices)
+    pairs, _, _ = pair_counts(lines, min_invoices)
     comp = connected_components(pairs.select(F.col("product_a").alias("a"),
                                              F.col("product_b").alias("b")))
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))

@@ -20,6 +20,17 @@ from salesmetrics.session import materialize
 SEGMENTS = ["Champion", "Loyal", "At Risk", "Churn Risk"]
 
 
+def order_totals(lines: DataFrame) -> DataFrame:
+    """Revenue, lines and returned lines per customer, invoice and order day, stored for several readers.
+
+    Reports over more than one period take these rows in place of the lines,
+    so they read the fact table once.
+    """
+    return materialize(lines.groupBy("customer_id", "invoice_id", "order_date").agg(
+        F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("quantity") < 0).alias("return_lines")))
+
+
 def customer_stats(lines: DataFrame) -> DataFrame:
     """Per customer_id, including the null (guest) group: last order, orders, revenue."""
     return lines.groupBy("customer_id").agg(
@@ -173,10 +184,11 @@ def segment_migration(lines: DataFrame, cutoff: dt.date | str = "2024-12-31",
     The segments at the cutoff are scored only on lines up to the cutoff,
     with their own snapshot and quartiles.
     """
-    before = (rfm_segments(lines.where(F.col("order_date") <= F.lit(cutoff).cast("date")),
+    orders = order_totals(lines)
+    before = (rfm_segments(orders.where(F.col("order_date") <= F.lit(cutoff).cast("date")),
                            rows_per_partition)
               .select("customer_id", F.col("customer_segment").alias("from_segment")))
-    after = rfm_segments(lines, rows_per_partition).select(
+    after = rfm_segments(orders, rows_per_partition).select(
         "customer_id", F.col("customer_segment").alias("to_segment"))
     return (after.join(before, "customer_id", "left")
             .groupBy(F.coalesce("from_segment", F.lit("New")).alias("from_segment"), "to_segment")

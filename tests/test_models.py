@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from salesmetrics import jobs
 from salesmetrics.operators.lines import current_lines
-from salesmetrics.operators.models import churn_propensity
+from salesmetrics.operators.models import (associated, category_demand_forecast, churn_propensity,
+                                           lifetime_value_forecast)
 from tests.conftest import data_dir
 
 
@@ -33,3 +34,45 @@ def test_recommendations_are_catalog_products_not_bought_before(spark):
     assert not found.isEmpty()
     assert found.join(products, "product_id", "left_anti").isEmpty()
     assert found.join(current_lines(lines), ["customer_id", "product_id"], "left_semi").isEmpty()
+
+
+def test_value_forecast_holds_for_the_following_year(spark):
+    path = data_dir("sf0.01")
+    customers, lines = (spark.read.parquet(f"{path}/{t}.parquet") for t in ("customers", "invoice_lines"))
+    lines = current_lines(lines).where("customer_id IS NOT NULL")
+    forecast = lifetime_value_forecast(lines.where("order_date <= '2024-12-31'"), customers)
+    spent = (lines.where("order_date BETWEEN '2025-01-01' AND '2025-12-31'").groupBy("customer_id")
+             .agg(F.sum("revenue").cast("double").alias("spent")))
+    judged = forecast.join(spent, "customer_id", "left").select(
+        F.col("predicted_revenue").cast("double").alias("expected"), F.coalesce("spent", F.lit(0.0)).alias("spent"))
+    together, expected, spent = judged.agg(F.corr("expected", "spent"), F.sum("expected"), F.sum("spent")).first()
+    assert together >= 0.75 and abs(expected - spent) <= 0.35 * spent
+
+
+def test_demand_forecast_holds_for_the_following_months(spark):
+    path = data_dir("sf0.01")
+    products, lines = (spark.read.parquet(f"{path}/{t}.parquet") for t in ("products", "invoice_lines"))
+    lines = current_lines(lines)
+    forecast = category_demand_forecast(lines.where("order_date <= '2025-06-30'"), products)
+    sold = (lines.where("order_date > '2025-06-30'").join(products, "product_id")
+            .groupBy("category", F.date_format("order_date", "yyyy-MM").alias("forecast_month"))
+            .agg(F.sum("quantity").alias("units")))
+    missed, units = (forecast.join(sold, ["category", "forecast_month"], "full_outer").fillna(0)
+                     .agg(F.sum(F.abs(F.col("forecast_units") - F.col("units"))), F.sum("units")).first())
+    assert missed <= 0.45 * units
+
+
+def test_only_pairs_beyond_chance_are_associated(spark):
+    # Of 1,000 baskets 100 hold each product, so chance puts two of them together in 10.
+    pairs = spark.createDataFrame([(1, 2, 12), (1, 3, 30), (2, 3, 1)], "product_a long, product_b long, invoices long")
+    baskets = spark.createDataFrame([(1, 100), (2, 100), (3, 100)], "product_id long, baskets long")
+    found = associated(pairs, baskets, spark.createDataFrame([(1000,)], "_total long"), 10.83)
+    assert [tuple(r) for r in found.collect()] == [(1, 3, 30)]
+
+
+def test_clusters_are_numbered_by_value(spark):
+    path = data_dir("sf0.01")
+    clusters = jobs.rfm_kmeans_clusters(spark, path)
+    means = [r.value for r in clusters.groupBy("cluster").agg(F.avg("monetary").alias("value")).orderBy("cluster").collect()]
+    assert len(means) == 4 and means == sorted(means)
+    assert sorted(clusters.collect()) == sorted(jobs.rfm_kmeans_clusters(spark, path).collect())
