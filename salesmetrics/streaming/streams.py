@@ -20,6 +20,8 @@ Two sink patterns are used:
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,8 +32,8 @@ from salesmetrics.operators import revenue as rev
 from salesmetrics.operators import changes
 from salesmetrics.operators.lines import VERSION_KEY, current_lines
 from salesmetrics.schema import INVOICE_LINES
-from salesmetrics.session import path_exists
-from salesmetrics.sources.stored import replace_table
+from salesmetrics.session import materialize, path_exists
+from salesmetrics.sources.stored import replace_table, stored_table
 
 CUSTOMER_UPDATES_SCHEMA = ("change_id bigint, customer_id bigint, op string, customer_name string, "
                            "country string, changed_at timestamp")
@@ -78,16 +80,34 @@ def read_log(spark: SparkSession, log: str, schema) -> DataFrame:
     return rows.select(*spark.createDataFrame([], schema).columns)
 
 
-def stream_kpi_totals(spark: SparkSession, source_dir: str, work_dir: str,
-                      files_per_batch: int = 1) -> DataFrame:
-    """Headline figures over the current lines of everything streamed so far.
+def streamed_lines(spark: SparkSession, source_dir: str, work_dir: str, files_per_batch: int = 1,
+                   compact_every: int = 16) -> DataFrame:
+    """Current lines of everything delivered to ``source_dir`` so far.
 
-    A correction replaces its earlier version, and repeated deliveries count
-    once, because the figures are taken over the latest version per line.
+    A correction replaces its earlier version and repeated deliveries count
+    once.  After ``compact_every`` new micro-batches the lines are stored in
+    ``work_dir``/compacted, and later runs read only newer micro-batches
+    beside them.
     """
     log = log_batches(read_stream(spark, source_dir, INVOICE_LINES, files_per_batch), work_dir,
                       reduce=current_lines)
-    return rev.kpi_summary(current_lines(read_log(spark, log, INVOICE_LINES)))
+    logged = read_log(spark, log, T.StructType(INVOICE_LINES.fields + [T.StructField("epoch", T.IntegerType())]))
+    compacted_dir = f"{work_dir.rstrip('/')}/compacted"
+    compacted, upto = stored_table(spark, compacted_dir), -1
+    if compacted is not None:
+        upto = compacted.agg(F.max("epoch")).first()[0]
+        logged = logged.where(F.col("epoch") > upto).unionByName(compacted)
+    newest = logged.agg(F.max("epoch")).first()[0]
+    lines = current_lines(logged.drop("epoch"))
+    if newest is not None and newest - upto >= compact_every:
+        lines = replace_table(lines.withColumn("epoch", F.lit(newest)), compacted_dir).drop("epoch")
+    return lines
+
+
+def stream_kpi_totals(spark: SparkSession, source_dir: str, work_dir: str,
+                      files_per_batch: int = 1) -> DataFrame:
+    """Headline figures over the current lines of everything streamed so far."""
+    return rev.kpi_summary(streamed_lines(spark, source_dir, work_dir, files_per_batch))
 
 
 def stream_churn_candidates(spark: SparkSession, source_dir: str, work_dir: str, customers: DataFrame,
@@ -97,9 +117,7 @@ def stream_churn_candidates(spark: SparkSession, source_dir: str, work_dir: str,
 
     Unknown customers are kept with a null name; there is no row limit.
     """
-    log = log_batches(read_stream(spark, source_dir, INVOICE_LINES, files_per_batch), work_dir,
-                      reduce=current_lines)
-    return cust.churn_candidates(current_lines(read_log(spark, log, INVOICE_LINES)), customers,
+    return cust.churn_candidates(streamed_lines(spark, source_dir, work_dir, files_per_batch), customers,
                                  min_orders, inactive_days, how="left")
 
 
@@ -182,14 +200,15 @@ def stream_monthly_revenue_watermark(spark: SparkSession, source_dir: str, work_
                                      files_per_batch: int = 1, days: int = WATERMARK_DAYS) -> DataFrame:
     """Monthly orders and revenue of rows on time, and the count of rows dropped as too late.
 
-    Input is delivered in ingested_at order.  The only state carried between
-    micro-batches is the newest order date seen so far (one value per
-    epoch); kept and dropped rows are logged per epoch, and the monthly
-    figures are read from that log, so no per-month state is held for
-    months behind the watermark.
+    Input is delivered in ingested_at order, and a correction keeps its
+    line's order date.  The only state carried between micro-batches is the
+    newest order date seen so far (one value per epoch); kept and dropped rows
+    are logged per epoch.  A month wholly behind the watermark accepts no more
+    rows: its figures are stored in ``work_dir``/final_months, and later runs
+    read only the kept rows of months after it.
     """
     base = work_dir.rstrip("/")
-    kept_log, maxima = f"{base}/rows", f"{base}/max_order_date"
+    kept_log, maxima, final_dir = f"{base}/rows", f"{base}/max_order_date", f"{base}/final_months"
 
     def handle(df: DataFrame, epoch: int) -> None:
         before = read_log(spark, maxima, "max_order_date date, epoch int").where(F.col("epoch") < epoch)
@@ -203,12 +222,16 @@ def stream_monthly_revenue_watermark(spark: SparkSession, source_dir: str, work_
     stream = read_stream(spark, source_dir, INVOICE_LINES, files_per_batch)
     _run(stream.writeStream.foreachBatch(handle), f"{base}/_checkpoint")
     rows = read_log(spark, kept_log, T.StructType(INVOICE_LINES.fields + [T.StructField("dropped", T.BooleanType())]))
-    kept = current_lines(rows.where(~F.col("dropped")).drop("dropped"))
-    on_time = kept.groupBy(month_label("order_date").alias("order_month")).agg(
-        F.count_distinct("invoice_id").alias("num_orders"),
-        F.coalesce(F.sum("revenue"), F.lit(0).cast("decimal(20,2)")).cast("decimal(20,2)")
-        .alias("monthly_revenue"))
-    late = (rows.where("dropped").dropDuplicates(VERSION_KEY)
+    kept, final = rows.where(~F.col("dropped")).drop("dropped"), stored_table(spark, final_dir)
+    last_final = final and final.agg(F.max("order_month")).first()[0]
+    if last_final:
+        kept = kept.where(F.col("order_date") > F.last_day(F.lit(f"{last_final}-01").cast("date")))
+    on_time = rev.monthly_revenue(current_lines(kept))
+    on_time = materialize(on_time.unionByName(final) if last_final else on_time)
+    newest = read_log(spark, maxima, "max_order_date date").agg(F.max("max_order_date")).first()[0]
+    if newest is not None:
+        replace_table(on_time.where(F.col("order_month") < f"{newest - dt.timedelta(days):%Y-%m}"), final_dir)
+    late =(rows.where("dropped").dropDuplicates(VERSION_KEY)
             .groupBy(month_label("order_date").alias("order_month"))
             .agg(F.count(F.lit(1)).alias("dropped_rows")))
     return (on_time.join(late, "order_month", "full_outer")

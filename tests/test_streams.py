@@ -6,6 +6,7 @@ from decimal import Decimal as D
 import pytest
 
 from salesmetrics.schema import INVOICE_LINES
+from salesmetrics.sources.stored import stored_table
 from salesmetrics.streaming import streams
 
 T0 = dt.datetime(2025, 1, 10, 8, 0, 0)
@@ -20,6 +21,40 @@ def deliver(spark, folder, rows):
     spark.createDataFrame(rows, INVOICE_LINES).coalesce(1).write.mode("append").parquet(folder)
 
 
+def on(day, row):
+    return (*row[:6], dt.date.fromisoformat(day), *row[7:])
+
+
+def test_months_behind_the_watermark_are_final(spark, tmp_path):
+    src, work = str(tmp_path / "src"), str(tmp_path / "work")
+
+    def figures():
+        return {r.order_month: (r.num_orders, r.monthly_revenue, r.dropped_rows)
+                for r in streams.stream_monthly_revenue_watermark(spark, src, work).collect()}
+
+    deliver(spark, src, [on("2025-01-20", line(1, 1, 1, "10.00", 1, 0))])
+    deliver(spark, src, [on("2025-02-20", line(2, 1, 1, "5.00", 1, 10))])
+    assert figures() == {"2025-01": (1, D("10.00"), 0), "2025-02": (1, D("5.00"), 0)}
+    assert [r.order_month for r in stored_table(spark, f"{work}/final_months").collect()] == ["2025-01"]
+    deliver(spark, src, [on("2025-01-21", line(3, 1, 1, "7.00", 1, 20)), on("2025-02-21", line(4, 1, 1, "1.00", 1, 21))])
+    assert figures() == figures() == {"2025-01": (1, D("10.00"), 1), "2025-02": (2, D("6.00"), 0)}
+
+
+def test_compacted_lines_still_take_corrections(spark, tmp_path):
+    src, work = str(tmp_path / "src"), str(tmp_path / "work")
+
+    def revenue():
+        rows = streams.streamed_lines(spark, src, work, compact_every=2).collect()
+        return {(r.invoice_id, r.line_no): r.revenue for r in rows}
+
+    deliver(spark, src, [line(1, 1, 2, "20.00", 10, 0)])
+    deliver(spark, src, [line(2, 1, 1, "5.00", 10, 1)])
+    assert revenue() == {(1, 1): D("20.00"), (2, 1): D("5.00")}
+    assert stored_table(spark, f"{work}/compacted").count() == 2
+    deliver(spark, src, [line(1, 1, 3, "30.00", 10, 60), line(2, 1, 1, "4.00", 10, 0)])
+    assert revenue() == revenue() == {(1, 1): D("30.00"), (2, 1): D("5.00")}
+
+
 def test_dedup_survives_restart(spark, tmp_path):
     src, work = str(tmp_path / "src"), str(tmp_path / "work")
     first = [line(1, 1, 2, "20.00", 10, 0), line(1, 2, 1, "10.00", 10, 1)]
