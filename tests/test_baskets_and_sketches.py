@@ -6,6 +6,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from salesmetrics.operators import reference_sql
 from salesmetrics import jobs
 from salesmetrics.operators.baskets import connected_components
 from tests.conftest import data_dir
@@ -45,8 +46,7 @@ def test_connected_components_of_a_long_path_and_a_star(spark):
 def test_copurchase_components_match_union_find(spark, folder):
     path = data_dir(folder)
     pairs = duck(path).execute(
-        "SELECT product_a, product_b FROM (" + open(
-            "salesmetrics/operators/sql/product_pairs.sql").read() + ")").fetchall()
+        "SELECT product_a, product_b FROM (" + reference_sql("product_pairs") + ")").fetchall()
     want = _union_find_components(pairs)
     got = {r[0]: (r[1], r[2]) for r in jobs.copurchase_components(spark, path).collect()}
     assert got == want
