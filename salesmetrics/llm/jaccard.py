@@ -232,12 +232,13 @@ def _join_large(members: DataFrame, sets: DataFrame, similarity: Fraction, regio
 
     Each turn takes pivots among the sets outside their region's largest
     component and compares them with all of the region, in parts.  A region
-    is done when every set outside has been a pivot.
+    is done when every set outside has been a pivot.  Another component can
+    become the largest, so what lies outside is told anew each turn.
     """
     spark = members.sparkSession
     by_region = W.partitionBy("region")
     parts = F.ceil(F.sum("n").over(by_region) / region_shingles).cast("long")
-    left = materialize(members.withColumn("parts", parts).withColumn("open", F.lit(True)))
+    left = materialize(members.withColumn("parts", parts).withColumn("used", F.lit(False)).withColumn("open", F.lit(True)))
     links = spark.createDataFrame([], "a long, b long")
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
@@ -270,10 +271,11 @@ def _join_large(members: DataFrame, sets: DataFrame, similarity: Fraction, regio
         groups = connected_components(links).withColumnRenamed("node", "set_id")
         placed = left.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
         main = placed.groupBy("region").agg(F.mode("component").alias("main"))
-        used = pivots.select("region", "set_id", F.lit(True).alias("used"))
-        left = materialize(placed.join(main, "region").join(used, ["region", "set_id"], "left").select(
-            "region", "set_id", "n", "parts",
-            (F.col("open") & F.col("used").isNull() & (F.col("component") != F.col("main"))).alias("open")))
+        now = pivots.select("region", "set_id", F.lit(True).alias("now"))
+        used = F.col("used") | F.col("now").isNotNull()
+        left = materialize(placed.join(main, "region").join(now, ["region", "set_id"], "left").select(
+            "region", "set_id", "n", "parts", used.alias("used"),
+            (~used & (F.col("component") != F.col("main"))).alias("open")))
 
 
 def similar_sets(sets: DataFrame, similarity: Fraction = SIMILARITY, region_shingles: int = REGION_SHINGLES) -> DataFrame:

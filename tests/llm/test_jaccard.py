@@ -1,6 +1,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from salesmetrics.llm import jaccard
@@ -47,6 +48,20 @@ def test_groups_equal_brute_force(spark, region_shingles):
     assert [r.component_id for r in got if r.doc_id is None] == [None]
 
 
+def test_a_long_chain_of_versions_is_one_group(spark, monkeypatch):
+    """Every version is linked with the one before and the one after it only, and few are compared at a time."""
+    monkeypatch.setattr(jaccard, "REGION_PIVOTS", 2)
+    chain = [(k, 20, bytearray(np.arange(2 * k, 2 * k + 20, dtype=np.uint64).tobytes())) for k in range(10)]
+    sets = spark.createDataFrame(chain, "set_id long, n long, shingles binary")
+    members = sets.selectExpr("0L as region", "set_id", "n")
+    links = jaccard._join_large(members, sets, jaccard.SIMILARITY, 100).collect()
+    assert {(min(r), max(r)) for r in links} <= {(k, k + 1) for k in range(9)}
+    group = {0}
+    for _ in chain:
+        group |= {x for r in links if group & set(r) for x in r}
+    assert group == set(range(10))
+
+
 def test_similarity_of_exactly_the_threshold_links(spark):
     words = prose(1, 104).split(" ")
     rows = [(1, " ".join(words[:79])), (2, " ".join(words)), (3, " ".join(words[:78]))]
