@@ -18,6 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -33,7 +34,8 @@ TASK_SUFFIXES = 200_000
 
 _SUFFIX = "gram long, right binary, left binary, doc_id long, at long"
 _SPAN = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("other_id", pa.int64()),
-                   ("gram", pa.int64()), ("right", pa.binary()), ("left", pa.binary()), ("at", pa.int64())])
+                   ("gram", pa.int64()), ("right", pa.binary()), ("left", pa.binary()), ("at", pa.int64()),
+                   ("task", pa.int64()), ("edge", pa.bool_())])
 
 
 def anchors(texts: pa.Array, min_words: int = MIN_WORDS) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -105,19 +107,30 @@ def _common(contexts: tuple[np.ndarray, np.ndarray], one: np.ndarray, other: np.
     return np.minimum(differ.argmax(axis=1), np.minimum(sizes[one], sizes[other]))
 
 
+def _runs(doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, np.ndarray]]:
+    """Runs of rows of one document: each row's run, the runs' first rows, and the rows next to each row's run.
+
+    The rows before the first run and after the last are -1 and the number of rows.
+    """
+    run = np.append(0, np.cumsum(np.diff(doc) != 0))
+    firsts = np.flatnonzero(np.append(True, np.diff(run) != 0))
+    return run, firsts, (firsts[run] - 1, np.append(firsts, len(doc))[run + 1])
+
+
 def _neighbours(table: pa.Table, min_words: int, last: bool) -> pa.Table:
     """Repeated spans among sorted suffixes and, unless it is the ``last`` pass, the rows at both ends.
 
     Every row is compared with the nearest row before and after it that
-    belongs to another document.  The first and last document's rows might
-    have nearer ones in other tasks.
+    belongs to another document.  For the rows of the first and last run of
+    one document, one of these lies in another task.  The outer rows of both
+    runs and the rows next to them are marked as edge: among the edges of all
+    tasks is the nearest row of another document for each of these runs.
     """
     doc, gram, at = (table[c].to_numpy() for c in ("doc_id", "gram", "at"))
     right, left = _matrix(table["right"].combine_chunks()), _matrix(table["left"].combine_chunks())
-    run = np.append(0, np.cumsum(np.diff(doc) != 0))
-    firsts = np.flatnonzero(np.append(True, np.diff(run) != 0))
+    run, firsts, beside = _runs(doc)
     row, found = np.arange(len(doc)), []
-    for other in (firsts[run] - 1, np.append(firsts, len(doc))[run + 1]):
+    for other in beside:
         one = row[(other >= 0) & (other < len(doc))]
         other = other[one]
         one, other = one[gram[one] == gram[other]], other[gram[one] == gram[other]]
@@ -129,10 +142,25 @@ def _neighbours(table: pa.Table, min_words: int, last: bool) -> pa.Table:
     out = pa.Table.from_arrays(spans + [pa.nulls(len(spans[0]), x.type) for x in list(_SPAN)[4:]], schema=_SPAN)
     if last:
         return out
-    ends = table.filter(pa.array((run == 0) | (run == run[-1])))
+    edge = np.isin(row, [0, len(doc) - 1, firsts[:2][-1], (firsts[-1] - 1) % len(doc)])
+    sent = (run == 0) | (run == run[-1]) | edge
+    ends, task = table.filter(pa.array(sent)), TaskContext.get().partitionId()
     return pa.concat_tables([out, pa.Table.from_arrays(
-        [ends["doc_id"], *[pa.nulls(len(ends), pa.int64())] * 3, *[ends[c] for c in ("gram", "right", "left", "at")]],
-        schema=_SPAN)])
+        [ends["doc_id"], *[pa.nulls(len(ends), pa.int64())] * 3, *[ends[c] for c in ("gram", "right", "left", "at")],
+         pa.array(np.full(len(ends), task)), pa.array(edge[sent])], schema=_SPAN)])
+
+
+def _outside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For the task of every sorted edge row, the nearest rows of other documents that begin alike."""
+    held = [x for x in batches if len(x)]
+    if held:
+        table = pa.Table.from_batches(held).combine_chunks()
+        gram, task = table["gram"].to_numpy(), table["task"].to_numpy()
+        for other in _runs(table["doc_id"].to_numpy())[2]:
+            one = np.flatnonzero((other >= 0) & (other < len(gram)))
+            one = one[gram[one] == gram[other[one]]]
+            rows = table.take(pa.array(other[one]))
+            yield from rows.set_column(0, "task", pa.array(task[one])).to_batches()
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -150,7 +178,8 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     found = materialize(suffixes(docs, min_words))
     tasks = max(1, -(-found.count() // TASK_SUFFIXES))
     order = ["gram", "right", "left", "doc_id", "at"]
-    schema = ("doc_id long, start long, end long, other_id long, gram long, right binary, left binary, at long")
+    schema = ("doc_id long, start long, end long, other_id long, gram long, right binary, left binary, at long, "
+              "task long, edge boolean")
 
     def compare(last: bool):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,8 +190,11 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     inside = materialize(found.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
                          .mapInArrow(compare(False), schema))
-    # A few rows from the ends of every task meet in one.
-    between = (inside.where("start is null").select(*order).distinct().coalesce(1).sortWithinPartitions(*order)
+    # Four rows of every task at most meet in one; the rows at a task's ends, which can be many, stay apart by task.
+    ends = inside.where("start is null").select("task", *order, "edge")
+    outside = (ends.where("edge").select("task", *order).repartition(1).sortWithinPartitions(*order)
+               .mapInArrow(_outside, f"task long, {_SUFFIX}"))
+    between = (ends.select("task", *order).unionByName(outside).repartition(tasks, "task").sortWithinPartitions(*order)
                .mapInArrow(compare(True), schema))
     spans = inside.where("start is not null").unionByName(between).select("doc_id", "start", "end", "other_id")
     before = W.partitionBy("doc_id").orderBy("start", "end").rowsBetween(W.unboundedPreceding, -1)

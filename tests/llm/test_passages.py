@@ -21,6 +21,15 @@ def test_planted_passages_are_found_to_the_word(spark, monkeypatch):
     assert found(spark, rows) == want
 
 
+def test_every_occurrence_is_found_across_tasks(spark, monkeypatch):
+    """A document that repeats a shared passage fills several tasks, its only partner lies in one."""
+    monkeypatch.setattr(passages, "TASK_SUFFIXES", 12)
+    passage = prose(1, 60)
+    rows = [(1, " ".join(f"{prose(100 + k, 40)} {passage}" for k in range(40))), (2, f"{passage} {prose(2, 40)}"),
+            (3, " ".join(f"{prose(200 + k, 40)} {prose(3, 60)}" for k in range(40))), (0, f"{prose(4, 40)} {prose(3, 60)}")]
+    assert found(spark, rows) == {(doc, 100 * k + 40, 60) for doc in (1, 3) for k in range(40)} | {(2, 0, 60), (0, 40, 60)}
+
+
 def test_odd_documents(spark):
     got = found(spark, ODD)
     assert got == {(6, 0, 30_000), (7, 0, 30_000)}
