@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmetrics.llm import jaccard, language, lines, mixing, near_vectors, neighbours, packing, passages, quality, warc
+from salesmetrics.llm import (clusters, codebooks, jaccard, language, lines, mixing, near_vectors, neighbours, packing,
+                              passages, pieces, quality, warc)
 from salesmetrics.session import materialize, new_output_dir
 from salesmetrics.sources.tables import read_table
 
@@ -29,6 +30,11 @@ def word_bpe(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def piece_bpe(folder: str | None = None) -> str:
+    """Path of the SentencePiece model, by default in the folder that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies in the training sequences."""
     packed = packing.pack(read_table(spark, data_dir, "documents"), word_bpe())
@@ -96,3 +102,23 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more that several documents hold."""
     return passages.repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The codebook entries of every embedding, with the error they leave in all and per label."""
+    coded = codebooks.compress(read_table(spark, data_dir, "embeddings"))
+    return coded.select("vec_id", "code", "error", "label_error", "codebooks_sha256")
+
+
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding of 64 components, with digests of the centroids."""
+    return clusters.cluster(read_table(spark, data_dir, "embeddings"))
+
+
+def encoded_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text decoded from them."""
+    model = piece_bpe()
+    decoded = pieces.decode(pieces.encode(read_table(spark, data_dir, "documents"), model), model)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+                          F.sha2("text", 256).alias("decoded_sha256"))
