@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,18 +23,15 @@ from salesmetrics.llm.text import chunks, raw_text
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 # Words remembered per process; when it is full, further words are known only for their batch.
-REMEMBERED_WORDS = 400_000
-# Bytes of text whose ids are held at a time; a longer text stands alone.
-BATCH_BYTES = 4 << 20
+REMEMBERED_WORDS = 200_000
 
 _shared: dict[str, "Codec"] = {}
 
 
 def byte_starts(text: str) -> np.ndarray:
     """The first UTF-8 byte of every character, and the number of bytes at the end."""
-    code = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-    size = 1 + (code > 0x7F).astype(np.int64) + (code > 0x7FF) + (code > 0xFFFF)
-    return np.concatenate([[0], np.cumsum(size)])
+    data = np.frombuffer(text.encode(), np.uint8)
+    return np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
 
 
 class CharacterMap:
@@ -89,7 +87,7 @@ class Codec:
         # Byte pieces hold one byte of a character; all others hold whole characters.
         self.byte = np.array([self.processor.is_byte(n) for n in range(len(pieces))])
         self.continues = np.array([b and 0x80 <= int(p[3:5], 16) < 0xC0 for p, b in zip(pieces, self.byte)])
-        self.length = np.where(self.byte, 0, [len(p) for p in pieces])
+        self.length = np.where(self.byte, 0, [len(p) for p in pieces]).astype(np.int32)
         # Words reach this one normalised, so it takes them as they are.
         model.normalizer_spec.Clear()
         model.normalizer_spec.add_dummy_prefix = model.normalizer_spec.remove_extra_whitespaces = False
@@ -115,14 +113,19 @@ class Codec:
         normal = [self.normalise(text) for text in texts]
         words = [WORD.findall(new) for new, _ in normal]
         learnt = list(set().union(*words).difference(self.known))
-        for word, ids in zip(learnt, self.words.encode(learnt, num_threads=1)):
-            self.known[word] = np.array(ids, np.int32).tobytes()
+        found = self.words.encode(learnt, num_threads=1)
+        ids = np.fromiter(chain.from_iterable(found), np.int32).tobytes()
+        bounds = np.cumsum([0, *map(len, found)]) * 4
+        for word, start, end in zip(learnt, bounds.tolist(), bounds[1:].tolist()):
+            self.known[word] = ids[start:end]
         for (_, starts), own in zip(normal, words):
             ids = np.frombuffer(b"".join(map(self.known.__getitem__, own)), np.int32)
-            # A character spelled in bytes belongs to the last of them.
-            closes = self.byte[ids] & ~np.append(self.continues[ids[1:]], False)[:len(ids)]
-            ends = np.cumsum(self.length[ids] + closes)
-            yield ids, starts[np.concatenate([[0], ends[:-1]])[:len(ids)]], starts[ends]
+            length = self.length[ids]
+            if not length.all():
+                # A character spelled in bytes belongs to the last of them.
+                length += self.byte[ids] & ~np.append(self.continues[ids[1:]], False)
+            at = starts[np.cumsum(np.append(0, length))]
+            yield ids, at[:-1], at[1:]
         if len(self.known) > REMEMBERED_WORDS:
             for word in learnt:
                 del self.known[word]
@@ -146,7 +149,7 @@ def encode(documents: DataFrame, model: str) -> DataFrame:
         close = np.array([codec.processor.eos_id()], np.int32)
         for batch in batches:
             data, offsets = raw_text(batch["text"])
-            for first, last in chunks(offsets, BATCH_BYTES):
+            for first, last in chunks(offsets):
                 texts = [data[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(offsets[first:last], offsets[first + 1:last + 1])]
                 columns = [], [], []
                 for ids, starts, ends in codec.encode(texts):
@@ -166,7 +169,9 @@ def decode(encoded: DataFrame, model: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec(model)
         for batch in batches:
-            texts = [codec.processor.decode(ids or []) for ids in batch["ids"].to_pylist()]
+            # One text at a time: Python's integers take ten times the room of a column's.
+            texts = [codec.processor.decode(ids.values.to_numpy().tolist() if ids.is_valid else [])
+                     for ids in batch["ids"]]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(texts, pa.string())],
                                              ["doc_id", "ids", "text"])
 

@@ -44,7 +44,6 @@ def test_ids_spans_and_texts_equal_the_library(spark, model):
 
 def test_words_beyond_those_remembered(spark, monkeypatch):
     monkeypatch.setattr(pieces, "REMEMBERED_WORDS", 10)
-    monkeypatch.setattr(pieces, "BATCH_BYTES", 500)
     codec, library = pieces.Codec(queries.piece_bpe()), SentencePieceProcessor(model_file=queries.piece_bpe())
     for seed in range(5):
         texts = [prose(seed, 40), prose(seed + 1, 3), ""]
