@@ -2,9 +2,8 @@
 
 ``load_retail_tables`` checks every row of all three inputs before writing
 anything: each check counts the rows that fail it, and only when no row
-does are customers, products and transactions appended in that order.  Parquet
-tables give no transaction across tables; a failure during the appends
-themselves can leave earlier tables appended.
+does are customers, products and transactions appended in that order, in one
+commit, so a failure during the appends leaves all three tables as they were.
 
 ``ingest_upload_files`` writes each upload file's valid rows to its own
 partition of the fact table and its rejected rows to the quarantine table,
@@ -17,7 +16,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmetrics.functions.parsing import RAW_TYPES, with_parsed
@@ -25,6 +24,7 @@ from salesmetrics.operators.quality import distinct_uploads, key_violations, orp
 from salesmetrics.operators.tiling import global_rank
 from salesmetrics.schema import CUSTOMERS, PRODUCTS, RAW_VALUE_COLUMNS, TABLE_SPECS
 from salesmetrics.session import materialize, new_output_dir, path_exists
+from salesmetrics.sources.catalog import append_together
 
 LOAD_ORDER = ["customers", "products", "transactions"]
 # The tables that transactions refer to, and the column that does so.
@@ -77,17 +77,8 @@ def load_retail_tables(spark: SparkSession, database: str, batch: dict[str, Data
     """
     targets = {t: spark.table(f"`{database}`.`{t}`") for t in LOAD_ORDER}
     sound = _faults(batch, targets).agg(F.sum("faults")).first()[0] == 0
-    counts = []
-    for table in LOAD_ORDER:
-        loaded = 0
-        if sound:
-            # Count the appended rows while writing them (no second pass).
-            obs = Observation(f"load_{table}")
-            rows = batch[table].select(*targets[table].columns).observe(obs, F.count(F.lit(1)).alias("rows"))
-            rows.write.insertInto(f"`{database}`.`{table}`")
-            loaded = obs.get["rows"]
-        counts.append((table, loaded))
-    return spark.createDataFrame(counts, "table_name string, rows_loaded bigint")
+    loaded = append_together(spark, database, {t: batch[t] for t in LOAD_ORDER}) if sound else dict.fromkeys(LOAD_ORDER, 0)
+    return spark.createDataFrame(list(loaded.items()), "table_name string, rows_loaded bigint")
 
 
 def ingest_upload_files(spark: SparkSession, raw: DataFrame, customers: DataFrame, products: DataFrame,

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,6 +22,13 @@ def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
+def _drop(spark: SparkSession, name: str) -> None:
+    """Drop a catalog table or view, whichever it is."""
+    if spark.catalog.tableExists(name):
+        kind = "VIEW" if spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
+        spark.sql(f"DROP {kind} {_q(name)}")
+
+
 def create_retail_schema(spark: SparkSession, database: str, customers: DataFrame,
                          products: DataFrame, lines: DataFrame) -> DataFrame:
     """Create ``database`` if missing and (re)create its three empty tables.
@@ -27,6 +36,11 @@ def create_retail_schema(spark: SparkSession, database: str, customers: DataFram
     Column types are taken from the given tables (only their schemas are
     read).  Returns one row per table and column: table_name, position
     (from 1), column_name, data_type.
+
+    The rows of each table lie in ``<table>_loaded``, partitioned by load, and
+    ``loads`` lists the finished loads.  The table itself is a view of the rows
+    whose load is listed, so one new row in ``loads`` shows a load's rows in
+    all three tables at once.
     """
     schemas = {
         "customers": customers.select("customer_id", "customer_name", "country", "signup_date").schema,
@@ -34,12 +48,38 @@ def create_retail_schema(spark: SparkSession, database: str, customers: DataFram
         "transactions": lines.select(*TRANSACTION_COLUMNS).schema,
     }
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(database)}")
+    for name in [*schemas, *[f"{name}_loaded" for name in schemas], "loads"]:
+        _drop(spark, f"{database}.{name}")
+    counts = ", ".join(f"`{name}` bigint" for name in schemas)
+    spark.sql(f"CREATE TABLE {_q(database)}.`loads` (load_id string, {counts}) USING parquet")
     for name, schema in schemas.items():
-        spark.sql(f"DROP TABLE IF EXISTS {_q(database)}.{_q(name)}")
-        spark.sql(f"CREATE TABLE {_q(database)}.{_q(name)} ({_ddl(schema)}) USING parquet")
+        spark.sql(f"CREATE TABLE {_q(database)}.`{name}_loaded` ({_ddl(schema)}, load_id string) "
+                  "USING parquet PARTITIONED BY (load_id)")
+        spark.sql(f"CREATE VIEW {_q(database)}.{_q(name)} AS "
+                  f"SELECT {', '.join(f'`{c}`' for c in schema.names)} FROM {_q(database)}.`{name}_loaded` "
+                  f"WHERE load_id IN (SELECT load_id FROM {_q(database)}.`loads`)")
     return table_columns(spark, database, list(schemas))
 
 
+def append_together(spark: SparkSession, database: str, rows: dict[str, DataFrame]) -> dict[str, int]:
+    """Append rows to all tables of ``create_retail_schema`` in one commit; return the rows per table.
+
+    Readers see either none of the new rows or all of them.  A stop midway
+    leaves every table as it was; the rows written by then stay invisible.
+    """
+    load_id, counts = uuid.uuid4().hex, {}
+    for name, new in rows.items():
+        # Count the appended rows while writing them (no second pass).
+        written = Observation(f"load_{name}")
+        columns = spark.table(f"{_q(database)}.{_q(name)}").columns
+        (new.select(*columns, F.lit(load_id).alias("load_id")).observe(written, F.count(F.lit(1)).alias("rows"))
+         .write.insertInto(f"{_q(database)}.`{name}_loaded`"))
+        counts[name] = written.get["rows"]
+    entry = spark.createDataFrame([(load_id, *counts.values())], spark.table(f"{_q(database)}.`loads`").schema)
+    entry.coalesce(1).write.insertInto(f"{_q(database)}.`loads`")
+    return counts
+
+
 def table_columns(spark: SparkSession, database: str, tables: list[str]) -> DataFrame:
     """Column listing of catalog tables, read from the catalog."""
     rows = []

@@ -4,6 +4,7 @@ import datetime as dt
 import uuid
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from salesmetrics import jobs
@@ -76,6 +77,32 @@ def test_a_repeated_customer_fails_the_load(spark):
     assert _load(spark, db, twice, products, _raw(spark, TRANSACTIONS)) == NOTHING
 
 
+@pytest.mark.parametrize("failing", ["customers_loaded", "transactions_loaded", "loads"])
+def test_a_stop_between_the_appends_changes_no_table(spark, monkeypatch, failing):
+    customers, products, lines = frames(spark)
+    db = f"t_{uuid.uuid4().hex[:8]}"
+    catalog.create_retail_schema(spark, db, customers, products, lines)
+    assert _load(spark, db, customers, products, _raw(spark, TRANSACTIONS))["transactions"] == 14
+    before = {t: sorted(spark.table(f"{db}.{t}").collect()) for t in NOTHING}
+    renumbered = [t.withColumn(k, F.col(k) + 100) for t, k in ((customers, "customer_id"), (products, "product_id"))]
+    more = _raw(spark, [(20001, 101, 104, 2, "100.00", "2024-01-15", "200.00")])
+    insert = DataFrameWriter.insertInto
+
+    def stop(writer, name, *args):
+        if failing in name:
+            raise OSError("made-up failure")
+        insert(writer, name, *args)
+
+    monkeypatch.setattr(DataFrameWriter, "insertInto", stop)
+    with pytest.raises(OSError):
+        _load(spark, db, *renumbered, more)
+    assert {t: sorted(spark.table(f"{db}.{t}").collect()) for t in NOTHING} == before
+    monkeypatch.undo()
+    assert _load(spark, db, *renumbered, more) == {"customers": 7, "products": 5, "transactions": 1}
+    assert spark.table(f"{db}.transactions").count() == 15
+    assert sorted(r.transactions for r in spark.table(f"{db}.loads").collect()) == [1, 14]
+
+
 def test_delivered_then_clean_rows(spark):
     loaded = {(r.batch, r.table_name): r.rows_loaded
               for r in jobs.load_retail_tables(spark, data_dir("sf0.001")).collect()}
