@@ -25,7 +25,7 @@ from salesmetrics.operators.lines import current_lines
 from salesmetrics.plans import demo, loading, report
 from salesmetrics.schema import CUSTOMERS
 from salesmetrics.sources import catalog, files, jdbc
-from salesmetrics.sources.stored import replace_table, stored_table
+from salesmetrics.sources.stored import replace_table
 from salesmetrics.sources import sql as sqlrun
 from salesmetrics.session import materialize, new_output_dir
 from salesmetrics.sources.tables import read_table
@@ -463,18 +463,14 @@ def run_sql_adhoc(spark: SparkSession, data_dir: str, sql: str = ADHOC_DEFAULT_S
 
 def apply_customer_updates(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Merge the change feed into the stored customer table, which starts as ``customers``."""
-    table_dir = table_dir or new_output_dir(spark, "customers")
-    stored = stored_table(spark, table_dir)
-    customers = _table(spark, data_dir, "customers") if stored is None else stored
-    return replace_table(changes.apply_customer_updates(customers, _table(spark, data_dir, "customer_updates")),
-                         table_dir)
+    return changes.update_customer_table(_table(spark, data_dir, "customers"), _table(spark, data_dir, "customer_updates"),
+                                         table_dir or new_output_dir(spark, "customers"))
 
 
 def customer_history(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Store every version of every customer with its validity interval."""
-    return replace_table(changes.customer_history(_table(spark, data_dir, "customers"),
-                                                  _table(spark, data_dir, "customer_updates")),
-                         table_dir or new_output_dir(spark, "customer-history"))
+    """Bring the stored versions of every customer, each with its validity interval, up to date with the feed."""
+    return changes.update_customer_history(_table(spark, data_dir, "customers"), _table(spark, data_dir, "customer_updates"),
+                                           table_dir or new_output_dir(spark, "customer-history"))
 
 
 def erase_deleted_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -22,6 +22,7 @@ from salesmetrics.operators.lines import current_lines
 from salesmetrics.operators.tiling import ROWS_PER_PARTITION, global_rank, prefix_sum
 from salesmetrics.schema import LINE_KEY
 from salesmetrics.session import materialize, path_exists
+from salesmetrics.sources.stored import add_rows, added_rows, new_content, newest_content, record_content
 
 UPSERT_OPS = ("insert", "update")
 KNOWN_OPS = ("insert", "update", "delete")
@@ -50,17 +51,46 @@ def combine_last_events(states: DataFrame) -> DataFrame:
 
 def merge_last_events(customers: DataFrame, last: DataFrame) -> DataFrame:
     """The customer table after applying each customer's last event."""
-    base = customers.select("customer_id", "customer_name", "country", "signup_date",
-                            F.lit(True).alias("_stored"))
-    merged = base.join(last, "customer_id", "full_outer")
-    has_event = F.col("e").isNotNull()
-    return (merged.where(~has_event | F.col("e.op").isin(*UPSERT_OPS))
-            .select("customer_id",
-                    F.when(has_event, F.col("e.customer_name")).otherwise(F.col("customer_name"))
-                    .alias("customer_name"),
-                    F.when(has_event, F.col("e.country")).otherwise(F.col("country")).alias("country"),
-                    F.when(F.col("_stored"), F.col("signup_date"))
-                    .otherwise(utc_date("first_upsert")).alias("signup_date")))
+    return present_customers(_as_given(customers).join(last, "customer_id", "full_outer"))
+
+
+def _as_given(customers: DataFrame) -> DataFrame:
+    """Customers with their stored row in one column, ``given``."""
+    return customers.select("customer_id", F.struct("customer_name", "country", "signup_date").alias("given"))
+
+
+def present_customers(states: DataFrame) -> DataFrame:
+    """The customers that are there after their last event ``e``, if any; ``given`` is the row from before the feed."""
+    has_event, was_there = F.col("e").isNotNull(), F.col("given").isNotNull()
+    value = lambda name: F.when(has_event, F.col(f"e.{name}")).otherwise(F.col(f"given.{name}")).alias(name)
+    return (states.where(~has_event | F.col("e.op").isin(*UPSERT_OPS))
+            .select("customer_id", value("customer_name"), value("country"),
+                    F.when(was_there, F.col("given.signup_date")).otherwise(utc_date("first_upsert"))
+                    .alias("signup_date")))
+
+
+def customer_states(customers: DataFrame, updates: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Per customer ever known: the row from before the feed, the last event and the first upsert instant.
+
+    ``earlier`` is the result for the part of the feed that came before, and
+    takes the place of ``customers``.  Deleted customers stay in it with the
+    instant of their deletion, so the parts of a feed may come in any order.
+    """
+    known = _as_given(customers) if earlier is None else earlier
+    return (known.unionByName(last_events(updates), allowMissingColumns=True).groupBy("customer_id")
+            .agg(F.max("given").alias("given"), F.max("e").alias("e"), F.min("first_upsert").alias("first_upsert")))
+
+
+def update_customer_table(customers: DataFrame, updates: DataFrame, table_dir: str) -> DataFrame:
+    """Merge events into the customer table stored at ``table_dir``, which starts as ``customers``."""
+    spark, base = customers.sparkSession, table_dir.rstrip("/")
+    newest, (number, folder) = newest_content(spark, base), new_content(spark, base)
+    states = lambda content: f"{base}/states/{content.rsplit('/', 1)[1]}"
+    earlier = spark.read.parquet(states(newest[1])) if newest else None
+    customer_states(customers, updates, earlier).write.parquet(states(folder))
+    present_customers(spark.read.parquet(states(folder))).write.parquet(folder)
+    record_content(spark, base, number, folder)
+    return spark.read.parquet(folder)
 
 
 def apply_customer_updates(customers: DataFrame, updates: DataFrame) -> DataFrame:
@@ -114,6 +144,33 @@ def customer_history(customers: DataFrame, updates: DataFrame,
                     F.col("valid_to").isNull().alias("is_current")))
 
 
+def update_customer_history(customers: DataFrame, updates: DataFrame, table_dir: str) -> DataFrame:
+    """Close and append versions in the history stored at ``table_dir``, which starts from ``customers``.
+
+    Only customers with new events are worked out again, from their stored
+    first row and all their events, so late events land where they belong.
+    The versions of everyone else stay as they are.
+    """
+    spark, base = customers.sparkSession, table_dir.rstrip("/")
+    newest, (number, folder) = newest_content(spark, base), new_content(spark, base)
+    events = clean_events(updates)
+    if newest:
+        versions, earlier = spark.read.parquet(newest[1]), added_rows(spark, base, "events")
+        events = materialize(events.join(earlier, "change_id", "left_anti").select(*earlier.columns))
+        if events.isEmpty():
+            return versions
+        changed = events.select("customer_id").distinct()
+        first_rows = versions.where("version = 1 AND valid_from IS NULL").join(changed, "customer_id", "left_semi")
+        own = earlier.join(changed, "customer_id", "left_semi").unionByName(events)
+        history = versions.join(changed, "customer_id", "left_anti").unionByName(customer_history(first_rows, own))
+    else:
+        history = customer_history(customers, events)
+    add_rows(events, folder, "events")
+    history.write.parquet(folder)
+    record_content(spark, base, number, folder)
+    return spark.read.parquet(folder)
+
+
 def sales_at_order_time(lines: DataFrame, history: DataFrame) -> DataFrame:
     """Current lines with their customer's version, name and country at the end of the order day (UTC).
 

@@ -21,7 +21,7 @@ from salesmetrics.functions.columns import money_sum
 from salesmetrics.operators.lines import current_lines
 from salesmetrics.schema import LINE_KEY
 from salesmetrics.session import materialize
-from salesmetrics.sources.stored import new_content, newest_content, record_content
+from salesmetrics.sources.stored import add_rows, added_rows, new_content, newest_content, record_content
 
 CUBE_KEY = ["order_date", "product_id", "country"]
 LINE_COLUMNS = [*LINE_KEY, "ingested_at", "order_date", "product_id", "customer_id", "quantity", "revenue"]
@@ -53,7 +53,7 @@ def refresh_sales_cube(spark: SparkSession, lines: DataFrame, customers: DataFra
     countries = customers.select("customer_id", "country")
     newest, (number, folder) = newest_content(spark, table_dir), new_content(spark, table_dir)
     if newest is None:
-        _add_lines(lines, folder)
+        add_rows(lines.select(*LINE_COLUMNS), folder, "lines")
         lines.select("batch_id").distinct().write.parquet(f"{folder}/batches")
         countries.write.parquet(f"{folder}/countries")
         country_sales(current_lines(lines.select(*LINE_COLUMNS)), countries).write.parquet(f"{folder}/totals")
@@ -73,7 +73,7 @@ def _refresh(spark: SparkSession, lines: DataFrame, countries: DataFrame, table_
     if pending.isEmpty() and moved.isEmpty():
         return False
     new_rows = materialize(lines.join(pending, "batch_id", "left_semi").select(*LINE_COLUMNS))
-    history = _delivered(spark, table_dir)
+    history = added_rows(spark, table_dir, "lines")
     touched = (new_rows.select(*LINE_KEY)
                .unionByName(history.join(moved, "customer_id", "left_semi").select(*LINE_KEY)).distinct())
     earlier = materialize(current_lines(history.join(touched, LINE_KEY, "left_semi")))
@@ -81,20 +81,8 @@ def _refresh(spark: SparkSession, lines: DataFrame, countries: DataFrame, table_
     added = country_sales(current_lines(earlier.unionByName(new_rows)), countries)
     totals = _totals(spark.read.parquet(f"{last}/totals").unionByName(removed).unionByName(added))
 
-    _add_lines(new_rows, folder)
+    add_rows(new_rows, folder, "lines")
     applied.unionByName(pending).write.parquet(f"{folder}/batches")
     countries.write.parquet(f"{folder}/countries")
     totals.where("line_count > 0").write.parquet(f"{folder}/totals")
     return True
-
-
-def _add_lines(lines: DataFrame, folder: str) -> None:
-    table_dir, content = folder.rsplit("/", 1)
-    lines.select(*LINE_COLUMNS).write.parquet(f"{table_dir}/lines/folder={content}")
-
-
-def _delivered(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The rows that all recorded refreshes added."""
-    base = table_dir.rstrip("/")
-    recorded = spark.read.parquet(f"{base}/_contents").select("folder")
-    return spark.read.parquet(f"{base}/lines").join(recorded, "folder", "left_semi").select(*LINE_COLUMNS)

@@ -52,3 +52,16 @@ def stored_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """The table's current content; None before the first one."""
     newest = newest_content(spark, table_dir)
     return spark.read.parquet(newest[1]) if newest else None
+
+
+def add_rows(df: DataFrame, folder: str, name: str) -> None:
+    """Write rows that count as soon as the content in ``folder`` is recorded; earlier contents' rows stay."""
+    table_dir, content = folder.rsplit("/", 1)
+    df.write.parquet(f"{table_dir}/{name}/folder={content}")
+
+
+def added_rows(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
+    """The rows that all recorded contents added under ``name``."""
+    base = table_dir.rstrip("/")
+    recorded = spark.read.parquet(f"{base}/_contents").select("folder")
+    return spark.read.parquet(f"{base}/{name}").join(recorded, "folder", "left_semi").drop("folder")
