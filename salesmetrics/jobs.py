@@ -22,13 +22,13 @@ from salesmetrics.operators import models
 from salesmetrics.operators import quality
 from salesmetrics.operators import revenue as rev
 from salesmetrics.operators.lines import current_lines
-from salesmetrics.plans import demo, loading, report
+from salesmetrics.plans import demo, loading, report, warehouse
 from salesmetrics.schema import CUSTOMERS
 from salesmetrics.sources import catalog, files, jdbc
 from salesmetrics.sources.stored import replace_table
 from salesmetrics.sources import sql as sqlrun
 from salesmetrics.session import materialize, new_output_dir
-from salesmetrics.sources.tables import read_table
+from salesmetrics.sources.tables import TABLE_NAMES, read_table
 
 
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -501,6 +501,12 @@ def refresh_sales_cube(spark: SparkSession, data_dir: str, table_dir: str | None
                                    table_dir or new_output_dir(spark, "sales-cube"))
 
 
+def refresh_warehouse_and_report(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Merge everything delivered into the stored sales tables and publish them with a new dashboard report."""
+    tables = {name: _table(spark, data_dir, name) for name in TABLE_NAMES}
+    return warehouse.refresh_warehouse(tables, table_dir or new_output_dir(spark, "warehouse"))
+
+
 # Synthetic tables -------------------------------------------------------------------
 
 def generate_customers(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
