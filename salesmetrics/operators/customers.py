@@ -61,27 +61,25 @@ def rfm_metrics(lines: DataFrame) -> DataFrame:
                     F.col("lifetime_value").alias("monetary")))
 
 
-def score_rfm(metrics: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION,
-              materialized: bool = False) -> DataFrame:
+def score_rfm(metrics: DataFrame, materialized: bool = False) -> DataFrame:
     """Equal-count quartile scores, 4 best: recency descending, frequency and monetary ascending.
 
-    Ties go to the lower customer_id.  Exact NTILE semantics, computed
-    with at most about ``rows_per_partition`` buyers sorted in one task.
+    Ties go to the lower customer_id.  Exact NTILE semantics, without sorting the buyers.
     """
     return add_tiles(metrics, [
         ("r_score", [("recency_days", False), ("customer_id", True)]),
         ("f_score", [("frequency", True), ("customer_id", True)]),
         ("m_score", [("monetary", True), ("customer_id", True)]),
-    ], tiles=4, rows_per_partition=rows_per_partition, materialized=materialized)
+    ], tiles=4, materialized=materialized)
 
 
-def rfm_scores(lines: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+def rfm_scores(lines: DataFrame) -> DataFrame:
     """RFM metrics and quartile scores of every buyer.
 
     The metrics read the checkpointed per-customer aggregate, so tiling
     does not materialise them a second time.
     """
-    return score_rfm(rfm_metrics(lines), rows_per_partition, materialized=True).select(
+    return score_rfm(rfm_metrics(lines), materialized=True).select(
         "customer_id", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score")
 
 
@@ -91,18 +89,18 @@ def segment_of(total) -> "F.Column":
             .when(total >= 5, "At Risk").otherwise("Churn Risk"))
 
 
-def rfm_segments(lines: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+def rfm_segments(lines: DataFrame) -> DataFrame:
     """RFM scores plus their sum and the segment label of every buyer."""
     total = F.col("r_score") + F.col("f_score") + F.col("m_score")
-    return (rfm_scores(lines, rows_per_partition)
+    return (rfm_scores(lines)
             .withColumn("rfm_total", total.cast("int"))
             .withColumn("customer_segment", segment_of(F.col("rfm_total"))))
 
 
-def rfm_snapshot(lines: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+def rfm_snapshot(lines: DataFrame) -> DataFrame:
     """Every buyer's RFM scores and segment, dated by the snapshot (latest order date + 1)."""
     snapshot = lines.agg(F.date_add(F.max("order_date"), 1).alias("snapshot_date"))
-    return (rfm_segments(lines, rows_per_partition).crossJoin(F.broadcast(snapshot))
+    return (rfm_segments(lines).crossJoin(F.broadcast(snapshot))
             .select("snapshot_date", "customer_id", "recency_days", "frequency", "monetary",
                     "r_score", "f_score", "m_score", "customer_segment"))
 
@@ -177,18 +175,16 @@ def rfm_segments_by_country(segments: DataFrame, customers: DataFrame) -> DataFr
             .agg(F.count(F.lit(1)).alias("customers")))
 
 
-def segment_migration(lines: DataFrame, cutoff: dt.date | str = "2024-12-31",
-                      rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+def segment_migration(lines: DataFrame, cutoff: dt.date | str = "2024-12-31") -> DataFrame:
     """Buyers per (segment at the cutoff, segment at the end); 'New' for buyers after it.
 
     The segments at the cutoff are scored only on lines up to the cutoff,
     with their own snapshot and quartiles.
     """
     orders = order_totals(lines)
-    before = (rfm_segments(orders.where(F.col("order_date") <= F.lit(cutoff).cast("date")),
-                           rows_per_partition)
+    before = (rfm_segments(orders.where(F.col("order_date") <= F.lit(cutoff).cast("date")))
               .select("customer_id", F.col("customer_segment").alias("from_segment")))
-    after = rfm_segments(orders, rows_per_partition).select(
+    after = rfm_segments(orders).select(
         "customer_id", F.col("customer_segment").alias("to_segment"))
     return (after.join(before, "customer_id", "left")
             .groupBy(F.coalesce("from_segment", F.lit("New")).alias("from_segment"), "to_segment")

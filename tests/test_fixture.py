@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from salesmetrics.operators import customers as cust
 from salesmetrics.operators import revenue as rev
+from salesmetrics.operators import tiling
 from salesmetrics.plans import report
 from tests.fixture_tables import frames
 
@@ -42,10 +43,11 @@ def test_monthly_category_country(tables):
         ("France", 2, D("266.75")), ("Germany", 2, D("205.75")), ("India", 2, D("40.00"))]
 
 
-@pytest.mark.parametrize("rows_per_partition", [1_000_000, 3])
-def test_rfm_segments_however_they_are_partitioned(tables, rows_per_partition):
+@pytest.mark.parametrize("bins", [tiling.BINS, 2])
+def test_rfm_segments_however_values_are_binned(tables, monkeypatch, bins):
+    monkeypatch.setattr(tiling, "BINS", bins)
     _, _, lines = tables
-    seg = cust.rfm_segments(lines, rows_per_partition=rows_per_partition)
+    seg = cust.rfm_segments(lines)
     got = sorted(rows(seg, "customer_id", "recency_days", "frequency", "monetary", "r_score", "f_score",
                       "m_score", "rfm_total", "customer_segment"), key=lambda r: (-r[7], r[0]))
     assert got == [

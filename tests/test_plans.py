@@ -43,13 +43,12 @@ def test_current_lines_shuffle_once(spark, path):
     assert text.count("Exchange hashpartitioning") == 1 and "Sort" not in text
 
 
-def test_bucketed_tiles_have_no_unpartitioned_window(spark, path):
+def test_scores_need_no_sort(spark, path):
     lines = current_lines(spark.read.parquet(f"{path}/invoice_lines.parquet"))
-    df = cust.rfm_scores(lines, rows_per_partition=200)
+    df = cust.rfm_scores(lines)
     df.collect()
     text = df._jdf.queryExecution().executedPlan().toString()
-    windows = [l for l in text.split("\n") if "Window [" in l]
-    assert all(", [], [" not in l for l in windows)
+    assert "Window" not in text and "Sort" not in text and "rangepartitioning" not in text
 
 
 def test_country_report_aggregates_before_the_customer_join(spark, path):
