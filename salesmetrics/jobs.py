@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmetrics.operators import approx, baskets, changes, cube, erasure
+from salesmetrics.operators import activity, approx, baskets, changes, cube, erasure
 from salesmetrics.operators import customers as cust
 from salesmetrics.operators import dimensions as dims
 from salesmetrics.operators import generate as gen
@@ -225,6 +225,17 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return cust.cohort_retention(_current(spark, data_dir))
 
 
+def active_buyers_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every day, the different buyers and orders of the last 7, 30 and 90 days."""
+    return activity.active_by_day(_current(spark, data_dir))
+
+
+def activity_by_period(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Store each day's buyers and orders as bitmaps; count them exactly per month, quarter and year from these."""
+    return activity.activity_by_period(replace_table(activity.daily_activity(_current(spark, data_dir)),
+                                                     table_dir or new_output_dir(spark, "activity")))
+
+
 def purchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and median days between purchase days of repeat buyers."""
     return cust.purchase_intervals(_current(spark, data_dir))
