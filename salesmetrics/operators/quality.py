@@ -31,12 +31,15 @@ def key_violations(df: DataFrame, keys: list[str], existing: DataFrame | None =
 
     Returns the key columns and ``occurrences`` (rows in ``df`` plus rows in
     ``existing``).  Counting is a partially aggregated group-by, so a key
-    repeated millions of times costs one row per task in the shuffle.
+    repeated millions of times costs one row per task in the shuffle.  Stored
+    rows are first reduced to the keys of ``df``: a small batch is broadcast to
+    them, so only its own keys are shuffled, however large the stored table.
     """
     batch = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_batch"))
     if existing is None:
         return batch.where(F.col("_batch") > 1).withColumnRenamed("_batch", "occurrences")
-    stored = existing.groupBy(*keys).agg(F.count(F.lit(1)).alias("_stored"))
+    known = existing.select(*keys).join(batch.select(*keys), keys, "left_semi")
+    stored = known.groupBy(*keys).agg(F.count(F.lit(1)).alias("_stored"))
     both = batch.join(stored, keys, "left").withColumn(
         "occurrences", F.col("_batch") + F.coalesce(F.col("_stored"), F.lit(0)))
     return both.where(F.col("occurrences") > 1).select(*keys, "occurrences")
@@ -161,7 +164,9 @@ def upload_reject_reason(customers: DataFrame, products: DataFrame,
         .withColumn("_known_customer", F.lit(True))
     prod = products.select(F.col("product_id").alias("_t_product_id")).distinct() \
         .withColumn("_known_product", F.lit(True))
-    invoices = invoice_lines.select(F.col("invoice_id").alias("_t_invoice_id")).distinct() \
+    # Few invoices are in the uploads, so the fact table is reduced to these before its shuffle.
+    invoices = invoice_lines.select(F.col("invoice_id").alias("_t_invoice_id")) \
+        .join(typed.select("_t_invoice_id"), "_t_invoice_id", "left_semi").distinct() \
         .withColumn("_invoice_exists", F.lit(True))
     joined = (typed.join(cust, "_t_customer_id", "left").join(prod, "_t_product_id", "left")
               .join(invoices, "_t_invoice_id", "left"))

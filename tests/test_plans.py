@@ -5,6 +5,7 @@ import pytest
 from salesmetrics import jobs
 from salesmetrics.operators import customers as cust
 from salesmetrics.operators.lines import current_lines
+from salesmetrics.operators.quality import key_violations
 from tests.conftest import data_dir
 
 
@@ -57,3 +58,17 @@ def test_country_report_aggregates_before_the_customer_join(spark, path):
     join = next(i for i, l in enumerate(lines) if "Join" in l)
     # Below the join, the fact side is already summed per customer.
     assert any("HashAggregate(keys=[customer_id" in l for l in lines[join:])
+
+
+def test_stored_keys_are_reduced_before_their_shuffle(spark, tmp_path):
+    spark.range(200_000).selectExpr("id AS k", "id % 7 AS v").write.parquet(str(tmp_path / "stored"))
+    spark.range(199_990, 200_010).selectExpr("id AS k").write.parquet(str(tmp_path / "batch"))
+    stored, batch = (spark.read.parquet(str(tmp_path / name)) for name in ("stored", "batch"))
+    found = key_violations(batch, ["k"], stored)
+    assert [r.k for r in found.orderBy("k").collect()] == list(range(199_990, 200_000))
+    text = found._jdf.queryExecution().executedPlan().toString()
+    lines = text.split("\n")
+    scan = next(i for i, line in enumerate(lines) if "FileScan" in line and "/stored]" in line)
+    # Reading upwards from the stored table, the semi join comes before any exchange.
+    above = next(line for line in reversed(lines[:scan]) if "LeftSemi" in line or "Exchange hashpartitioning" in line)
+    assert "BroadcastHashJoin" in above and "LeftSemi" in above
