@@ -3,13 +3,17 @@
 Quotes are doubled inside quoted fields, leading and trailing spaces are
 kept, an empty string is written as "" and a null as an empty field, and
 multi-line values are read back whole.  Reading takes an explicit schema
-and fails on a malformed row instead of silently dropping it.
+and fails on a malformed row instead of silently dropping it, or lists such
+rows apart (``salvage_csv``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from salesmetrics.session import materialize
 
 CSV_OPTIONS = {
     "header": "true",
@@ -35,13 +39,33 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a header CSV folder with a declared schema; malformed rows fail the read."""
+def _reader(spark: SparkSession, schema: StructType, mode: str) -> DataFrameReader:
     return (spark.read.schema(schema).options(**CSV_OPTIONS)
-            .option("multiLine", "true").option("mode", "FAILFAST")
+            .option("multiLine", "true").option("mode", mode)
             .option("enforceSchema", "false").option("emptyValue", "")
-            .option("nullValue", NEVER_NULL)
-            .csv(path))
+            .option("nullValue", NEVER_NULL))
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a header CSV folder with a declared schema; malformed rows fail the read."""
+    return _reader(spark, schema, "FAILFAST").csv(path)
+
+
+def salvage_csv(spark: SparkSession, path: str, schema: StructType, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Read a header CSV folder in which some records are damaged, without failing.
+
+    A record is damaged if it has too few or too many fields, or one that
+    isn't of its column's type.  Good rows go to ``out_dir``/rows and damaged
+    records, as their text in ``bad_line``, to ``out_dir``/bad_lines; both name
+    their ``source_file``.  Returns the two tables.
+    """
+    # Without all columns the parser couldn't tell records with missing or surplus fields.
+    read = (_reader(spark, StructType([*schema.fields, StructField("bad_line", StringType())]), "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", "bad_line").option("columnPruning", "false").csv(path))
+    records = materialize(read.select("*", F.col("_metadata.file_path").alias("source_file")))
+    records.where("bad_line IS NULL").drop("bad_line").write.parquet(f"{out_dir}/rows")
+    records.where("bad_line IS NOT NULL").select("bad_line", "source_file").write.parquet(f"{out_dir}/bad_lines")
+    return spark.read.parquet(f"{out_dir}/rows"), spark.read.parquet(f"{out_dir}/bad_lines")
 
 
 def replace_file(spark: SparkSession, folder: str, path: str) -> None:

@@ -185,6 +185,25 @@ def test_csv_round_trip_keeps_text(spark, tmp_path):
     assert sorted(back.collect()) == sorted(df.collect())
 
 
+def test_damaged_csv_records_are_listed_with_their_file(spark, tmp_path):
+    # Made-up good and damaged records, in two files.
+    folder = tmp_path / "csv"
+    folder.mkdir()
+    header = "customer_id,customer_name,country,signup_date\n"
+    (folder / "a.csv").write_text(header + '1,"Ann, ""A""",,2024-01-02\n2,x\n3,"two\nlines","",\n4,x,y,2025-02-30\n')
+    (folder / "b.csv").write_text(header + "5,x,y,2025-01-01,z\n6,Bo,Spain,2024-02-29\nseven,x,y,2025-01-01\n")
+    rows, bad = files.salvage_csv(spark, str(folder), CUSTOMERS, str(tmp_path / "out"))
+    name = F.element_at(F.split("source_file", "/"), -1)
+    assert sorted(map(tuple, rows.withColumn("source_file", name).collect())) == [
+        (1, 'Ann, "A"', None, dt.date(2024, 1, 2), "a.csv"), (3, "two\nlines", "", None, "a.csv"),
+        (6, "Bo", "Spain", dt.date(2024, 2, 29), "b.csv")]
+    assert sorted(map(tuple, bad.withColumn("source_file", name).collect())) == [
+        ("2,x", "a.csv"), ("4,x,y,2025-02-30", "a.csv"), ("5,x,y,2025-01-01,z", "b.csv"),
+        ("seven,x,y,2025-01-01", "b.csv")]
+    with pytest.raises(Exception, match="MALFORMED|FAILED_READ"):
+        files.read_csv(spark, str(folder), CUSTOMERS).collect()
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_csv_and_jdbc_round_trips_on_tables(spark, folder):
     path = data_dir(folder)

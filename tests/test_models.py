@@ -1,5 +1,9 @@
 """Forecasts are held against what customers did afterwards."""
 
+import datetime as dt
+from decimal import Decimal
+
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -7,6 +11,7 @@ from salesmetrics import jobs
 from salesmetrics.operators.lines import current_lines
 from salesmetrics.operators.models import (associated, category_demand_forecast, churn_propensity,
                                            lifetime_value_forecast)
+from salesmetrics.schema import CUSTOMERS, INVOICE_LINES
 from tests.conftest import data_dir
 
 
@@ -27,6 +32,16 @@ def test_churn_scores_rank_buyers_who_stay_away(spark):
     assert sorted(churn_propensity(shuffled, customers.orderBy(F.rand(4))).collect()) == sorted(scores.collect())
 
 
+@pytest.mark.parametrize("back, probability", [(True, 0.0), (False, 1.0)])
+def test_churn_when_all_earlier_buyers_did_the_same(spark, back, probability):
+    days = [dt.date(2024, 10, 1), dt.date(2025, 3, 1)] if back else [dt.date(2024, 10, 1)]
+    rows = [(100 * i + j, 1, i, 1, 1, Decimal("2.00"), day, Decimal("2.00"), None, "b")
+            for i in range(12) for j, day in enumerate(days)]
+    customers = spark.createDataFrame([(i, "x", None, None) for i in range(12)], CUSTOMERS)
+    scores = churn_propensity(spark.createDataFrame(rows, INVOICE_LINES), customers).collect()
+    assert sorted(map(tuple, scores)) == [(i, probability) for i in range(12)]
+
+
 def test_recommendations_are_catalog_products_not_bought_before(spark):
     path = data_dir("sf0.01")
     products, lines = (spark.read.parquet(f"{path}/{t}.parquet") for t in ("products", "invoice_lines"))
