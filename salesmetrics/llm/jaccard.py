@@ -11,7 +11,10 @@ from coarse to fine:
    whose small hashes nobody shares has no links.
 2. Every rare shingle of the others picks a pivot among the documents that
    hold it, and each pivot's region is all documents it was picked for.
-   Linked documents share a rare shingle, hence a region.
+   Linked documents share a rare shingle, hence a region.  The smaller one of
+   them holds it among even fewer rare ones and leads there; a region that
+   nobody leads has no links.  So pages of one template stay apart, unless the
+   template alone makes them similar.
 3. A region is joined exactly.  Pivots are compared with the documents that
    size, component and the triangle inequality leave open; documents already
    in one component need no comparison.  Regions too large for a task are
@@ -158,19 +161,23 @@ def candidates(docs: DataFrame, similarity: Fraction = SIMILARITY, n: int = SHIN
             .groupBy("part").applyInArrow(add, "doc_id long, shared long"))
 
 
-def region_links(ids: np.ndarray, sets: list[np.ndarray], similarity: Fraction) -> list[tuple[int, int]]:
-    """Links that connect the components of a region, each found by comparing whole sets."""
+def region_links(ids: np.ndarray, sets: list[np.ndarray], leads: np.ndarray,
+                 similarity: Fraction) -> list[tuple[int, int]]:
+    """Links that connect the components of a region, each found by comparing whole sets.
+
+    One of two linked sets leads, so only those that do become pivots.
+    """
     sizes = np.array(list(map(len, sets)))
     starts = np.cumsum(sizes) - sizes
     vocabulary, terms = np.unique(np.concatenate(sets), return_inverse=True)
     radius, component = float(1 - similarity) + 1e-9, np.arange(len(ids))
-    links, distances = [], []
-    for pivot in range(len(ids)):
+    links, distances, compared = [], [], np.zeros(len(ids), bool)
+    for pivot in np.flatnonzero(leads):
         open_ = component != component[pivot]
         if not open_.any():
             break
-        open_[:pivot] = False  # compared when they were pivots
-        open_ &= (sizes * similarity.denominator >= sizes[pivot] * similarity.numerator) & (
+        compared[pivot] = True
+        open_ &= ~compared & (sizes * similarity.denominator >= sizes[pivot] * similarity.numerator) & (
             sizes[pivot] * similarity.denominator >= sizes * similarity.numerator)
         for known in distances[-8:]:
             open_ &= ~(np.abs(known - known[pivot]) > radius)
@@ -188,14 +195,18 @@ def region_links(ids: np.ndarray, sets: list[np.ndarray], similarity: Fraction)
     return links
 
 
-def _prefix(n: str, similarity: Fraction) -> str:
-    """SQL: how many of n shingles, in any fixed order, must include one of every linked set's."""
-    up, down = similarity.numerator, similarity.denominator
+def _prefix(n: str, common: Fraction) -> str:
+    """SQL: how many of n shingles, in any fixed order, include one of any other set's with that share in common."""
+    up, down = common.numerator, common.denominator
     return f"({n} - ({up} * {n} + {down - 1}) div {down} + 1)"
 
 
 def regions(sets: DataFrame, similarity: Fraction = SIMILARITY) -> DataFrame:
-    """(region, set_id, n): the pivots' regions over ``sets`` (set_id, n, shingles), of two sets or more.
+    """(region, set_id, n, leads): the pivots' regions over ``sets`` (set_id, n, shingles), of two sets or more.
+
+    Linked sets x and y at similarity s have at least s/(1+s) * (|x| + |y|)
+    shingles in common.  That is s|y| of the larger one's, and 2s/(1+s) * |x| of
+    the smaller one's, which therefore leads in a region after fewer shingles.
 
     Shingles are taken rarest first, so those that only one set holds use up
     most of a set's prefix and widespread ones come in last.  Shingles are
@@ -219,26 +230,29 @@ def regions(sets: DataFrame, similarity: Fraction = SIMILARITY) -> DataFrame:
             .withColumn("held", F.count(F.lit(1)).over(by_set))
             .withColumn("place", F.rank().over(by_set.orderBy("sets", "shingle")))
             .join(sets.select("set_id", "n"), "set_id")
-            .where(f"place <= {_prefix('n', similarity)} - (n - held)").select("shingle", "set_id", "n"))
+            .where(f"place <= {_prefix('n', similarity)} - (n - held)")
+            .selectExpr("shingle", "set_id", "n",
+                        f"place <= {_prefix('n', 2 * similarity / (1 + similarity))} - (n - held) as leads"))
     rare = materialize(rare)
     pivots = (rare.groupBy("shingle").agg(F.min(F.struct(F.xxhash64("set_id"), "set_id")).alias("pivot"),
-                                          F.count(F.lit(1)).alias("sets"))
-              .where("sets > 1").select("shingle", F.col("pivot.set_id").alias("region")))
-    return rare.join(pivots, "shingle").select("region", "set_id", "n").distinct()
+                                          F.count(F.lit(1)).alias("sets"), F.bool_or("leads").alias("led"))
+              .where("sets > 1 and led").select("shingle", F.col("pivot.set_id").alias("region")))
+    return rare.join(pivots, "shingle").groupBy("region", "set_id", "n").agg(F.bool_or("leads").alias("leads"))
 
 
 def _join_large(members: DataFrame, sets: DataFrame, similarity: Fraction, region_shingles: int) -> DataFrame:
-    """Links (a, b) of regions too large for one task; ``members`` has region, set_id and n.
+    """Links (a, b) of regions too large for one task; ``members`` has region, set_id, n and leads.
 
     Each turn takes pivots among the sets outside their region's largest
     component and compares them with all of the region, in parts.  A region
-    is done when every set outside has been a pivot.  Another component can
-    become the largest, so what lies outside is told anew each turn.
+    is done when every set outside has been a pivot, or those that lead if all
+    that lead have been one.  Another component can become the largest, so what
+    lies outside is told anew each turn.
     """
     spark = members.sparkSession
     by_region = W.partitionBy("region")
     parts = F.ceil(F.sum("n").over(by_region) / region_shingles).cast("long")
-    left = materialize(members.withColumn("parts", parts).withColumn("used", F.lit(False)).withColumn("open", F.lit(True)))
+    left = materialize(members.withColumn("parts", parts).withColumn("used", F.lit(False)).withColumn("open", F.col("leads")))
     links = spark.createDataFrame([], "a long, b long")
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
@@ -272,10 +286,13 @@ def _join_large(members: DataFrame, sets: DataFrame, similarity: Fraction, regio
         placed = left.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
         main = placed.groupBy("region").agg(F.mode("component").alias("main"))
         now = pivots.select("region", "set_id", F.lit(True).alias("now"))
-        used = F.col("used") | F.col("now").isNotNull()
-        left = materialize(placed.join(main, "region").join(now, ["region", "set_id"], "left").select(
-            "region", "set_id", "n", "parts", used.alias("used"),
-            (~used & (F.col("component") != F.col("main"))).alias("open")))
+        placed = placed.join(main, "region").join(now, ["region", "set_id"], "left").withColumn(
+            "used", F.col("used") | F.col("now").isNotNull())
+        # Sets that don't lead only have links with those that do, and these can lie in the main component.
+        waiting = F.bool_or(F.col("leads") & ~F.col("used")).over(by_region)
+        left = materialize(placed.select(
+            "region", "set_id", "n", "leads", "parts", "used",
+            (~F.col("used") & (F.col("component") != F.col("main")) & waiting).alias("open")))
 
 
 def similar_sets(sets: DataFrame, similarity: Fraction = SIMILARITY, region_shingles: int = REGION_SHINGLES) -> DataFrame:
@@ -287,12 +304,12 @@ def similar_sets(sets: DataFrame, similarity: Fraction = SIMILARITY, region_shin
 
     def join(table: pa.Table) -> pa.Table:
         links = region_links(table["set_id"].to_numpy(), [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"]],
-                             similarity)
+                             table["leads"].to_numpy(), similarity)
         return pa.Table.from_arrays(list(map(pa.array, np.array(links, np.int64).reshape(-1, 2).T.copy())), schema=schema)
 
-    links = (sized.where("not large").select("region", "set_id").join(sets.select("set_id", "shingles"), "set_id")
+    links = (sized.where("not large").select("region", "set_id", "leads").join(sets.select("set_id", "shingles"), "set_id")
              .groupBy("region").applyInArrow(join, "a long, b long"))
-    large = sized.where("large").select("region", "set_id", "n")
+    large = sized.where("large").select("region", "set_id", "n", "leads")
     if large.isEmpty():
         return links
     return links.unionByName(_join_large(large, sets, similarity, region_shingles))

@@ -53,7 +53,7 @@ def test_a_long_chain_of_versions_is_one_group(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "REGION_PIVOTS", 2)
     chain = [(k, 20, bytearray(np.arange(2 * k, 2 * k + 20, dtype=np.uint64).tobytes())) for k in range(10)]
     sets = spark.createDataFrame(chain, "set_id long, n long, shingles binary")
-    members = sets.selectExpr("0L as region", "set_id", "n")
+    members = sets.selectExpr("0L as region", "set_id", "n", "true as leads")
     links = jaccard._join_large(members, sets, jaccard.SIMILARITY, 100).collect()
     assert {(min(r), max(r)) for r in links} <= {(k, k + 1) for k in range(9)}
     group = {0}
@@ -62,6 +62,19 @@ def test_a_long_chain_of_versions_is_one_group(spark, monkeypatch):
     assert group == set(range(10))
 
 
+@pytest.mark.parametrize("template, turns", [(160, 0), (180, 3)])
+def test_pages_of_one_template(spark, monkeypatch, template, turns):
+    """Pages that have four fifths in common meet nowhere; those with nine tenths are one group after few turns."""
+    rng, base = random.Random(5), prose(3, template)
+    rows = [(k, f"{base} {prose(1000 + k, 200 - template + rng.randint(0, 3))}") for k in range(150)]
+    rows += [(200 + k, f"{prose(1000 + k, 40)} {edited(base, rng, 1)}") for k in range(5)]
+    found, components = [], jaccard.connected_components
+    monkeypatch.setattr(jaccard, "connected_components", lambda links: found.append(1) or components(links))
+    got = jaccard.near_duplicates(documents(spark, rows), region_shingles=5000).collect()
+    assert {tuple(r) for r in got} == brute_force(rows)
+    assert len(found) <= turns + 1
+
+
 def test_similarity_of_exactly_the_threshold_links(spark):
     words = prose(1, 104).split(" ")
     rows = [(1, " ".join(words[:79])), (2, " ".join(words)), (3, " ".join(words[:78]))]
