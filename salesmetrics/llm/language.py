@@ -11,7 +11,7 @@ counts are summed over the corpus, at most ``SYMBOLS ** 3`` per language.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import cache
 
 import numpy as np
@@ -140,11 +140,15 @@ def predict(docs: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame:
     return found.select("doc_id", "found.lang_pred", "found.score")
 
 
-def identified(docs: DataFrame, model: tuple[list[str], np.ndarray], min_score: float = 0.0) -> DataFrame:
-    """The rows of ``docs`` in a language that the model knows, with a score of at least ``min_score``.
+def identified(docs: DataFrame, model: tuple[list[str], np.ndarray], languages: Sequence[str] | None = None,
+               min_score: float = 0.22, min_chars: int = 100) -> DataFrame:
+    """The rows of ``docs`` in one of ``languages``, by default any that the model knows.
 
-    Very short texts score low in any language, so a high ``min_score``
-    rejects them too.
+    A text in a language that the model never learned, or one of random letters,
+    gets the least unlike language with a low score, so texts below
+    ``min_score`` go.  Texts of fewer than ``min_chars`` characters score low in
+    any language and only go if they have no letters or another language.
     """
     found = classifier(model)(F.col("text"))
-    return docs.where((found["lang_pred"] != UNKNOWN) & (found["score"] >= min_score))
+    wanted = found["lang_pred"].isin(list(model[0] if languages is None else languages))
+    return docs.where(wanted & ((found["score"] >= min_score) | (F.length("text") < min_chars)))

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from salesmetrics.session import materialize
+
 WEIGHTS = (1, 2, 3)
 MAX_EPOCHS = 3
 # Mean number of documents in a range of the random order.
@@ -71,7 +73,8 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epochs: int = M
     rows.
     """
     place = F.xxhash64(F.lit(seed), "doc_id", F.length("text"))
-    sized = docs.select("doc_id", "source", n_words(F.col("text")).alias("size"), place.alias("place"))
+    # Three steps read these few columns, so the texts are read once for them.
+    sized = materialize(docs.select("doc_id", "source", n_words(F.col("text")).alias("size"), place.alias("place")))
     targets = source_targets(
         sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("docs")),
         weights, max_epochs)
@@ -116,7 +119,7 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
               .withColumn("copy", F.explode(F.expr("sequence(1L, ceil(taken / size))"))))
     # What is left for this copy; words are cut out with the white space that follows them.
     rest = F.col("taken") - (F.col("copy") - 1) * F.col("size")
-    parts = F.split(F.ltrim("row.text"), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
+    parts = F.split(F.regexp_replace("row.text", r"\A[\x20\x09-\x0D]+", ""), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
     lead = F.array_join(F.slice(parts, F.lit(1), F.greatest(rest, F.lit(1)).cast("int")), "")
     text = F.when(rest < F.col("size"), lead).otherwise(F.col("row.text"))
     changed = {"text": text, "n_chars": F.length(text).cast("long")}

@@ -57,6 +57,17 @@ def test_the_mixture_holds_what_was_taken(spark):
     assert held == {doc: n for doc, n in taken.items() if n}
 
 
+def test_leading_white_space_takes_no_word(spark):
+    texts = ["\n one two three four five", "\t\x0b one two three four five", "  one two three four five"]
+    docs = documents(spark, [(k, texts[k % 3], "ab"[k % 2]) for k in range(8)])
+    taken = {r.doc_id: r.taken for r in mixing.mix(docs).collect()}
+    assert any(n % 5 for n in taken.values())
+    held = defaultdict(int)
+    for r in mixing.mixed_documents(docs).collect():
+        held[r.doc_id] += len(r.text.split())
+    assert held == {doc: n for doc, n in taken.items() if n}
+
+
 def test_nothing_to_mix(spark):
     assert mixing.mix(documents(spark, [])).count() == 0
     assert [r.taken for r in mixing.mix(documents(spark, [(1, None), (2, " ")])).collect()] == [0, 0]

@@ -27,7 +27,24 @@ def test_language_of_odd_texts(spark):
     assert [found[k] for k in (1, 2, 3, 50, 51)] == ["und"] * 4 + ["en"]
     kept = language.identified(documents(spark, ODD), model)
     assert kept.columns == documents(spark, []).columns
-    assert {r.doc_id for r in kept.collect()} == {None, 4, 5, 6, 7, -8}
+    # 6 and 7 are long texts of random letters.
+    assert {r.doc_id for r in kept.collect()} == {None, 4, 5, -8}
+
+
+def test_only_texts_in_learned_or_wanted_languages_stay(spark):
+    docs = spark.read.parquet(data_dir("sf0.01") + "/documents.parquet")
+    model = language.fit(docs.where("lang <> 'de'"))
+    kept = language.identified(docs, model)
+    rate = {r.lang: r.rate for r in docs.join(kept.select("doc_id", F.lit(1).alias("kept")), "doc_id", "left").groupBy("lang").agg(
+        (F.count("kept") / F.count(F.lit(1))).alias("rate")).collect()}
+    assert min(rate[lang] for lang in ("en", "es", "fr")) == 1
+    # In letters that no learned text has, a hundred characters are enough to tell.
+    other = " ".join(["Все люди рождаются свободными и равными в своем достоинстве и правах"] * 2)
+    left = language.identified(documents(spark, [(1, other), (2, other[:40])]), model)
+    assert [r.doc_id for r in left.collect()] == [2]
+    french = language.identified(docs, model, languages=["fr"])
+    assert french.where("lang = 'fr'").count() > 0.97 * docs.where("lang = 'fr'").count()
+    assert french.where("lang in ('en', 'es')").count() < 0.03 * docs.count()
 
 
 def test_no_language_to_learn(spark):
