@@ -2,8 +2,8 @@
 
 Each stage is a function of ``(spark, docs, data_dir)`` and returns the
 documents it leaves; the last returns the places of their tokens.  Results
-are written as Parquet between stages, so a failed stage can start again from
-what the one before it wrote.
+are written as Parquet between stages, so a stopped run can go on from what its
+last finished stage wrote.
 """
 
 from __future__ import annotations
@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmetrics.llm import jaccard, language, lines, mixing, packing, queries
-from salesmetrics.session import new_output_dir
+from salesmetrics.session import new_output_dir, path_exists
 from salesmetrics.sources.tables import read_table
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in a language that the labelled ones teach; texts without letters go."""
+    """Documents in a language that the labelled ones teach; those in others, or without letters, go."""
     return language.identified(docs, language.fit(docs))
 
 
@@ -49,10 +49,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages applied to the documents of ``data_dir``."""
-    docs, folder = read_table(spark, data_dir, "documents"), new_output_dir(spark, "corpus")
+def run(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """All stages applied to the documents of ``data_dir``, each written to ``folder``.
+
+    Given the folder of a run that stopped, goes on after its last finished stage.
+    """
+    docs, folder = read_table(spark, data_dir, "documents"), folder or new_output_dir(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES, 1):
-        stage(spark, docs, data_dir).write.parquet(f"{folder}/stage-{number}")
-        docs = spark.read.parquet(f"{folder}/stage-{number}")
+        written = f"{folder}/stage-{number}"
+        if not path_exists(spark, f"{written}/_SUCCESS"):
+            stage(spark, docs, data_dir).write.mode("overwrite").parquet(written)
+        docs = spark.read.parquet(written)
     return docs
