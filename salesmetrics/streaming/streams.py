@@ -31,7 +31,7 @@ from salesmetrics.operators import customers as cust
 from salesmetrics.operators import revenue as rev
 from salesmetrics.operators import changes
 from salesmetrics.operators.lines import VERSION_KEY, current_lines
-from salesmetrics.schema import INVOICE_LINES
+from salesmetrics.schema import INVOICE_LINES, LINE_KEY
 from salesmetrics.session import materialize, path_exists
 from salesmetrics.sources.stored import replace_table, stored_table
 
@@ -196,16 +196,27 @@ def _split_by_watermark(batch: DataFrame, previous_max, days: int) -> DataFrame:
     return batch.join(closed, "order_date", "left").withColumn("dropped", late).select(*batch.columns, "dropped")
 
 
+def _after_final(kept: DataFrame, final: DataFrame, last_final: str) -> DataFrame:
+    """Monthly figures of ``kept`` rows, taken from ``final`` for months up to ``last_final`` that no line has left since."""
+    rows = kept.withColumn("order_month", month_label("order_date"))
+    later, earlier = rows.where(F.col("order_month") > last_final), rows.where(F.col("order_month") <= last_final)
+    left = materialize(earlier.join(later, LINE_KEY, "left_semi").select("order_month").distinct())
+    again = later.select(*LINE_KEY).unionByName(earlier.join(left, "order_month", "left_semi").select(*LINE_KEY))
+    # All versions of these lines count, as one may have moved between two final months.
+    figures = rev.monthly_revenue(current_lines(kept.join(again, LINE_KEY, "left_semi")))
+    changed = figures.join(left, "order_month", "left_semi").unionByName(figures.where(F.col("order_month") > last_final))
+    return changed.unionByName(final.join(left, "order_month", "left_anti"))
+
+
 def stream_monthly_revenue_watermark(spark: SparkSession, source_dir: str, work_dir: str,
                                      files_per_batch: int = 1, days: int = WATERMARK_DAYS) -> DataFrame:
     """Monthly orders and revenue of rows on time, and the count of rows dropped as too late.
 
-    Input is delivered in ingested_at order, and a correction keeps its
-    line's order date.  The only state carried between micro-batches is the
+    Input is delivered in ingested_at order.  The only state carried between micro-batches is the
     newest order date seen so far (one value per epoch); kept and dropped rows
     are logged per epoch.  A month wholly behind the watermark accepts no more
     rows: its figures are stored in ``work_dir``/final_months, and later runs
-    read only the kept rows of months after it.
+    work out months after it only, and those that a correction moves a line out of.
     """
     base = work_dir.rstrip("/")
     kept_log, maxima, final_dir = f"{base}/rows", f"{base}/max_order_date", f"{base}/final_months"
@@ -225,13 +236,14 @@ def stream_monthly_revenue_watermark(spark: SparkSession, source_dir: str, work_
     kept, final = rows.where(~F.col("dropped")).drop("dropped"), stored_table(spark, final_dir)
     last_final = final and final.agg(F.max("order_month")).first()[0]
     if last_final:
-        kept = kept.where(F.col("order_date") > F.last_day(F.lit(f"{last_final}-01").cast("date")))
-    on_time = rev.monthly_revenue(current_lines(kept))
-    on_time = materialize(on_time.unionByName(final) if last_final else on_time)
+        on_time = _after_final(kept, final, last_final)
+    else:
+        on_time = rev.monthly_revenue(current_lines(kept))
+    on_time = materialize(on_time)
     newest = read_log(spark, maxima, "max_order_date date").agg(F.max("max_order_date")).first()[0]
     if newest is not None:
         replace_table(on_time.where(F.col("order_month") < f"{newest - dt.timedelta(days):%Y-%m}"), final_dir)
-    late =(rows.where("dropped").dropDuplicates(VERSION_KEY)
+    late = (rows.where("dropped").dropDuplicates(VERSION_KEY)
             .groupBy(month_label("order_date").alias("order_month"))
             .agg(F.count(F.lit(1)).alias("dropped_rows")))
     return (on_time.join(late, "order_month", "full_outer")

@@ -40,6 +40,23 @@ def test_months_behind_the_watermark_are_final(spark, tmp_path):
     assert figures() == figures() == {"2025-01": (1, D("10.00"), 1), "2025-02": (2, D("6.00"), 0)}
 
 
+@pytest.mark.parametrize("runs_after", [(3,), (1, 3), (1, 2, 3)])
+def test_lines_that_leave_a_final_month(spark, tmp_path, runs_after):
+    """A correction moves a line to another month; stops in between change nothing."""
+    src, work = str(tmp_path / "src"), str(tmp_path / "work")
+    deliveries = [
+        [on("2025-01-10", line(1, 1, 1, "10.00", 1, 0)), on("2025-01-11", line(2, 1, 1, "3.00", 1, 1)),
+         on("2025-02-20", line(3, 1, 1, "5.00", 1, 10))],
+        [on("2025-02-21", line(2, 1, 1, "4.00", 1, 20)), on("2025-03-20", line(4, 1, 1, "1.00", 1, 30))],
+        [on("2025-03-21", line(1, 1, 1, "30.00", 1, 40))]]
+    for number, rows in enumerate(deliveries, 1):
+        deliver(spark, src, rows)
+        if number in runs_after:
+            found = streams.stream_monthly_revenue_watermark(spark, src, work).collect()
+    assert {r.order_month: (r.num_orders, r.monthly_revenue, r.dropped_rows) for r in found} == {
+        "2025-02": (2, D("9.00"), 0), "2025-03": (2, D("31.00"), 0)}
+
+
 def test_compacted_lines_still_take_corrections(spark, tmp_path):
     src, work = str(tmp_path / "src"), str(tmp_path / "work")
 
