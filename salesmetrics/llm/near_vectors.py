@@ -18,13 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmetrics.llm.vectors import Side, blocks, compare_within, padded, to_matrix, usable
+from salesmetrics.llm.vectors import Side, blocks, compare_within, component_type, padded, to_matrix, usable
 from salesmetrics.operators.baskets import connected_components
 from salesmetrics.session import materialize
 
-BLOCK_ROWS = 8_192
+# Every block is sent to all others, so larger ones make for fewer copies.
+BLOCK_ROWS = 32_768
 # Rows multiplied at once.
-_STRIP = 512
+_STRIP = 128
 
 # A row with b is a link between a and b, one without counts the links of a in a pair of blocks.
 _FOUND = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("n", pa.int64())])
@@ -99,17 +100,21 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
                 .where((F.xxhash64(plain) == F.col("k1")) & (F.xxhash64(F.lit(1), plain) == F.col("k2")))
                 .dropDuplicates(["vec_id", "k1", "k2"]).select("vec_id", "embedding", "copies"))
 
+    kind = component_type(vectors)
+
     def pack(table: pa.Table) -> dict[str, bytes]:
-        matrix = to_matrix(table["embedding"])
-        matrix /= np.abs(matrix).max(axis=1, keepdims=True)  # lengths of very small or large vectors stay finite
         return {"ids": table["vec_id"].to_numpy().tobytes(), "copies": table["copies"].to_numpy().tobytes(),
-                "vectors": (matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).tobytes()}
+                "vectors": to_matrix(table["embedding"]).astype(kind).tobytes()}
+
+    def unit(packed: memoryview, rows: int) -> np.ndarray:
+        matrix = np.frombuffer(packed, kind).reshape(rows, -1).astype(np.float64)
+        matrix /= np.abs(matrix).max(axis=1, keepdims=True)  # lengths of very small or large vectors stay finite
+        return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
     def run(one: Side, other: Side) -> pa.Table:
-        (ids, copies_a, left), (others, copies_b, right) = (
-            (np.frombuffer(x["ids"], np.int64), np.frombuffer(x["copies"], np.int64), np.frombuffer(x["vectors"]))
-            for x in (one, other))
-        left, right = left.reshape(len(ids), -1), right.reshape(len(others), -1)
+        (ids, copies_a), (others, copies_b) = (
+            (np.frombuffer(x["ids"], np.int64), np.frombuffer(x["copies"], np.int64)) for x in (one, other))
+        left, right = unit(one["vectors"], len(ids)), unit(other["vectors"], len(others))
         width = max(left.shape[1], right.shape[1])
         itself, shift = one is other, 0 if one is other else len(ids)
         groups = Groups(len(ids) + (0 if itself else len(others)))

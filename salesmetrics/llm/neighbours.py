@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from salesmetrics.llm.vectors import Side, blocks, compare, padded, to_matrix, usable
+from salesmetrics.llm.vectors import Side, blocks, compare, component_type, padded, to_matrix, usable
 
-CANDIDATE_ROWS, QUERY_ROWS = 16_384, 1_024
+# Every block of one kind is sent to all of the other, so larger ones make for fewer copies.
+CANDIDATE_ROWS, QUERY_ROWS = 16_384, 16_384
 # Code bits per component: more bits tighten the bound.
 BITS = 4
 # Standard deviations that the error bound allows for.
@@ -91,19 +92,21 @@ def search(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     keep = F.col("vec_id").isNotNull() & usable(F.col("embedding"))
     unique = lambda df: df.where(keep).select("vec_id", "embedding").dropDuplicates(["vec_id"])
 
+    kinds = component_type(vectors), component_type(queries)
+
     def pack_candidates(table: pa.Table) -> dict[str, bytes]:
         matrix = to_matrix(table["embedding"])
         codes, factor, error = encode(matrix)
-        return {"ids": table["vec_id"].to_numpy().tobytes(), "vectors": matrix.tobytes(), "codes": codes.tobytes(),
+        return {"ids": table["vec_id"].to_numpy().tobytes(), "vectors": matrix.astype(kinds[0]).tobytes(), "codes": codes.tobytes(),
                 "scalars": np.concatenate((factor, error)).tobytes()}
 
     def pack_queries(table: pa.Table) -> dict[str, bytes]:
-        return {"ids": table["vec_id"].to_numpy().tobytes(), "vectors": to_matrix(table["embedding"]).tobytes()}
+        return {"ids": table["vec_id"].to_numpy().tobytes(), "vectors": to_matrix(table["embedding"]).astype(kinds[1]).tobytes()}
 
     def run(candidates: Side, asking: Side) -> pa.Table:
         ids, own = np.frombuffer(candidates["ids"], np.int64), np.frombuffer(asking["ids"], np.int64)
-        near = np.frombuffer(candidates["vectors"]).reshape(len(ids), -1)
-        asked = np.frombuffer(asking["vectors"]).reshape(len(own), -1)
+        near = np.frombuffer(candidates["vectors"], kinds[0]).reshape(len(ids), -1).astype(np.float64)
+        asked = np.frombuffer(asking["vectors"], kinds[1]).reshape(len(own), -1).astype(np.float64)
         codes = np.frombuffer(candidates["codes"], np.uint8).reshape(len(ids), -1)
         factor, error = np.frombuffer(candidates["scalars"]).reshape(2, -1)
         if asked.shape[1] != near.shape[1]:

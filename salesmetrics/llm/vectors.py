@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def usable(embedding: Column) -> Column:
@@ -32,6 +33,12 @@ def to_matrix(column: pa.ChunkedArray) -> np.ndarray:
     return out
 
 
+def component_type(vectors: DataFrame) -> type:
+    """The narrowest type that holds the table's components exactly, to send vectors in."""
+    single = isinstance(vectors.schema["embedding"].dataType.elementType, T.FloatType)
+    return np.float32 if single else np.float64
+
+
 def padded(matrix: np.ndarray, width: int) -> np.ndarray:
     """The matrix with zero columns added up to ``width``."""
     return np.pad(matrix, ((0, 0), (0, width - matrix.shape[1]))) if matrix.shape[1] < width else matrix
