@@ -89,21 +89,25 @@ def table_columns(spark: SparkSession, database: str, tables: list[str]) -> Data
     return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string")
 
 
-def write_clustered(current: DataFrame, table: str, partitions: int | None = None) -> DataFrame:
-    """Write fact rows as a table partitioned by order_year and clustered by customer and product.
-
-    Rows are range-partitioned on (order_year, customer_id, product_id) and
-    sorted within each file, so Parquet min/max statistics let readers skip
-    files by customer or product; a customer holding many rows is split
-    across files by product rather than gathered in one.  Replaces an
-    earlier table of that name.
+def write_clustered(current: DataFrame, table: str, buckets: int | None = None) -> DataFrame:
+    """Write fact rows as a table partitioned by order_year and bucketed by customer.
+
+    All rows of a customer lie in the bucket that Spark expects them in, so
+    aggregating the table per customer, or joining it on customer_id, shuffles
+    none of its rows.  Rows are written in order of customer and product, so
+    Parquet min/max statistics let readers skip files and row groups.  A customer
+    holding many rows is written by several tasks, as several files of one
+    bucket; to read these in parallel too, turn off
+    ``spark.sql.sources.bucketing.enabled``.  Replaces an earlier table of that
+    name.
     """
     spark = current.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = (current.withColumn("order_year", F.year("order_date"))
-                .repartitionByRange(n, "order_year", "customer_id", "product_id")
-                .sortWithinPartitions("order_year", "customer_id", "product_id"))
-    laid_out.write.mode("overwrite").format("parquet").partitionBy("order_year").saveAsTable(table)
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Tasks take ranges of buckets, so each writes few files.
+    order = ["order_year", F.pmod(F.hash("customer_id"), F.lit(n)), "customer_id", "product_id"]
+    laid_out = current.withColumn("order_year", F.year("order_date")).repartitionByRange(n, *order).sortWithinPartitions(*order)
+    (laid_out.write.mode("overwrite").format("parquet").partitionBy("order_year")
+     .bucketBy(n, "customer_id").sortBy("customer_id", "product_id").saveAsTable(table))
     return spark.table(table)
 
 

@@ -226,6 +226,25 @@ def test_clustered_table_and_snapshots(spark):
     assert first == second == spark.table(snap_table).count()
 
 
+def test_clustered_lines_are_not_shuffled_per_customer(spark):
+    """One customer holds a third of these made-up lines."""
+    lines = spark.range(9000).select(
+        F.floor(F.col("id") / 2).alias("invoice_id"), F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id") % 500).alias("customer_id"),
+        (F.col("id") % 40).alias("product_id"), F.date_add(F.lit(dt.date(2024, 6, 1)), (F.col("id") % 400).cast("int")).alias("order_date"))
+    table = catalog.write_clustered(lines, f"clustered_{uuid.uuid4().hex[:8]}", buckets=16)
+    per_customer = table.groupBy("customer_id").agg(F.count_distinct("invoice_id").alias("orders"))
+    customers = spark.range(500).select(F.col("id").alias("customer_id"), F.lit("x").alias("name"))
+    joined = table.join(customers.hint("merge"), "customer_id")
+    for found, shuffled in [(per_customer, 0), (joined, 1)]:
+        text = found._jdf.queryExecution().executedPlan().toString()
+        assert text.count("Exchange hashpartitioning") == shuffled, text
+    want = lines.groupBy("customer_id").agg(F.count_distinct("invoice_id").alias("orders"))
+    assert sorted(per_customer.collect()) == sorted(want.collect()) and joined.count() == 9000
+    # The busy customer's lines come from more than one task.
+    files = table.where("customer_id = 7 AND order_year = 2024").select(F.input_file_name()).distinct().count()
+    assert files > 1
+
+
 def test_snapshots_of_other_dates_stay(spark):
     table = f"snap_{uuid.uuid4().hex[:8]}"
     rows = spark.createDataFrame([(dt.date(2024, 1, 1), 1), (dt.date(2024, 2, 1), 2)], "day date, n int")
