@@ -8,11 +8,13 @@ dimension.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmetrics.functions.columns import epoch_seconds, month_label, utc_midnight_seconds
-from salesmetrics.functions.parsing import missing_of, type_error_of, with_parsed
+from salesmetrics.functions.parsing import RAW_TYPES, missing_of, type_error_of, with_parsed
 from salesmetrics.operators.lines import VERSION_KEY
 from salesmetrics.schema import LINE_KEY, RAW_VALUE_COLUMNS
 
@@ -192,34 +194,31 @@ def quarantine_upload_rows(customers: DataFrame, products: DataFrame, invoice_li
             .select("source_file", "line_number", "reason", *RAW_VALUE_COLUMNS))
 
 
+def table_violations(df: DataFrame, spec: dict[str, int | str | None]) -> DataFrame:
+    """(column_name, rule, violations) of every rule that rows of ``df`` break.
+
+    ``spec`` gives each column to check the most characters it may have, the
+    type that its text must parse to (``functions.parsing``), or None.  Rules are
+    'missing' for every column, and 'too_long' or 'type'.  One aggregation
+    counts them all.
+    """
+    typed = {column: rule for column, rule in spec.items() if isinstance(rule, str)}
+    checks = {}
+    for column, rule in spec.items():
+        checks[column, "missing"] = missing_of(column) if column in typed else F.col(column).isNull()
+        if column in typed:
+            checks[column, "type"] = type_error_of(column)
+        elif rule is not None:
+            checks[column, "too_long"] = F.length(column) > rule
+    counts = with_parsed(df, typed).agg(*[F.count_if(broken).alias(f"_c{i}") for i, broken in enumerate(checks.values())])
+    return _unpivot(counts, list(checks), ["column_name", "rule"], "violations").where(F.col("violations") > 0)
+
+
 def column_violations(raw: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Missing, over-long and unparseable values per table, column and rule (non-zero only)."""
-    labels, counts = [], []
-
-    def add(table, column, rule, cond):
-        labels.append((table, column, rule))
-        counts.append(F.count_if(cond))
-
-    for column, limit in (("customer_name", 100), ("country", 50)):
-        add("customers", column, "missing", F.col(column).isNull())
-        add("customers", column, "too_long", F.length(column) > limit)
-    add("customers", "signup_date", "missing", F.col("signup_date").isNull())
-    cust = customers.agg(*[c.alias(f"_c{i}") for i, c in enumerate(counts)])
-    cust_labels, labels, counts = labels, [], []
-
-    for column, limit in (("product_name", 150), ("category", 50)):
-        add("products", column, "missing", F.col(column).isNull())
-        add("products", column, "too_long", F.length(column) > limit)
-    add("products", "unit_price", "missing", F.col("unit_price").isNull())
-    prod = products.agg(*[c.alias(f"_c{i}") for i, c in enumerate(counts)])
-    prod_labels, labels, counts = labels, [], []
-
-    for column in RAW_VALUE_COLUMNS:
-        add("raw_invoice_rows", column, "missing", missing_of(column))
-        add("raw_invoice_rows", column, "type", type_error_of(column))
-    uploads = with_parsed(distinct_uploads(raw)).agg(*[c.alias(f"_c{i}") for i, c in enumerate(counts)])
-    names = ["table_name", "column_name", "rule"]
-    result = (_unpivot(cust, cust_labels, names, "violations")
-              .unionByName(_unpivot(prod, prod_labels, names, "violations"))
-              .unionByName(_unpivot(uploads, labels, names, "violations")))
-    return result.where(F.col("violations") > 0)
+    """Missing, over-long and unparseable values per table, column and rule of a load (non-zero only)."""
+    specs = {
+        "customers": (customers, {"customer_name": 100, "country": 50, "signup_date": None}),
+        "products": (products, {"product_name": 150, "category": 50, "unit_price": None}),
+        "raw_invoice_rows": (distinct_uploads(raw), RAW_TYPES)}
+    return reduce(DataFrame.unionByName, [table_violations(df, spec).select(F.lit(name).alias("table_name"), "*")
+                                          for name, (df, spec) in specs.items()])

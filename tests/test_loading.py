@@ -278,6 +278,15 @@ def test_generic_key_and_reference_checks(spark):
     assert quality.orphans(bad, products, "product_id").count() == 0
 
 
+def test_column_checks_of_any_table(spark):
+    from salesmetrics.operators.quality import table_violations
+    rows = spark.createDataFrame([("abc", "2", None), ("\U0001f600\U0001f600", "2.0", 1), (None, " ", 2), ("abcd", None, 3)],
+                                 "name string, size string, n int")
+    found = table_violations(rows, {"name": 2, "size": "int", "n": None}).collect()
+    assert sorted(map(tuple, found)) == [("n", "missing", 1), ("name", "missing", 1), ("name", "too_long", 2),
+                                         ("size", "missing", 2), ("size", "type", 1)]
+
+
 def test_ingest_quarantine_matches_rejection_report(spark, tmp_path):
     from salesmetrics.operators import quality
     path = data_dir("odd")
