@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from salesmetrics import jobs
@@ -19,6 +20,7 @@ def test_churn_scores_rank_buyers_who_stay_away(spark):
     path = data_dir("sf0.01")
     customers, lines = (spark.read.parquet(f"{path}/{t}.parquet") for t in ("customers", "invoice_lines"))
     lines = current_lines(lines).where("customer_id IS NOT NULL")
+    spark.range(3).observe(Observation(), F.count(F.lit(1)).alias("n")).collect()  # sessions that observe can score too
     scores = churn_propensity(lines, customers)
     before = lines.where("order_date <= '2025-06-30'").select("customer_id").distinct()
     assert scores.count() == before.count() == scores.select("customer_id").distinct().count()
