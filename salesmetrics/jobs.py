@@ -19,7 +19,7 @@ from salesmetrics.operators import customers as cust
 from salesmetrics.operators import dimensions as dims
 from salesmetrics.operators import generate as gen
 from salesmetrics.operators import models
-from salesmetrics.operators import quality
+from salesmetrics.operators import quality, returns
 from salesmetrics.operators import revenue as rev
 from salesmetrics.operators.lines import current_lines
 from salesmetrics.plans import demo, loading, report, warehouse
@@ -130,6 +130,11 @@ def returns_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return rev.returns_by_category(_current(spark, data_dir), _table(spark, data_dir, "products"))
 
 
+def match_returns_to_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where returned units came from and how long customers kept them."""
+    return returns.match_returns_to_purchases(_current(spark, data_dir))
+
+
 def daily_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, buyers, units and revenue per order day."""
     return rev.daily_sales_summary(_current(spark, data_dir))
