@@ -517,6 +517,19 @@ def refresh_sales_cube(spark: SparkSession, data_dir: str, table_dir: str | None
                                    table_dir or new_output_dir(spark, "sales-cube"))
 
 
+def withdraw_delivery_files(spark: SparkSession, data_dir: str, since: str = "2025-11-01", until: str = "2025-12-01",
+                            table_dir: str | None = None, cube_dir: str | None = None) -> DataFrame:
+    """Take files that arrived in a period back out of the stored sales and the sales cube; list the lines changed."""
+    lines = _table(spark, data_dir, "invoice_lines")
+    faulty = materialize(changes.faulty_batches(lines, since, until))
+    replace_table(current_lines(lines.join(faulty, "batch_id", "left_anti")).select(*lines.columns),
+                  table_dir or new_output_dir(spark, "sales"))
+    cube_dir = cube_dir or new_output_dir(spark, "sales-cube")
+    refresh_sales_cube(spark, data_dir, cube_dir)
+    cube.withdraw_from_cube(spark, lines.join(faulty, "batch_id", "left_semi"), cube_dir)
+    return changes.withdrawn_lines(lines, faulty)
+
+
 def refresh_warehouse_and_report(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Merge everything delivered into the stored sales tables and publish them with a new dashboard report."""
     tables = {name: _table(spark, data_dir, name) for name in TABLE_NAMES}

@@ -12,6 +12,7 @@ the latest version of every (invoice_id, line_no) across recorded commits
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -195,6 +196,29 @@ def sales_at_order_time(lines: DataFrame, history: DataFrame) -> DataFrame:
                     F.col("v.version").alias("customer_version"), "v.customer_name", "v.country"))
 
 
+def faulty_batches(lines: DataFrame, since: str, until: str) -> DataFrame:
+    """The batch_id of every delivery file with a row that arrived from ``since`` up to before ``until`` (UTC)."""
+    first, last = (F.lit(dt.datetime.fromisoformat(day).replace(tzinfo=dt.timezone.utc)) for day in (since, until))
+    return lines.where((F.col("ingested_at") >= first) & (F.col("ingested_at") < last)).select("batch_id").distinct()
+
+
+def withdrawn_lines(lines: DataFrame, batches: DataFrame) -> DataFrame:
+    """What becomes of current lines that came in one of ``batches`` once these are withdrawn.
+
+    A line is 'restored' to its latest version from another file, or 'removed'.
+    Columns ending in _before and _after have its values then and now.
+    """
+    values = ["order_date", "quantity", "revenue"]
+    flagged = lines.join(batches.withColumn("_gone", F.lit(True)), "batch_id", "left").withColumn(
+        "_left_at", F.when(F.col("_gone").isNull(), F.col("ingested_at")))
+    versions = flagged.groupBy(*LINE_KEY).agg(
+        F.max_by(F.struct("_gone", *values), "ingested_at").alias("before"),
+        F.max_by(F.struct(*values), "_left_at").alias("after"))
+    return versions.where("before._gone").select(
+        *LINE_KEY, F.when(F.col("after").isNull(), "removed").otherwise("restored").alias("outcome"),
+        *[F.col(f"{when}.{value}").alias(f"{value}_{when}") for value in values for when in ("before", "after")])
+
+
 # Fact-line corrections ----------------------------------------------------------------
 
 def _applied(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmetrics.functions.columns import money_sum
-from salesmetrics.operators.lines import current_lines
+from salesmetrics.operators.lines import VERSION_KEY, current_lines
 from salesmetrics.schema import LINE_KEY
-from salesmetrics.session import materialize
+from salesmetrics.session import materialize, path_exists
 from salesmetrics.sources.stored import add_rows, added_rows, new_content, newest_content, record_content
 
 CUBE_KEY = ["order_date", "product_id", "country"]
@@ -73,16 +73,53 @@ def _refresh(spark: SparkSession, lines: DataFrame, countries: DataFrame, table_
     if pending.isEmpty() and moved.isEmpty():
         return False
     new_rows = materialize(lines.join(pending, "batch_id", "left_semi").select(*LINE_COLUMNS))
-    history = added_rows(spark, table_dir, "lines")
+    history = _history(spark, table_dir)
     touched = (new_rows.select(*LINE_KEY)
                .unionByName(history.join(moved, "customer_id", "left_semi").select(*LINE_KEY)).distinct())
     earlier = materialize(current_lines(history.join(touched, LINE_KEY, "left_semi")))
-    removed = country_sales(earlier, then).select(*CUBE_KEY, *[(-F.col(m)).alias(m) for m in MEASURES])
-    added = country_sales(current_lines(earlier.unionByName(new_rows)), countries)
-    totals = _totals(spark.read.parquet(f"{last}/totals").unionByName(removed).unionByName(added))
+    totals = _moved(spark.read.parquet(f"{last}/totals"), country_sales(earlier, then),
+                    country_sales(current_lines(earlier.unionByName(new_rows)), countries))
 
     add_rows(new_rows, folder, "lines")
     applied.unionByName(pending).write.parquet(f"{folder}/batches")
     countries.write.parquet(f"{folder}/countries")
-    totals.where("line_count > 0").write.parquet(f"{folder}/totals")
+    totals.write.parquet(f"{folder}/totals")
     return True
+
+
+def _moved(totals: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """The totals after lines that added up to ``before`` add up to ``after``."""
+    removed = before.select(*CUBE_KEY, *[(-F.col(m)).alias(m) for m in MEASURES])
+    return _totals(totals.unionByName(removed).unionByName(after)).where("line_count > 0")
+
+
+def _history(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The delivered rows that count, withdrawn ones aside."""
+    rows = added_rows(spark, table_dir, "lines")
+    if path_exists(spark, f"{table_dir.rstrip('/')}/withdrawn"):
+        rows = rows.join(added_rows(spark, table_dir, "withdrawn"), VERSION_KEY, "left_anti").select(*LINE_COLUMNS)
+    return rows
+
+
+def withdraw_from_cube(spark: SparkSession, versions: DataFrame, table_dir: str) -> DataFrame:
+    """Take delivered line versions back out of the stored table and return it.
+
+    ``versions`` has the keys of their rows.  Lines return to their latest version
+    left, if any.  Their batches stay known, so later refreshes don't bring them
+    back.  Withdrawing the same versions again changes nothing.
+    """
+    last, (number, folder) = newest_content(spark, table_dir)[1], new_content(spark, table_dir)
+    history, versions = _history(spark, table_dir), versions.select(*VERSION_KEY).distinct()
+    gone = materialize(history.join(versions, VERSION_KEY, "left_semi").select(*VERSION_KEY).distinct())
+    if not gone.isEmpty():
+        countries = spark.read.parquet(f"{last}/countries")
+        touched = materialize(history.join(gone, LINE_KEY, "left_semi"))
+        left = touched.join(gone, VERSION_KEY, "left_anti")
+        totals = _moved(spark.read.parquet(f"{last}/totals"), country_sales(current_lines(touched), countries),
+                        country_sales(current_lines(left), countries))
+        add_rows(gone, folder, "withdrawn")
+        spark.read.parquet(f"{last}/batches").write.parquet(f"{folder}/batches")
+        countries.write.parquet(f"{folder}/countries")
+        totals.write.parquet(f"{folder}/totals")
+        record_content(spark, table_dir, number, folder)
+    return spark.read.parquet(f"{newest_content(spark, table_dir)[1]}/totals")
