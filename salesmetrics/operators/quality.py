@@ -85,23 +85,22 @@ def _late(lines: DataFrame):
 def data_quality_report(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Counts of repeated, corrected, orphan, null, mismatched, returned and late fact rows.
 
-    The fact table is read once: stored rows collapse to versions, versions to
-    current lines, and these to one row of counts per customer and product, so
-    a customer with a large share of all lines brings few rows to the joins.
+    Stored rows collapse to current lines in one shuffle, and these to one row
+    of counts per customer and product, so a customer with a large share of all
+    lines brings few rows to the joins.  Only the number of different versions
+    needs a shuffle of its own, of the version keys alone.
     """
     values = ["customer_id", "product_id", "quantity", "unit_price", "order_date", "revenue"]
-    versions = lines.groupBy(*VERSION_KEY).agg(
-        F.count(F.lit(1)).alias("_copies"), *[F.any_value(c).alias(c) for c in values])
-    current = versions.groupBy(*LINE_KEY).agg(
-        F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_versions"),
+    versions = lines.select(*VERSION_KEY).distinct().agg(F.count(F.lit(1)).alias("_versions"))
+    current = lines.groupBy(*LINE_KEY).agg(
+        F.count(F.lit(1)).alias("_rows"), F.min("ingested_at").alias("_first"),
         F.max("ingested_at").alias("ingested_at"), *[F.max_by(c, "ingested_at").alias(c) for c in values])
     mismatch = (F.col("unit_price").isNotNull() & F.col("revenue").isNotNull()
                 & (F.col("revenue") != F.col("quantity") * F.col("unit_price")))
     per_reference = current.groupBy("customer_id", "product_id").agg(
         F.count(F.lit(1)).alias("_lines"),
         F.sum("_rows").alias("rows"),
-        F.sum(F.col("_rows") - F.col("_versions")).alias("repeated_rows"),
-        F.count_if(F.col("_versions") > 1).alias("corrected_lines"),
+        F.count_if(F.col("_first") < F.col("ingested_at")).alias("corrected_lines"),
         F.count_if(F.col("unit_price").isNull()).alias("null_unit_price"),
         F.count_if(F.col("revenue").isNull()).alias("null_revenue"),
         F.count_if(mismatch).alias("revenue_mismatch"),
@@ -114,8 +113,11 @@ def data_quality_report(lines: DataFrame, customers: DataFrame, products: DataFr
     order = ["rows", "repeated_rows", "corrected_lines", "null_customer", "unknown_customer",
              "unknown_product", "null_unit_price", "null_revenue", "revenue_mismatch", "returns",
              "late_lines"]
-    counts = [F.sum(F.when(of_lines[c], F.col("_lines")) if c in of_lines else F.col(c)) for c in order]
-    wide = flagged.agg(*[F.coalesce(n, F.lit(0)).alias(f"_c{i}") for i, n in enumerate(counts)])
+    sums = [F.sum(F.when(of_lines[c], F.col("_lines")) if c in of_lines else F.col(c)).alias(c)
+            for c in order if c != "repeated_rows"]
+    # Both sides of this join are a single row.
+    wide = (flagged.agg(*sums).crossJoin(versions).withColumn("repeated_rows", F.col("rows") - F.col("_versions"))
+            .select(*[F.coalesce(c, F.lit(0)).alias(f"_c{i}") for i, c in enumerate(order)]))
     return _unpivot(wide, [(c,) for c in order], ["check"], "count")
 
 
