@@ -22,8 +22,8 @@ from salesmetrics.llm.text import chunks, raw_text
 
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-# Words remembered per process; when it is full, further words are known only for their batch.
-REMEMBERED_WORDS = 200_000
+# Words remembered per process, and their most characters; others are known only for their batch.
+REMEMBERED_WORDS, REMEMBERED_LENGTH = 200_000, 50
 
 _shared: dict[str, "Codec"] = {}
 
@@ -126,14 +126,17 @@ class Codec:
                 length += self.byte[ids] & ~np.append(self.continues[ids[1:]], False)
             at = starts[np.cumsum(np.append(0, length))]
             yield ids, at[:-1], at[1:]
-        if len(self.known) > REMEMBERED_WORDS:
-            for word in learnt:
+        full = len(self.known) > REMEMBERED_WORDS
+        for word in learnt:
+            if full or len(word) > REMEMBERED_LENGTH:
                 del self.known[word]
 
 
 def encode(documents: DataFrame, model: str) -> DataFrame:
     """The ids of every text, closed by the end id, and the source bytes of each piece.
 
+    ``model`` is the path of a model that spells unknown characters in bytes and
+    marks the start of words by a space before them; others are refused.
     ``documents`` has ``doc_id`` and ``text``; other columns are left out.  A null
     text counts as empty and has only the end id.  Texts of any length are encoded
     whole.  Rows are independent: repeated rows and ids and null ids come back as
