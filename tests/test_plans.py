@@ -60,7 +60,8 @@ def test_country_report_aggregates_before_the_customer_join(spark, path):
     assert any("HashAggregate(keys=[customer_id" in l for l in lines[join:])
 
 
-def test_stored_keys_are_reduced_before_their_shuffle(spark, tmp_path):
+def test_stored_keys_are_reduced_before_their_shuffle(spark, tmp_path_factory):
+    tmp_path = tmp_path_factory.mktemp("k")  # plans cut long paths short
     spark.range(200_000).selectExpr("id AS k", "id % 7 AS v").write.parquet(str(tmp_path / "stored"))
     spark.range(199_990, 200_010).selectExpr("id AS k").write.parquet(str(tmp_path / "batch"))
     stored, batch = (spark.read.parquet(str(tmp_path / name)) for name in ("stored", "batch"))
