@@ -22,10 +22,9 @@ from salesmetrics.llm.vectors import Side, blocks, compare_within, component_typ
 from salesmetrics.operators.baskets import connected_components
 from salesmetrics.session import materialize
 
-# Every block is sent to all others, so larger ones make for fewer copies.
-BLOCK_ROWS = 32_768
+BLOCK_ROWS = 8_192
 # Rows multiplied at once.
-_STRIP = 128
+_STRIP = 512
 
 # A row with b is a link between a and b, one without counts the links of a in a pair of blocks.
 _FOUND = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("n", pa.int64())])
