@@ -81,6 +81,14 @@ def test_similarity_of_exactly_the_threshold_links(spark):
     assert {tuple(r) for r in jaccard.near_duplicates(documents(spark, rows)).collect()} == brute_force(rows)
 
 
+def test_long_words_of_a_regular_pattern_differ(spark):
+    """Thue-Morse words, made up for the test: swapping their two letters gives another word, another case doesn't."""
+    one, other = ("".join(pair[k.bit_count() % 2] for k in range(2048)) for pair in ("ab", "ba"))
+    rows = [(1, one), (2, other), (3, one.upper()), (4, f"{one} {other} {one} {one} {one} {one} {one} {one}")]
+    got = jaccard.near_duplicates(documents(spark, rows)).collect()
+    assert {tuple(r) for r in got} == {(1, 1, 1), (2, 1, 2), (3, 1, 1), (4, 3, 4)}
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = documents(spark, ODD)
     left = jaccard.first_of_each(docs)
