@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from salesmetrics import jobs
 from salesmetrics.operators.lines import current_lines
-from salesmetrics.operators.models import (associated, category_demand_forecast, churn_propensity,
+from salesmetrics.operators.models import (associated, best_candidates, category_demand_forecast, churn_propensity,
                                            lifetime_value_forecast)
 from salesmetrics.schema import CUSTOMERS, INVOICE_LINES
 from tests.conftest import data_dir
@@ -53,6 +53,22 @@ def test_recommendations_are_catalog_products_not_bought_before(spark):
     assert found.join(current_lines(lines), ["customer_id", "product_id"], "left_semi").isEmpty()
 
 
+def test_only_the_best_candidates_leave_a_task(spark):
+    had = [(c, p, (c + p) % 5 > 0) for c in range(40) for p in range(60) if (c * p + c) % 7 < 2]
+    links = [(p, q, (p * q % 16 + 1) / 16) for p in range(60) for q in range(60) if p != q and (p + q) % 3]
+    found = best_candidates(spark.createDataFrame(had, "customer_id long, product_id long, bought boolean"),
+                            spark.createDataFrame(links, "p long, q long, conf double"), 3, 100, 1000).collect()
+    parts = -(-len(links) // 1000)
+    assert parts > 1 and len(found) <= 40 * 3 * parts
+    for c in range(40):
+        own, scores = {p for buyer, p, _ in had if buyer == c}, {}
+        for p, q, conf in links:
+            if (c, p, True) in had and q not in own:
+                scores[q] = scores.get(q, 0) + conf
+        best = sorted((-score, q) for q, score in scores.items())[:3]
+        assert sorted((-r.score, r.product_id) for r in found if r.customer_id == c)[:3] == best
+
+
 def test_value_forecast_holds_for_the_following_year(spark):
     path = data_dir("sf0.01")
     customers, lines = (spark.read.parquet(f"{path}/{t}.parquet") for t in ("customers", "invoice_lines"))
