@@ -23,8 +23,13 @@ def _ids(lines: DataFrame) -> DataFrame:
 
 
 def daily_activity(lines: DataFrame) -> DataFrame:
-    """Per order day, kind and block of 32,768 ids: a bitmap of the ids seen."""
-    return (_ids(lines).groupBy("order_date", "kind", F.bitmap_bucket_number("id").alias("block"))
+    """Per order day, kind and block of 32,768 ids: a bitmap of the ids seen.
+
+    Ids are brought together before they become bitmaps.  A bitmap takes 4 KB
+    however few ids it has, and every task would make one for nearly every day and block.
+    """
+    placed = _ids(lines).withColumn("block", F.bitmap_bucket_number("id")).repartition("order_date", "kind", "block")
+    return (placed.groupBy("order_date", "kind", "block")
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("id")).alias("ids")))
 
 
