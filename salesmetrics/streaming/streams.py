@@ -81,22 +81,24 @@ def read_log(spark: SparkSession, log: str, schema) -> DataFrame:
 
 
 def streamed_lines(spark: SparkSession, source_dir: str, work_dir: str, files_per_batch: int = 1,
-                   compact_every: int = 16) -> DataFrame:
+                   compact_every: int = 16, values: list[str] | None = None) -> DataFrame:
     """Current lines of everything delivered to ``source_dir`` so far.
 
     A correction replaces its earlier version and repeated deliveries count
     once.  After ``compact_every`` new micro-batches the lines are stored in
     ``work_dir``/compacted, and later runs read only newer micro-batches
-    beside them.
+    beside them.  With ``values``, only these columns and those that tell
+    versions apart are read and stored; a later run can't ask for more.
     """
-    log = log_batches(read_stream(spark, source_dir, INVOICE_LINES, files_per_batch), work_dir,
+    fields = [f for f in INVOICE_LINES.fields if values is None or f.name in [*VERSION_KEY, *values]]
+    log = log_batches(read_stream(spark, source_dir, T.StructType(fields), files_per_batch), work_dir,
                       reduce=current_lines)
-    logged = read_log(spark, log, T.StructType(INVOICE_LINES.fields + [T.StructField("epoch", T.IntegerType())]))
+    logged = read_log(spark, log, T.StructType(fields + [T.StructField("epoch", T.IntegerType())]))
     compacted_dir = f"{work_dir.rstrip('/')}/compacted"
     compacted, upto = stored_table(spark, compacted_dir), -1
     if compacted is not None:
         upto = compacted.agg(F.max("epoch")).first()[0]
-        logged = logged.where(F.col("epoch") > upto).unionByName(compacted)
+        logged = logged.where(F.col("epoch") > upto).unionByName(compacted.select(*logged.columns))
     newest = logged.agg(F.max("epoch")).first()[0]
     lines = current_lines(logged.drop("epoch"))
     if newest is not None and newest - upto >= compact_every:
@@ -107,7 +109,8 @@ def streamed_lines(spark: SparkSession, source_dir: str, work_dir: str, files_pe
 def stream_kpi_totals(spark: SparkSession, source_dir: str, work_dir: str,
                       files_per_batch: int = 1) -> DataFrame:
     """Headline figures over the current lines of everything streamed so far."""
-    return rev.kpi_summary(streamed_lines(spark, source_dir, work_dir, files_per_batch))
+    return rev.kpi_summary(streamed_lines(spark, source_dir, work_dir, files_per_batch,
+                                          values=["customer_id", "revenue"]))
 
 
 def stream_churn_candidates(spark: SparkSession, source_dir: str, work_dir: str, customers: DataFrame,

@@ -72,6 +72,14 @@ def test_compacted_lines_still_take_corrections(spark, tmp_path):
     assert revenue() == revenue() == {(1, 1): D("30.00"), (2, 1): D("5.00")}
 
 
+def test_log_holds_only_the_columns_used(spark, tmp_path):
+    src, work = str(tmp_path / "src"), str(tmp_path / "work")
+    deliver(spark, src, [line(1, 1, 2, "20.00", 10, 0), line(2, 1, 1, "5.00", 10, 1)])
+    assert streams.stream_kpi_totals(spark, src, work).first().total_revenue == D("25.00")
+    assert set(spark.read.parquet(f"{work}/log").columns) == {
+        "invoice_id", "line_no", "ingested_at", "customer_id", "revenue", "epoch"}
+
+
 def test_dedup_survives_restart(spark, tmp_path):
     src, work = str(tmp_path / "src"), str(tmp_path / "work")
     first = [line(1, 1, 2, "20.00", 10, 0), line(1, 2, 1, "10.00", 10, 1)]
