@@ -120,8 +120,9 @@ def stream_churn_candidates(spark: SparkSession, source_dir: str, work_dir: str,
 
     Unknown customers are kept with a null name; there is no row limit.
     """
-    return cust.churn_candidates(streamed_lines(spark, source_dir, work_dir, files_per_batch), customers,
-                                 min_orders, inactive_days, how="left")
+    lines = streamed_lines(spark, source_dir, work_dir, files_per_batch,
+                           values=["customer_id", "order_date", "revenue"])
+    return cust.churn_candidates(lines, customers, min_orders, inactive_days, how="left")
 
 
 def stream_customer_upserts(spark: SparkSession, source_dir: str, work_dir: str, customers: DataFrame,
