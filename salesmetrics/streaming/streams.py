@@ -32,7 +32,7 @@ from salesmetrics.operators import revenue as rev
 from salesmetrics.operators import changes
 from salesmetrics.operators.lines import VERSION_KEY, current_lines
 from salesmetrics.schema import INVOICE_LINES, LINE_KEY
-from salesmetrics.session import materialize, path_exists
+from salesmetrics.session import STATE_STORE, materialize, path_exists, set_missing
 from salesmetrics.sources.stored import replace_table, stored_table
 
 CUSTOMER_UPDATES_SCHEMA = ("change_id bigint, customer_id bigint, op string, customer_name string, "
@@ -144,6 +144,12 @@ def stream_customer_upserts(spark: SparkSession, source_dir: str, work_dir: str,
     return replace_table(changes.merge_last_events(customers, changes.combine_last_events(states)), f"{base}/customers")
 
 
+def _first_seen(stream: DataFrame) -> DataFrame:
+    """The rows of a line stream whose version wasn't seen before; all versions stay in the state."""
+    set_missing(stream.sparkSession, STATE_STORE)
+    return stream.dropDuplicates(VERSION_KEY)
+
+
 def stream_line_dedup(spark: SparkSession, source_dir: str, work_dir: str,
                       files_per_batch: int = 1) -> DataFrame:
     """Each distinct line row once, in the order first seen; later identical copies dropped.
@@ -154,7 +160,7 @@ def stream_line_dedup(spark: SparkSession, source_dir: str, work_dir: str,
     """
     base = work_dir.rstrip("/")
     stream = read_stream(spark, source_dir, INVOICE_LINES, files_per_batch)
-    _run(stream.dropDuplicates(VERSION_KEY).writeStream.format("parquet").outputMode("append")
+    _run(_first_seen(stream).writeStream.format("parquet").outputMode("append")
          .option("path", f"{base}/sink"), f"{base}/_checkpoint")
     return read_log(spark, f"{base}/sink", INVOICE_LINES)
 

@@ -6,6 +6,7 @@ from decimal import Decimal as D
 import pytest
 
 from salesmetrics.schema import INVOICE_LINES
+from salesmetrics.session import STATE_STORE
 from salesmetrics.sources.stored import stored_table
 from salesmetrics.streaming import streams
 
@@ -92,6 +93,21 @@ def test_dedup_survives_restart(spark, tmp_path):
     assert streams.stream_line_dedup(spark, src, work).count() == 4
 
 
+def test_dedup_state_is_stored_as_changes(spark, tmp_path):
+    """Also in a session that has no settings for the state."""
+    src, work = str(tmp_path / "src"), tmp_path / "work"
+    deliver(spark, src, [line(1, 1, 2, "20.00", 10, 0)])
+    before = {name: spark.conf.get(name, None) for name in STATE_STORE}
+    try:
+        for name in STATE_STORE:
+            spark.conf.unset(name)
+        assert streams.stream_line_dedup(spark, src, str(work)).count() == 1
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert list((work / "_checkpoint" / "state").rglob("*.changelog"))
+
+
 def test_kpis_replace_corrections(spark, tmp_path):
     src, work = str(tmp_path / "src"), str(tmp_path / "work")
     deliver(spark, src, [line(1, 1, 2, "20.00", 10, 0), line(1, 2, 1, None, 10, 1)])
