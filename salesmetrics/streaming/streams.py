@@ -174,7 +174,7 @@ def stream_hourly_ingest(spark: SparkSession, source_dir: str, work_dir: str,
     answer.  The state is one row per hour of arrival plus the row keys.
     """
     base = work_dir.rstrip("/")
-    stream = read_stream(spark, source_dir, INVOICE_LINES, files_per_batch).dropDuplicates(VERSION_KEY)
+    stream = _first_seen(read_stream(spark, source_dir, INVOICE_LINES, files_per_batch))
     hourly = (stream.groupBy(utc_hour_start("ingested_at").alias("window_start"))
               .agg(F.count(F.lit(1)).alias("rows"),
                    F.size(F.collect_set("batch_id")).cast("long").alias("batches"),

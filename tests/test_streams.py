@@ -93,7 +93,8 @@ def test_dedup_survives_restart(spark, tmp_path):
     assert streams.stream_line_dedup(spark, src, work).count() == 4
 
 
-def test_dedup_state_is_stored_as_changes(spark, tmp_path):
+@pytest.mark.parametrize("job", [streams.stream_line_dedup, streams.stream_hourly_ingest])
+def test_dedup_state_is_stored_as_changes(spark, tmp_path, job):
     """Also in a session that has no settings for the state."""
     src, work = str(tmp_path / "src"), tmp_path / "work"
     deliver(spark, src, [line(1, 1, 2, "20.00", 10, 0)])
@@ -101,7 +102,7 @@ def test_dedup_state_is_stored_as_changes(spark, tmp_path):
     try:
         for name in STATE_STORE:
             spark.conf.unset(name)
-        assert streams.stream_line_dedup(spark, src, str(work)).count() == 1
+        assert job(spark, src, str(work)).count() == 1
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
