@@ -109,11 +109,13 @@ def withdraw_from_cube(spark: SparkSession, versions: DataFrame, table_dir: str)
     back.  Withdrawing the same versions again changes nothing.
     """
     last, (number, folder) = newest_content(spark, table_dir)[1], new_content(spark, table_dir)
-    history, versions = _history(spark, table_dir), versions.select(*VERSION_KEY).distinct()
-    gone = materialize(history.join(versions, VERSION_KEY, "left_semi").select(*VERSION_KEY).distinct())
+    versions = materialize(versions.select(*VERSION_KEY).distinct())
+    # All versions of the lines named, so that the history is shuffled once.
+    named = materialize(_history(spark, table_dir).join(versions, LINE_KEY, "left_semi"))
+    gone = materialize(named.join(versions, VERSION_KEY, "left_semi").select(*VERSION_KEY).distinct())
     if not gone.isEmpty():
         countries = spark.read.parquet(f"{last}/countries")
-        touched = materialize(history.join(gone, LINE_KEY, "left_semi"))
+        touched = materialize(named.join(gone, LINE_KEY, "left_semi"))
         left = touched.join(gone, VERSION_KEY, "left_anti")
         totals = _moved(spark.read.parquet(f"{last}/totals"), country_sales(current_lines(touched), countries),
                         country_sales(current_lines(left), countries))

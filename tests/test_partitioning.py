@@ -7,7 +7,7 @@ from salesmetrics.operators import baskets
 from salesmetrics.operators import customers as cust
 from salesmetrics.operators import revenue as rev
 from salesmetrics.operators.lines import current_lines
-from salesmetrics.session import INITIAL_PARTITIONS, TASK_SIZES, fit_shuffles
+from salesmetrics.session import INITIAL_PARTITIONS, TASK_SIZES, fit_shuffles, store_once
 from tests.conftest import data_dir
 
 
@@ -48,3 +48,11 @@ def test_larger_tables_get_more_shuffle_partitions(spark, tmp_path):
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def test_few_stored_rows_are_broadcast(spark, tmp_path):
+    spark.range(1000).write.parquet(str(tmp_path / "many"))
+    many = spark.read.parquet(str(tmp_path / "many"))
+    kept = many.join(store_once(many.where("id < 5")), "id", "left_anti")
+    assert "BroadcastHashJoin" in kept._jdf.queryExecution().executedPlan().toString()
+    assert kept.count() == 995
