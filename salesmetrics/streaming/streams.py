@@ -80,6 +80,11 @@ def read_log(spark: SparkSession, log: str, schema) -> DataFrame:
     return rows.select(*spark.createDataFrame([], schema).columns)
 
 
+def _version_fields(values: list[str]) -> list[T.StructField]:
+    """The columns that tell line versions apart, and ``values``."""
+    return [f for f in INVOICE_LINES.fields if f.name in [*VERSION_KEY, *values]]
+
+
 def streamed_lines(spark: SparkSession, source_dir: str, work_dir: str, files_per_batch: int = 1,
                    compact_every: int = 16, values: list[str] | None = None) -> DataFrame:
     """Current lines of everything delivered to ``source_dir`` so far.
@@ -90,7 +95,7 @@ def streamed_lines(spark: SparkSession, source_dir: str, work_dir: str, files_pe
     beside them.  With ``values``, only these columns and those that tell
     versions apart are read and stored; a later run can't ask for more.
     """
-    fields = [f for f in INVOICE_LINES.fields if values is None or f.name in [*VERSION_KEY, *values]]
+    fields = INVOICE_LINES.fields if values is None else _version_fields(values)
     log = log_batches(read_stream(spark, source_dir, T.StructType(fields), files_per_batch), work_dir,
                       reduce=current_lines)
     logged = read_log(spark, log, T.StructType(fields + [T.StructField("epoch", T.IntegerType())]))
@@ -240,9 +245,10 @@ def stream_monthly_revenue_watermark(spark: SparkSession, source_dir: str, work_
             top = top.select(F.greatest("max_order_date", F.lit(previous)).alias("max_order_date"))
         _write_epoch(top, epoch, maxima)
 
-    stream = read_stream(spark, source_dir, INVOICE_LINES, files_per_batch)
+    fields = _version_fields(["order_date", "revenue"])
+    stream = read_stream(spark, source_dir, T.StructType(fields), files_per_batch)
     _run(stream.writeStream.foreachBatch(handle), f"{base}/_checkpoint")
-    rows = read_log(spark, kept_log, T.StructType(INVOICE_LINES.fields + [T.StructField("dropped", T.BooleanType())]))
+    rows = read_log(spark, kept_log, T.StructType(fields + [T.StructField("dropped", T.BooleanType())]))
     kept, final = rows.where(~F.col("dropped")).drop("dropped"), stored_table(spark, final_dir)
     last_final = final and final.agg(F.max("order_month")).first()[0]
     if last_final:

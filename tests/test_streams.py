@@ -79,6 +79,9 @@ def test_log_holds_only_the_columns_used(spark, tmp_path):
     assert streams.stream_kpi_totals(spark, src, work).first().total_revenue == D("25.00")
     assert set(spark.read.parquet(f"{work}/log").columns) == {
         "invoice_id", "line_no", "ingested_at", "customer_id", "revenue", "epoch"}
+    streams.stream_monthly_revenue_watermark(spark, src, f"{work}/months")
+    assert set(spark.read.parquet(f"{work}/months/rows").columns) == {
+        "invoice_id", "line_no", "ingested_at", "order_date", "revenue", "dropped", "epoch"}
 
 
 def test_dedup_survives_restart(spark, tmp_path):
